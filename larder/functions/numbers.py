@@ -20,6 +20,8 @@ from pyspark.sql.types import DataType, NumericType, StringType
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # The text NaN in any case, allowing outer white space.
 NAN_PATTERN = r"^\s*(?i:nan)\s*$"
+# Either of the two: text that reads as a double.
+DOUBLE_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*$"
 
 
 def reads_as_number(c: Column) -> Column:
@@ -34,10 +36,7 @@ def nan_text(c: Column) -> Column:
 
 def text_to_double(c: Column) -> Column:
     """Double value of text ``c``: numbers parse, ``NaN`` is NaN, else null."""
-    return (
-        F.when(reads_as_number(c), c.try_cast("double"))
-        .when(nan_text(c), F.lit(float("nan")))
-    )
+    return F.when(c.rlike(DOUBLE_PATTERN), c.try_cast("double"))
 
 
 def numeric_value(c: Column, data_type: DataType) -> Column:

@@ -21,7 +21,7 @@ driver, where they become literals of the repair projection.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -74,18 +74,16 @@ def drop_all_missing(df: DataFrame, cols: Sequence[str], nan_is_missing: bool =
     """Drop rows in which every column of ``cols`` is missing."""
     if not cols:
         return df.limit(0)
-    cond = None
-    for c in cols:
-        p = present(q(c), nan_is_missing)
-        cond = p if cond is None else (cond | p)
-    return df.where(cond)
+    if nan_is_missing:
+        values = [F.nanvl(q(c), F.lit(None).cast("double")) for c in cols]
+    else:
+        values = [q(c) for c in cols]
+    return df.where(F.coalesce(*values).isNotNull())
 
 
 def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace null and NaN with 0.0 in ``cols``."""
-    return df.withColumns(
-        {c: F.when(q(c).isNull() | F.isnan(q(c)), F.lit(0.0)).otherwise(q(c)) for c in cols}
-    )
+    return df.withColumns({c: F.coalesce(F.nanvl(q(c), F.lit(0.0)), F.lit(0.0)) for c in cols})
 
 
 def outlier(c: Column, lo: float = LOWER_BOUND, hi: float = UPPER_BOUND) -> Column:
@@ -145,10 +143,17 @@ def clean(
     lo: float = LOWER_BOUND,
     hi: float = UPPER_BOUND,
     medians: dict[str, float | None] | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Cleaned:
-    """Run the whole cleaner. Pass ``medians`` to reuse fitted ones instead of refitting."""
+    """Run the whole cleaner. Pass ``medians`` to reuse fitted ones instead of refitting.
+
+    ``stage`` (for example :func:`larder.workspace.staged`) materialises the
+    filled table once before the median passes and the repair read it.
+    """
     features = list(features)
     filled = prepare(df, features, keep, nan_is_missing)
+    if stage is not None:
+        filled = stage(filled)
     if medians is None:
         medians = column_medians(filled, features, exact=exact, accuracy=accuracy)
     repaired = replace_outliers(filled, medians, lo, hi)

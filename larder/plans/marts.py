@@ -33,6 +33,7 @@ from larder.operators.cleaning import (
 from larder.operators.versions import latest_versions
 from larder.sources.docs import nutrient_frame, parse_product_docs
 from larder.sources.tables import DOCS, EXPORT, feature_names, nutrient_columns, read_table
+from larder.workspace import staged
 
 
 def export_nutrients(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
@@ -41,10 +42,14 @@ def export_nutrients(spark: SparkSession, base: str) -> tuple[DataFrame, list[st
     return export, nutrient_columns(export)
 
 
+def _stage(job: str):
+    return lambda df: staged(df, job)
+
+
 def export_filled(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
-    """Export rows with at least one readable nutrient, zeros filled in."""
+    """Export rows with at least one readable nutrient, zeros filled in (staged once)."""
     export, cols = export_nutrients(spark, base)
-    return prepare(export, cols), cols
+    return staged(prepare(export, cols), "export_filled"), cols
 
 
 def export_kept(spark: SparkSession, base: str) -> DataFrame:
@@ -57,7 +62,7 @@ def export_kept(spark: SparkSession, base: str) -> DataFrame:
 def clean_training(spark: SparkSession, base: str, exact: bool = True, accuracy: int | None = None) -> Cleaned:
     """The training table: the export's nutrients, cleaned, without a key."""
     export, cols = export_nutrients(spark, base)
-    return clean(export, cols, exact=exact, accuracy=accuracy)
+    return clean(export, cols, exact=exact, accuracy=accuracy, stage=_stage("training_filled"))
 
 
 def parsed_docs(spark: SparkSession, base: str) -> DataFrame:
@@ -86,7 +91,7 @@ def clean_mart(
     features = features or feature_names(spark, base)
     raw = mart_input(spark, base, features)
     return clean(raw, features, keep=("_id",), exact=exact,
-                 accuracy=None if exact else MART_ACCURACY, medians=medians)
+                 accuracy=None if exact else MART_ACCURACY, medians=medians, stage=_stage("mart_filled"))
 
 
 def export_mart(spark: SparkSession, base: str, exact: bool = True) -> Cleaned:
@@ -94,4 +99,4 @@ def export_mart(spark: SparkSession, base: str, exact: bool = True) -> Cleaned:
     features = feature_names(spark, base)
     latest = latest_versions(read_table(spark, base, EXPORT))
     return clean(latest, features, keep=("code",), exact=exact,
-                 accuracy=None if exact else MART_ACCURACY)
+                 accuracy=None if exact else MART_ACCURACY, stage=_stage("export_mart_filled"))

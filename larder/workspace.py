@@ -40,3 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/larder/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df, job: str):
+    """Write ``df`` to a fresh table in the run folder and read it back.
+
+    Used where a wide, expensive-to-derive table (parsed JSON, typed text
+    cells) feeds several passes: each pass then scans plain Parquet columns,
+    and the lineage is cut, so a lost executor re-reads files instead of
+    recomputing the parse.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, job)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
