@@ -145,3 +145,90 @@ def orphan_assignments(spark: SparkSession, base: str) -> DataFrame:
 def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Stored products per cluster, old-model clusters included."""
     return read_table(spark, base, ASSIGNMENTS).groupBy("cluster").agg(F.count(F.lit(1)).alias("products"))
+
+
+# ----- reference SQL (DuckDB), used by the tests ------------------------------------------
+
+# Posts with their verdict: not an array, a bad record, or a conflict.
+_POST_CHECKS = r"""
+p AS (
+  SELECT post_id, slice_index, received_at, body,
+         COALESCE(json_valid(body) AND json_type(body) = 'ARRAY', false) AS is_array
+  FROM prediction_posts),
+e AS (SELECT post_id, unnest(json_extract(body, '$[*]')) AS el FROM p WHERE is_array),
+r AS (
+  SELECT post_id,
+         COALESCE(json_type(el) = 'OBJECT' AND json_type(el, '$._id') = 'VARCHAR'
+                  AND json_type(el, '$.cluster') IN ('BIGINT', 'UBIGINT'), false) AS ok,
+         json_extract_string(el, '$._id') AS _id,
+         TRY_CAST(json_extract_string(el, '$.cluster') AS INTEGER) AS cluster
+  FROM e),
+bad AS (SELECT post_id FROM r GROUP BY post_id HAVING bool_or(NOT ok)),
+conflict AS (SELECT DISTINCT post_id FROM r GROUP BY post_id, _id HAVING count(DISTINCT cluster) > 1),
+verdict AS (
+  SELECT p.*, CASE WHEN NOT is_array THEN 'not_array'
+                   WHEN post_id IN (SELECT post_id FROM bad) THEN 'bad_record'
+                   WHEN post_id IN (SELECT post_id FROM conflict) THEN 'conflict' END AS reason
+  FROM p)
+"""
+
+REJECTED_POSTS_SQL = f"""
+WITH {_POST_CHECKS}
+SELECT post_id, reason FROM verdict WHERE reason IS NOT NULL
+"""
+
+DECODED_POSTS_SQL = f"""
+WITH {_POST_CHECKS}
+SELECT r.post_id, r._id, r.cluster FROM r
+WHERE r.post_id IN (SELECT post_id FROM verdict WHERE reason IS NULL OR reason = 'conflict')
+"""
+
+RECEIVE_PREDICTIONS_SQL = f"""
+WITH {_POST_CHECKS},
+latest AS (
+  SELECT _id, arg_max(cluster, post_id) AS cluster FROM r
+  WHERE post_id IN (SELECT post_id FROM verdict WHERE reason IS NULL)
+  GROUP BY _id)
+SELECT COALESCE(l._id, a._id) AS _id, COALESCE(l.cluster, a.cluster) AS cluster
+FROM cluster_assignments a FULL OUTER JOIN latest l ON a._id = l._id
+"""
+
+SLICE_PROGRESS_SQL = f"""
+WITH {_POST_CHECKS}
+SELECT slice_index, count(*) AS posts, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       COALESCE(sum(CASE WHEN reason IS NULL THEN json_array_length(body) END), 0) AS records,
+       max(post_id) AS last_post_id, max(received_at) AS last_received
+FROM verdict GROUP BY slice_index
+"""
+
+UPSERT_CHANGE_SUMMARY_SQL = f"""
+WITH {_POST_CHECKS},
+latest AS (
+  SELECT _id, arg_max(cluster, post_id) AS cluster FROM r
+  WHERE post_id IN (SELECT post_id FROM verdict WHERE reason IS NULL)
+  GROUP BY _id),
+o AS (
+  SELECT CASE WHEN a._id IS NULL THEN 'inserted' WHEN l._id IS NULL THEN 'untouched'
+              WHEN a.cluster <> l.cluster THEN 'changed' ELSE 'unchanged' END AS outcome
+  FROM cluster_assignments a FULL OUTER JOIN latest l ON a._id = l._id),
+names AS (SELECT * FROM (VALUES ('inserted'), ('changed'), ('unchanged'), ('untouched')) t(outcome))
+SELECT names.outcome, count(o.outcome) AS ids FROM names LEFT JOIN o ON names.outcome = o.outcome
+GROUP BY names.outcome
+"""
+
+OUT_OF_ORDER_POSTS_SQL = r"""
+WITH w AS (
+  SELECT post_id, received_at,
+         max(received_at) OVER (ORDER BY post_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM prediction_posts)
+SELECT post_id, received_at, prior_max FROM w WHERE received_at < prior_max
+"""
+
+CLUSTER_SIZES_SQL = """
+SELECT cluster, count(*) AS products FROM cluster_assignments GROUP BY cluster
+"""
+
+ORPHAN_ASSIGNMENTS_SQL = """
+SELECT a._id, a.cluster FROM cluster_assignments a
+WHERE NOT EXISTS (SELECT 1 FROM product_docs d WHERE d._id = a._id)
+"""

@@ -161,3 +161,83 @@ def ingredient_word_count(spark: SparkSession, base: str) -> DataFrame:
 def word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Word frequencies of the text lines."""
     return word_count(read_table(spark, base, "text_lines").select("value"), "value")
+
+
+# ----- reference SQL (DuckDB), used by the tests ------------------------------------------
+
+# A cell reads as a number (or NaN) when its trimmed text is a decimal number
+# (or NaN in any case); double cells are compared through their text form.
+_NUMBER = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
+_NAN = r"\s*(?i:nan)\s*"
+_NUMBER_OR_NAN = r"\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*"
+
+INGREDIENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(ingredients_text, '[ \t\n\r\f\v]+')) AS word
+      FROM product_export WHERE ingredients_text IS NOT NULL)
+GROUP BY word
+"""
+
+NUTRIENT_FILL_RATES_SQL = rf"""
+WITH u AS (
+  SELECT * FROM (SELECT COLUMNS('.*_100g$')::VARCHAR FROM product_export)
+  UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+s AS (
+  SELECT column_name, count(*) AS rows, count(v) AS present,
+         count(*) FILTER (WHERE regexp_full_match(v, '{_NUMBER}')) AS numeric,
+         count(*) FILTER (WHERE regexp_full_match(v, '{_NAN}')) AS nan
+  FROM u GROUP BY column_name)
+SELECT column_name, rows, present, numeric, nan, present - numeric - nan AS unreadable,
+       CASE WHEN rows > 0 THEN numeric / rows END AS fill_rate
+FROM s
+"""
+
+# The export's text nutrient columns.
+UNPARSEABLE_TEXT_VALUES_SQL = rf"""
+WITH u AS (
+  SELECT * FROM (SELECT sugars_100g, vitamin_c_100g, ph_100g, alcohol_100g,
+                        fruits_vegetables_nuts_estimate_from_ingredients_100g, melissic_acid_100g,
+                        acidity_100g, carbohydrates_total_100g FROM product_export)
+  UNPIVOT (value FOR column_name IN (COLUMNS(*))))
+SELECT column_name, value, count(*) AS rows FROM u
+WHERE NOT regexp_full_match(value, '{_NUMBER}') AND NOT regexp_full_match(value, '{_NAN}')
+GROUP BY column_name, value
+"""
+
+# Export rows with a readable nutrient, null and NaN filled with 0, in long form.
+_FILLED_LONG = rf"""
+raw AS (SELECT row_number() OVER () AS rid, COLUMNS('.*_100g$')::VARCHAR FROM product_export),
+u AS (SELECT * FROM raw UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS('.*_100g$')))),
+t AS (SELECT rid, column_name,
+             CASE WHEN regexp_full_match(v, '{_NUMBER_OR_NAN}')
+                  THEN TRY_CAST(regexp_replace(v, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS d
+      FROM u),
+kept AS (SELECT rid FROM t GROUP BY rid HAVING count(*) FILTER (WHERE d IS NOT NULL AND NOT isnan(d)) > 0),
+f AS (SELECT t.column_name, CASE WHEN t.d IS NULL OR isnan(t.d) THEN 0.0 ELSE t.d END AS v
+      FROM t SEMI JOIN kept ON t.rid = kept.rid)
+"""
+
+NUTRIENT_MEDIANS_EXACT_SQL = f"""
+WITH {_FILLED_LONG}
+SELECT f.column_name, fc.position, percentile_disc(0.5) WITHIN GROUP (ORDER BY f.v) AS median
+FROM f JOIN feature_columns fc ON fc.column_name = f.column_name
+GROUP BY f.column_name, fc.position
+"""
+
+OUTLIER_REPLACEMENT_COUNTS_SQL = f"""
+WITH {_FILLED_LONG}
+SELECT column_name, percentile_disc(0.5) WITHIN GROUP (ORDER BY v) AS median,
+       count(*) FILTER (WHERE v < 0) AS below, count(*) FILTER (WHERE v > 1000) AS above,
+       count(*) FILTER (WHERE v < 0 OR v > 1000) AS replaced
+FROM f GROUP BY column_name
+"""
+
+EXPORT_SHAPE_SQL = r"""
+SELECT (SELECT count(*) FROM product_export) AS rows,
+       (SELECT count(*) FROM information_schema.columns WHERE table_name = 'product_export')::INTEGER AS columns,
+       (SELECT count(*) FROM information_schema.columns
+         WHERE table_name = 'product_export' AND column_name LIKE '%\_100g' ESCAPE '\')::INTEGER AS nutrient_columns,
+       (SELECT min(ordinal_position) - 1 FROM information_schema.columns
+         WHERE table_name = 'product_export' AND column_name LIKE '%\_100g' ESCAPE '\')::INTEGER
+         AS first_nutrient_position
+"""

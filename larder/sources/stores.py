@@ -40,6 +40,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.key = key
         self.n_slices = n_slices
+        # This object is the table's only writer, so the log read once stays
+        # current as long as every change goes through it.
+        self._cache: list[tuple] | None = None
 
     # ----- log -----------------------------------------------------------
     @property
@@ -47,10 +50,19 @@ class VersionedTable:
         return f"{self.root}/_log"
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-        except AnalysisException:
-            return []
+        if self._cache is None:
+            try:
+                self._cache = [
+                    tuple(r) for r in self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
+                ]
+            except AnalysisException:
+                self._cache = []
+        return [dict(zip(("commit", "slice", "path", "tag"), r)) for r in self._cache]
+
+    def _append_log(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        if self._cache is not None:
+            self._cache.extend(rows)
 
     def state(self) -> dict[int, str | None]:
         """Current folder of each slice (None for an empty slice)."""
@@ -111,7 +123,7 @@ class VersionedTable:
             if stray:
                 raise ValueError(f"rows for slices {sorted(stray)} outside the committed slices")
             rows = [(commit, s, f"{folder}/_slice={s}" if s in written else None, tag) for s in targets]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        self._append_log(rows)
         return commit
 
     def _written_slices(self, folder: str) -> set[int]:
@@ -123,10 +135,7 @@ class VersionedTable:
 
     def mark(self, tag: str) -> None:
         """Log a progress tag without changing any slice."""
-        commit = self.last_commit() + 1
-        self.spark.createDataFrame([(commit, None, None, tag)], LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._log_path)
+        self._append_log([(self.last_commit() + 1, None, None, tag)])
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

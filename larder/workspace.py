@@ -3,11 +3,13 @@
 Jobs that write tables or models put them under the session's shared
 checkpoint folder (``spark.checkpoint.dir``), which on a cluster names a
 shared filesystem that every executor can reach. The folder is read from the
-session; library code never invents a machine-local one.
+session. Only a local-mode session without one gets a folder of this
+machine, since there every task runs in the same process.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # A local session runs every task in this one process, so a folder of
+        # this machine is shared by all of them.
+        root = tempfile.mkdtemp(prefix="larder-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir "
