@@ -53,8 +53,8 @@ def fill_rates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     number after trimming; ``nan`` counts NaN and the text ``NaN`` in any case.
     """
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    cells = {}
-    for i, c in enumerate(cols):
+    kinds = []
+    for c in cols:
         x, t = q(c), types[c]
         if isinstance(t, StringType):
             num, nan = reads_as_number(x), nan_text(x)
@@ -62,17 +62,17 @@ def fill_rates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             num, nan = ~F.isnan(x), F.isnan(x)
         else:
             num, nan = F.lit(False), F.lit(False)
-        cells[str(i)] = F.when(x.isNotNull(), F.struct(num.alias("num"), nan.alias("nan")))
+        # 1 numeric, 2 NaN, 3 unreadable; null cells are left out.
+        kinds.append(F.when(x.isNotNull(), F.when(num, 1).when(nan, 2).otherwise(3)))
     long = (
-        df.select(*[e.alias(k) for k, e in cells.items()])
-        .unpivot([], list(cells), "i", "cell")
-        .where(F.col("cell").isNotNull())
-        .select(F.col("i").cast("int").alias("i"), "cell.num", "cell.nan")
+        df.select(F.posexplode(F.array(*kinds)).alias("i", "kind"))
+        .where(F.col("kind").isNotNull())
+        .select(F.col("i").cast("int").alias("i"), "kind")
     )
     stats = long.groupBy("i").agg(
         F.count(F.lit(1)).alias("present"),
-        F.count(F.when(F.col("num"), 1)).alias("numeric"),
-        F.count(F.when(F.col("nan"), 1)).alias("nan"),
+        F.count(F.when(F.col("kind") == 1, 1)).alias("numeric"),
+        F.count(F.when(F.col("kind") == 2, 1)).alias("nan"),
     )
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
     return (
@@ -99,10 +99,12 @@ def unreadable_text_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     text_cols = [c for c in cols if isinstance(types[c], StringType)]
     if not text_cols:
         return df.sparkSession.createDataFrame([], "column_name STRING, value STRING, rows BIGINT")
+    names = F.array(*[F.lit(c) for c in text_cols])
+    v = F.col("value")
     long = (
-        df.select(*[q(c) for c in text_cols])
-        .unpivot([], text_cols, "column_name", "value")
-        .where(F.col("value").isNotNull() & ~reads_as_number(F.col("value")) & ~nan_text(F.col("value")))
+        df.select(F.posexplode(F.array(*[q(c) for c in text_cols])).alias("i", "value"))
+        .where(v.isNotNull() & ~reads_as_number(v) & ~nan_text(v))
+        .select(F.element_at(names, F.col("i") + 1).alias("column_name"), "value")
     )
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 

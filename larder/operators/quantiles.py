@@ -49,12 +49,12 @@ def _ref(name: str) -> Column:
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(i, v): one row per non-null cell, ``i`` the column's index in ``cols``.
 
-    Uses ``unpivot``, which plans as a single ``Expand`` inside the scan's
-    stage; no shuffle is involved.
+    ``posexplode`` over an array of the columns runs inside the scan's stage;
+    no shuffle is involved.
     """
-    named = df.select(*[_ref(c).cast("double").alias(str(i)) for i, c in enumerate(cols)])
+    cells = F.array(*[_ref(c).cast("double") for c in cols])
     return (
-        named.unpivot([], [str(i) for i in range(len(cols))], "i", "v")
+        df.select(F.posexplode(cells).alias("i", "v"))
         .where(F.col("v").isNotNull())
         .withColumn("i", F.col("i").cast("int"))
     )

@@ -258,3 +258,36 @@ def slice_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).groupBy(F.col("slice").cast("int").alias("slice")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# ----- reference SQL (DuckDB), used by the tests ------------------------------------------
+
+QUARANTINE_BAD_DOCS_SQL = r"""
+WITH d AS (
+  SELECT _id, CASE WHEN json_valid(body) THEN body END AS body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
+  FROM product_docs),
+f AS (
+  SELECT d._id, e.key AS field, e.type, json_extract_string(e.value, '$') AS text
+  FROM d, json_each(CASE WHEN d.is_object THEN d.body ELSE '{}' END) e
+  WHERE e.key IN (SELECT column_name FROM feature_columns))
+SELECT _id, NULL::VARCHAR AS field, 'unparseable' AS reason FROM d WHERE NOT is_object
+UNION ALL
+SELECT _id, field, 'not_a_number' AS reason FROM f
+WHERE type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+  AND NOT (type = 'VARCHAR'
+           AND regexp_full_match(text, '\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*'))
+"""
+
+DOC_FIELD_COUNTS_SQL = r"""
+WITH d AS (
+  SELECT CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+              THEN body ELSE '{}' END AS body
+  FROM product_docs)
+SELECT e.key AS field, count(*) AS documents,
+       count(*) FILTER (WHERE e.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS numbers,
+       count(*) FILTER (WHERE e.type = 'VARCHAR') AS strings,
+       count(*) FILTER (WHERE e.type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')) AS other
+FROM d, json_each(d.body) e
+GROUP BY e.key
+"""

@@ -153,9 +153,9 @@ def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
 _POST_CHECKS = r"""
 p AS (
   SELECT post_id, slice_index, received_at, body,
-         COALESCE(json_valid(body) AND json_type(body) = 'ARRAY', false) AS is_array
+         CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS is_array
   FROM prediction_posts),
-e AS (SELECT post_id, unnest(json_extract(body, '$[*]')) AS el FROM p WHERE is_array),
+e AS (SELECT post_id, unnest(json_extract(CASE WHEN is_array THEN body ELSE '[]' END, '$[*]')) AS el FROM p),
 r AS (
   SELECT post_id,
          COALESCE(json_type(el) = 'OBJECT' AND json_type(el, '$._id') = 'VARCHAR'

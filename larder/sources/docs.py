@@ -46,10 +46,11 @@ def nutrient_frame(parsed: DataFrame, features: list[str], key: str = "_id") ->
 
 def field_problems(parsed: DataFrame, features: list[str], key: str = "_id") -> DataFrame:
     """(key, field) pairs whose value is present but is not a number."""
-    texts = parsed.select(key, *[field_text(F.col("doc"), f).alias(f) for f in features])
+    names = F.array(*[F.lit(f) for f in features])
+    texts = F.array(*[field_text(F.col("doc"), f) for f in features])
     t = F.col("value")
     return (
-        texts.unpivot([key], features, "field", "value")
+        parsed.select(key, F.posexplode(texts).alias("i", "value"))
         .where(t.isNotNull() & ~reads_as_number(t) & ~nan_text(t))
-        .select(key, "field")
+        .select(key, F.element_at(names, F.col("i") + 1).alias("field"))
     )

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from larder.plans import catalogue, predictions, profile
+from larder.plans import catalogue, mart_jobs, predictions, profile
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_root, duck
 
@@ -46,6 +46,9 @@ CASES = [
      ["post_id", "received_at", "prior_max"]),
     ("cluster_sizes", predictions.cluster_sizes, predictions.CLUSTER_SIZES_SQL, ["cluster", "products"]),
     ("orphan_assignments", predictions.orphan_assignments, predictions.ORPHAN_ASSIGNMENTS_SQL, ["_id", "cluster"]),
+    ("quarantine_bad_docs", mart_jobs.quarantine_bad_docs, mart_jobs.QUARANTINE_BAD_DOCS_SQL, ["_id", "field", "reason"]),
+    ("doc_field_counts", mart_jobs.doc_field_counts, mart_jobs.DOC_FIELD_COUNTS_SQL,
+     ["field", "documents", "numbers", "strings", "other"]),
 ]
 
 
