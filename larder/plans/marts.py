@@ -100,3 +100,23 @@ def export_mart(spark: SparkSession, base: str, exact: bool = True) -> Cleaned:
     latest = latest_versions(read_table(spark, base, EXPORT))
     return clean(latest, features, keep=("code",), exact=exact,
                  accuracy=None if exact else MART_ACCURACY, stage=_stage("export_mart_filled"))
+
+
+def clean_mart_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The clean mart with exact medians: ``_id`` plus the model's features."""
+    return clean_mart(spark, base, exact=True).repaired
+
+
+def clean_training_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned training table: the export's nutrients, no key."""
+    return clean_training(spark, base, exact=True).repaired
+
+
+def fill_missing_zero(spark: SparkSession, base: str) -> DataFrame:
+    """Export rows with a readable nutrient, nutrients only, null and NaN filled with 0."""
+    return export_filled(spark, base)[0]
+
+
+def export_to_mart(spark: SparkSession, base: str) -> DataFrame:
+    """The latest version of each export product, cleaned like the mart, keyed by ``code``."""
+    return export_mart(spark, base, exact=True).repaired
