@@ -14,31 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.ordering import prior_max
-from larder.sources.posts import post_records, post_verdicts
+from larder.sources.posts import records_of, with_verdicts
 from larder.sources.stores import VersionedTable
 from larder.sources.tables import ASSIGNMENTS, POSTS, read_table
 from larder.workspace import run_folder
 
 
-def checked_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, verdicts) of a posts table."""
-    records = post_records(posts.select("post_id", "slice_index", "received_at", "body"))
-    return records, post_verdicts(records)
+def checked_posts(posts: DataFrame) -> DataFrame:
+    """Posts with their verdict (``reason``), element count and checked records."""
+    return with_verdicts(posts.select("post_id", "slice_index", "received_at", "body")).drop("body")
 
 
-def latest_clusters(valid_records: DataFrame) -> DataFrame:
-    """(_id, cluster, post_id) of the latest valid post naming each ``_id``."""
-    return valid_records.groupBy("_id").agg(
+def valid_records(checked: DataFrame) -> DataFrame:
+    """(post_id, _id, cluster) of every record of every valid post."""
+    return records_of(checked.where(F.col("reason").isNull()))
+
+
+def latest_clusters(records: DataFrame) -> DataFrame:
+    """(_id, cluster, post_id) of the latest post naming each ``_id``.
+
+    Within a valid post one ``_id`` has one cluster, so the value is unique.
+    ``max_by`` aggregates partially before the shuffle, so an ``_id`` named
+    by many posts costs one record per task.
+    """
+    return records.groupBy("_id").agg(
         F.max_by("cluster", "post_id").alias("cluster"), F.max("post_id").alias("post_id")
     )
 
 
-def apply_posts(store: DataFrame, records: DataFrame, verdicts: DataFrame) -> DataFrame:
+def apply_posts(store: DataFrame, checked: DataFrame) -> DataFrame:
     """The store after applying every valid post in ``post_id`` order."""
-    valid = records.where(F.col("pos").isNotNull()).join(
-        verdicts.where(F.col("reason").isNull()).select("post_id"), "post_id", "left_semi"
-    )
-    latest = latest_clusters(valid).select("_id", F.col("cluster").alias("_new"))
+    latest = latest_clusters(valid_records(checked)).select("_id", F.col("cluster").alias("_new"))
     return (
         store.select("_id", "cluster")
         .join(latest, "_id", "full_outer")
@@ -47,14 +53,11 @@ def apply_posts(store: DataFrame, records: DataFrame, verdicts: DataFrame) -> Da
 
 
 def decoded_records(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records of posts without a bad record, rejected verdicts)."""
-    records, verdicts = checked_posts(posts)
-    rejected = verdicts.where(F.col("reason").isin("not_array", "bad_record"))
-    rows = (
-        records.where(F.col("pos").isNotNull())
-        .join(rejected.select("post_id"), "post_id", "left_anti")
-        .select("post_id", "_id", F.col("cluster").cast("int"))
-    )
+    """(records of posts without a bad record, rejected posts with reasons)."""
+    checked = checked_posts(posts)
+    decodable = F.col("reason").isNull() | (F.col("reason") == "conflict")
+    rows = records_of(checked.where(decodable)).select("post_id", "_id", F.col("cluster").cast("int"))
+    rejected = checked.where(~decodable).select("post_id", "reason")
     return rows, rejected
 
 
@@ -70,8 +73,8 @@ def decode_prediction_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def rejected_posts(spark: SparkSession, base: str) -> DataFrame:
     """Posts the receiver must reject, with the first reason found."""
-    _, verdicts = checked_posts(read_table(spark, base, POSTS))
-    return verdicts.where(F.col("reason").isNotNull()).select("post_id", "reason")
+    checked = checked_posts(read_table(spark, base, POSTS))
+    return checked.where(F.col("reason").isNotNull()).select("post_id", "reason")
 
 
 def receive_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -81,24 +84,21 @@ def receive_predictions(spark: SparkSession, base: str) -> DataFrame:
     checkpoint folder, together with the rejected posts; the returned frame
     reads the committed store back.
     """
-    records, verdicts = checked_posts(read_table(spark, base, POSTS))
+    checked = checked_posts(read_table(spark, base, POSTS))
     folder = run_folder(spark, "cluster_store")
     VersionedTable(spark, f"{folder}/rejected").commit(
-        verdicts.where(F.col("reason").isNotNull()).select("post_id", "reason")
+        checked.where(F.col("reason").isNotNull()).select("post_id", "reason")
     )
     store = VersionedTable(spark, f"{folder}/store")
-    store.commit(apply_posts(read_table(spark, base, ASSIGNMENTS), records, verdicts))
+    store.commit(apply_posts(read_table(spark, base, ASSIGNMENTS), checked))
     return store.read()
 
 
 def upsert_change_summary(spark: SparkSession, base: str) -> DataFrame:
     """How many ids applying the posts inserts, changes, leaves unchanged or leaves untouched."""
-    records, verdicts = checked_posts(read_table(spark, base, POSTS))
+    checked = checked_posts(read_table(spark, base, POSTS))
     stored = read_table(spark, base, ASSIGNMENTS).select("_id", F.col("cluster").alias("_old"))
-    valid = records.where(F.col("pos").isNotNull()).join(
-        verdicts.where(F.col("reason").isNull()).select("post_id"), "post_id", "left_semi"
-    )
-    latest = latest_clusters(valid).select("_id", F.col("cluster").alias("_new"))
+    latest = latest_clusters(valid_records(checked)).select("_id", F.col("cluster").alias("_new"))
     outcome = (
         F.when(F.col("_old").isNull(), F.lit("inserted"))
         .when(F.col("_new").isNull(), F.lit("untouched"))
@@ -116,9 +116,7 @@ def upsert_change_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def slice_progress(spark: SparkSession, base: str) -> DataFrame:
     """Per scoring slice: posts, accepted posts, records accepted, last post and time."""
-    posts = read_table(spark, base, POSTS).select("post_id", "slice_index", "received_at", "body")
-    records, verdicts = checked_posts(posts)
-    per_post = posts.select("post_id", "slice_index", "received_at").join(verdicts, "post_id")
+    per_post = checked_posts(read_table(spark, base, POSTS))
     return per_post.groupBy("slice_index").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),

@@ -6,73 +6,59 @@ object with ``_id`` a non-null JSON string and ``cluster`` a JSON integer
 Extra fields are ignored. A valid post that names one ``_id`` with two
 different clusters is a conflict; equal repeats are fine.
 
-Bodies are parsed once into VARIANT; records are exploded with their position
-so every check is a plain column expression followed by one aggregate per
-post.
+Each body is parsed once into VARIANT, and the verdict of a post is computed
+inside its own row with array functions: no shuffle and no grouping by post
+is needed. Records are exploded only where they are wanted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 RECORD_SCHEMA = "_id STRING, cluster INT"
 
 
-def _kind(v):
-    return F.schema_of_variant(v)
-
-
-def post_records(posts: DataFrame) -> DataFrame:
-    """One row per post and element: post fields, ``is_array``, ``pos``, ``_id``, ``cluster``, ``ok``.
-
-    Posts whose body is not an array keep one row with null element fields.
-    Empty arrays keep one row with null ``pos``.
-    """
-    body = F.col("body")
-    parsed = posts.withColumn(
-        "_v", F.when(F.ltrim(body).startswith("["), F.try_parse_json(body))
-    ).withColumn("is_array", F.col("_v").isNotNull())
-    elems = parsed.select(
-        "*", F.posexplode_outer(F.try_variant_get(F.col("_v"), "$", "array<variant>")).alias("pos", "_e")
-    )
-    e = F.col("_e")
+def _record(e: Column) -> Column:
+    """Typed view of one array element with its checks."""
     id_v = F.try_variant_get(e, "$._id", "variant")
     cl_v = F.try_variant_get(e, "$.cluster", "variant")
-    is_object = _kind(e).startswith("OBJECT")
-    id_ok = _kind(id_v) == "STRING"
-    cl_ok = _kind(cl_v).isin(*INTEGER_KINDS) & F.try_variant_get(cl_v, "$", "int").isNotNull()
-    return elems.select(
-        *[c for c in posts.columns if c != "body"],
-        "is_array",
-        "pos",
-        F.when(id_ok, F.try_variant_get(id_v, "$", "string")).alias("_id"),
-        F.when(cl_ok, F.try_variant_get(cl_v, "$", "int")).alias("cluster"),
-        (is_object & id_ok & cl_ok).alias("ok"),
+    cluster = F.try_variant_get(cl_v, "$", "int")
+    ok = (
+        F.schema_of_variant(e).startswith("OBJECT")
+        & (F.schema_of_variant(id_v) == "STRING")
+        & F.schema_of_variant(cl_v).isin(*INTEGER_KINDS)
+        & cluster.isNotNull()
+    )
+    return F.struct(
+        F.coalesce(ok, F.lit(False)).alias("ok"),
+        F.try_variant_get(id_v, "$", "string").alias("_id"),
+        cluster.alias("cluster"),
     )
 
 
-def post_verdicts(records: DataFrame) -> DataFrame:
-    """One row per post: ``post_id``, ``records`` (elements) and ``reason`` (null when valid).
+def with_verdicts(posts: DataFrame) -> DataFrame:
+    """Posts plus ``_records`` (checked elements), ``records`` (count) and ``reason``.
 
-    Reasons, first applicable: ``not_array``, ``bad_record``, ``conflict``.
+    ``reason`` is null for a valid post, else the first of ``not_array``,
+    ``bad_record`` and ``conflict`` that applies.
     """
-    per_id = (
-        records.where(F.col("pos").isNotNull())
-        .groupBy("post_id", "_id")
-        .agg(F.count_distinct("cluster").alias("_clusters"))
-        .groupBy("post_id")
-        .agg(F.max(F.col("_clusters") > 1).alias("_conflict"))
-    )
-    per_post = records.groupBy("post_id").agg(
-        F.bool_and("is_array").alias("_array"),
-        F.count("pos").alias("records"),
-        F.coalesce(F.bool_and(F.when(F.col("pos").isNotNull(), F.col("ok"))), F.lit(True)).alias("_ok"),
-    )
+    body = F.col("body")
+    parsed = F.when(F.ltrim(body).startswith("["), F.try_parse_json(body))
+    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    out = posts.withColumn("_records", F.transform(elements, _record))
+    recs = F.col("_records")
+    ids = F.size(F.array_distinct(F.transform(recs, lambda r: r["_id"])))
+    pairs = F.size(F.array_distinct(F.transform(recs, lambda r: F.struct(r["_id"], r["cluster"]))))
     reason = (
-        F.when(~F.col("_array"), F.lit("not_array"))
-        .when(~F.col("_ok"), F.lit("bad_record"))
-        .when(F.coalesce(F.col("_conflict"), F.lit(False)), F.lit("conflict"))
+        F.when(recs.isNull(), F.lit("not_array"))
+        .when(~F.forall(recs, lambda r: r["ok"]), F.lit("bad_record"))
+        .when(pairs > ids, F.lit("conflict"))
     )
-    return per_post.join(per_id, "post_id", "left").select("post_id", "records", reason.alias("reason"))
+    return out.withColumn("records", F.size(recs)).withColumn("reason", reason)
+
+
+def records_of(checked: DataFrame, keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
+    """One row per element of the checked posts: ``keep`` columns, ``_id``, ``cluster``."""
+    return checked.select(*keep, F.inline(F.col("_records"))).select(*keep, "_id", "cluster")

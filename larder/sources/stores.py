@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = "commit BIGINT, slice INT, path STRING, tag STRING"
+LOG_SCHEMA = "commit BIGINT, slice INT, path STRING, tag STRING, mode STRING"
 
 
 def slice_of(key: Column, n_slices: int) -> Column:
@@ -57,22 +57,27 @@ class VersionedTable:
                 ]
             except AnalysisException:
                 self._cache = []
-        return [dict(zip(("commit", "slice", "path", "tag"), r)) for r in self._cache]
+        return [dict(zip(("commit", "slice", "path", "tag", "mode"), r)) for r in self._cache]
 
     def _append_log(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
         if self._cache is not None:
             self._cache.extend(rows)
 
-    def state(self) -> dict[int, str | None]:
-        """Current folder of each slice (None for an empty slice)."""
-        latest: dict[int, tuple[int, str | None]] = {}
-        for r in self._log():
-            if r["slice"] is None:
+    def state(self) -> dict[int, list[str]]:
+        """Current folders of each slice: the last replacement and the appends after it."""
+        current: dict[int, list[str]] = {}
+        for r in sorted(self._log(), key=lambda r: r["commit"]):
+            s = r["slice"]
+            if s is None:
                 continue
-            if r["slice"] not in latest or r["commit"] > latest[r["slice"]][0]:
-                latest[r["slice"]] = (r["commit"], r["path"])
-        return {s: p for s, (_, p) in latest.items()}
+            if r["mode"] == "append":
+                current.setdefault(s, [])
+                if r["path"]:
+                    current[s].append(r["path"])
+            else:
+                current[s] = [r["path"]] if r["path"] else []
+        return current
 
     def exists(self) -> bool:
         return bool(self.state())
@@ -90,9 +95,9 @@ class VersionedTable:
         if not st:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         wanted = range(self.n_slices) if slices is None else slices
-        paths = sorted({st[s] for s in wanted if st.get(s)})
+        paths = sorted({p for s in wanted for p in st.get(s, [])})
         if not paths:
-            any_path = next((p for p in st.values() if p), None)
+            any_path = next((p for ps in st.values() for p in ps), None)
             if any_path is None:
                 if schema is None:
                     raise FileNotFoundError(f"table {self.root} is empty and has no schema")
@@ -114,7 +119,7 @@ class VersionedTable:
         targets = list(range(self.n_slices)) if slices is None else sorted(set(slices))
         if self.n_slices == 1:
             df.write.mode("overwrite").parquet(folder)
-            rows = [(commit, 0, folder, tag)]
+            rows = [(commit, 0, folder, tag, "replace")]
         else:
             tagged = df.withColumn("_slice", slice_of(F.col(self.key), self.n_slices))
             tagged.write.mode("overwrite").partitionBy("_slice").parquet(folder)
@@ -122,7 +127,7 @@ class VersionedTable:
             stray = written - set(targets)
             if stray:
                 raise ValueError(f"rows for slices {sorted(stray)} outside the committed slices")
-            rows = [(commit, s, f"{folder}/_slice={s}" if s in written else None, tag) for s in targets]
+            rows = [(commit, s, f"{folder}/_slice={s}" if s in written else None, tag, "replace") for s in targets]
         self._append_log(rows)
         return commit
 
@@ -135,7 +140,17 @@ class VersionedTable:
 
     def mark(self, tag: str) -> None:
         """Log a progress tag without changing any slice."""
-        self._append_log([(self.last_commit() + 1, None, None, tag)])
+        self._append_log([(self.last_commit() + 1, None, None, tag, "mark")])
+
+    def append(self, df: DataFrame, tag: str | None = None) -> int:
+        """Add the rows of ``df`` without rewriting what is stored (unsliced tables only)."""
+        if self.n_slices != 1:
+            raise ValueError("append is for unsliced tables")
+        commit = self.last_commit() + 1
+        folder = f"{self.root}/data/c{commit:08d}"
+        df.write.mode("overwrite").parquet(folder)
+        self._append_log([(commit, 0, folder, tag, "append")])
+        return commit
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

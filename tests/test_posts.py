@@ -28,8 +28,7 @@ SCHEMA = "post_id BIGINT, slice_index INT, received_at TIMESTAMP, body STRING"
 
 def test_verdicts(spark):
     posts = spark.createDataFrame(POSTS, SCHEMA)
-    _, verdicts = checked_posts(posts)
-    got = {r["post_id"]: r["reason"] for r in verdicts.collect()}
+    got = {r["post_id"]: r["reason"] for r in checked_posts(posts).collect()}
     assert got == {
         1: None, 2: "bad_record", 3: "bad_record", 4: "bad_record", 5: "bad_record", 6: None,
         7: "not_array", 8: "conflict", 9: None, 10: "not_array", 11: "bad_record", 12: None, 13: "bad_record",
@@ -47,7 +46,6 @@ def test_decoded_rows_keep_conflicts_and_repeats(spark):
 
 def test_later_posts_win(spark):
     posts = spark.createDataFrame(POSTS, SCHEMA)
-    records, verdicts = checked_posts(posts)
     store = spark.createDataFrame([("a", 7), ("z", 5)], "_id STRING, cluster INT")
-    got = {r["_id"]: r["cluster"] for r in apply_posts(store, records, verdicts).collect()}
+    got = {r["_id"]: r["cluster"] for r in apply_posts(store, checked_posts(posts)).collect()}
     assert got == {"a": 1, "b": 2, "d": 4, "z": 5}

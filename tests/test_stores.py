@@ -46,8 +46,18 @@ def test_sliced_table_rewrites_only_touched_slices(spark, scratch):
 def test_versions_keep_old_files(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/v")
     table.commit(spark.createDataFrame([("a", 1)], "_id STRING, cluster INT"))
-    first = table.state()[0]
+    first = table.state()[0][0]
     table.commit(table.read().withColumn("cluster", F.lit(2)))
-    assert table.state()[0] != first
+    assert table.state()[0] != [first]
     assert spark.read.parquet(first).first()["cluster"] == 1
     assert table.read().first()["cluster"] == 2
+
+
+def test_append_adds_without_rewriting(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/q")
+    table.append(spark.createDataFrame([(1, "a")], "post_id BIGINT, reason STRING"), tag="epoch:0")
+    table.append(spark.createDataFrame([(2, "b")], "post_id BIGINT, reason STRING"), tag="epoch:1")
+    assert len(table.state()[0]) == 2
+    assert sorted(r["post_id"] for r in table.read().collect()) == [1, 2]
+    table.commit(spark.createDataFrame([(3, "c")], "post_id BIGINT, reason STRING"))
+    assert [r["post_id"] for r in table.read().collect()] == [3]
