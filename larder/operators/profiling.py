@@ -120,3 +120,8 @@ def outlier_counts(df: DataFrame, cols: Sequence[str], lo: float, hi: float) ->
         F.coalesce("below", F.lit(0)).cast("long").alias("below"),
         F.coalesce("above", F.lit(0)).cast("long").alias("above"),
     )
+
+
+def preview_rows(df: DataFrame, n: int = 10, key: str | None = None) -> DataFrame:
+    """The first ``n`` rows; ordered by ``key`` (a distributed top-n) for a repeatable result."""
+    return (df.orderBy(key) if key else df).limit(n)

@@ -8,7 +8,7 @@ access instead of another text parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import nan_text, reads_as_number, text_to_double
@@ -54,3 +54,17 @@ def field_problems(parsed: DataFrame, features: list[str], key: str = "_id") ->
         .where(t.isNotNull() & ~reads_as_number(t) & ~nan_text(t))
         .select(key, F.element_at(names, F.col("i") + 1).alias("field"))
     )
+
+
+def read_collection(spark: SparkSession, fmt: str, path: str | None = None, **options: str) -> DataFrame:
+    """Read a document collection through any Spark data source.
+
+    ``fmt`` is ``parquet`` or ``json`` for files, or a connector's format name
+    (such as ``mongodb``) with its options; connection settings come from the
+    caller, never from code. The collection must carry an ``_id`` column.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    df = reader.load(path) if path is not None else reader.load()
+    if "_id" not in df.columns:
+        raise ValueError("a document collection needs an _id column")
+    return df
