@@ -66,10 +66,6 @@ def cast_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: numeric_value(q(c), types[c]) for c in cols})
 
 
-def present(c: Column, nan_is_missing: bool = True) -> Column:
-    return (c.isNotNull() & ~F.isnan(c)) if nan_is_missing else c.isNotNull()
-
-
 def drop_all_missing(df: DataFrame, cols: Sequence[str], nan_is_missing: bool = True) -> DataFrame:
     """Drop rows in which every column of ``cols`` is missing."""
     if not cols:

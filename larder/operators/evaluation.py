@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.kmeans import CLUSTER, fit
+from larder.operators.kmeans import CLUSTER, fit_many
 
 
 def silhouette(scored: DataFrame, features_col: str, cluster_col: str = CLUSTER) -> tuple[float, int]:
@@ -31,10 +31,10 @@ def silhouette(scored: DataFrame, features_col: str, cluster_col: str = CLUSTER)
 
 
 def sweep(df: DataFrame, ks: Sequence[int], seed: int, features_col: str, with_silhouette: bool):
-    """One fit per k: (k, centres, wssse, silhouette or None)."""
+    """One fit per k: (k, centres, wssse, silhouette or None). Fits run a few at a time."""
+    fits = fit_many(df, [(k, seed) for k in ks], features_col)
     rows = []
-    for k in ks:
-        f = fit(df, k, seed, features_col)
+    for k, f in zip(ks, fits):
         s = None
         if with_silhouette:
             s, _ = silhouette(f.model.transform(df), features_col)

@@ -79,8 +79,21 @@ def fit(df: DataFrame, k: int, seed: int, features_col: str) -> Fit:
     return evaluate_fit(model, df, features_col, seed)
 
 
+def fit_many(df: DataFrame, specs: Sequence[tuple[int, int]], features_col: str, parallel: int = 4) -> list[Fit]:
+    """Fit one model per (k, seed), submitting up to ``parallel`` fits at once.
+
+    Each fit is a sequence of small Spark jobs; running independent fits from
+    several threads lets the scheduler interleave them instead of leaving
+    executors idle between iterations.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+        return list(pool.map(lambda ks: fit(df, ks[0], ks[1], features_col), specs))
+
+
 def fit_best(df: DataFrame, k: int, seeds: Sequence[int], features_col: str) -> tuple[Fit, list[Fit]]:
     """Fit every seed and keep the lowest cost (ties: the first seed given)."""
-    fits = [fit(df, k, s, features_col) for s in seeds]
+    fits = fit_many(df, [(k, s) for s in seeds], features_col)
     best = min(fits, key=lambda f: (f.cost, list(seeds).index(f.seed)))
     return best, fits

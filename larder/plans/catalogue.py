@@ -74,10 +74,15 @@ def invalid_codes_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_product_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every export row with its key status; keyed rows and rejects go to their own tables."""
-    status = key_status(read_table(spark, base, EXPORT))
+    export = read_table(spark, base, EXPORT)
+    status = key_status(export)
     folder = run_folder(spark, "product_keys")
-    status.write.mode("overwrite").partitionBy("status").parquet(folder)
-    return spark.read.parquet(folder).select("code", "last_modified_t", "status")
+    staged_path = f"{folder}/status"
+    status.write.mode("overwrite").parquet(staged_path)
+    rows = spark.read.parquet(staged_path)
+    rows.where(F.col("status") == "keyed").drop("status").write.mode("overwrite").parquet(f"{folder}/raw")
+    rows.where(F.col("status") != "keyed").write.mode("overwrite").parquet(f"{folder}/rejects")
+    return rows.select("code", "last_modified_t", "status")
 
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:

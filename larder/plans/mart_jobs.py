@@ -7,7 +7,6 @@ the model that training saved (training it first if there is none yet).
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,10 @@ from larder.operators.kmeans import SEED, SEEDS, fit_best
 from larder.operators.slicing import N_SLICES, materialize_slices, read_slice as read_stored_slice
 from larder.plans import models
 from larder.plans.marts import clean_mart, clean_training, export_mart, parsed_docs
-from larder.sources.docs import field_problems
+from larder.sources.docs import field_problems, json_object
 from larder.sources.records import write_json_lines
 from larder.sources.stores import VersionedTable, insert_new
-from larder.sources.tables import ASSIGNMENTS, DOCS, EXPORT, feature_names, feature_table, read_table
+from larder.sources.tables import ASSIGNMENTS, DOCS, feature_names, read_table
 from larder.workspace import run_folder
 
 SWEEP_KS = list(range(2, 15))
@@ -37,8 +36,6 @@ def quarantine_bad_docs(spark: SparkSession, base: str) -> DataFrame:
     """Documents that do not parse, or whose nutrient fields hold non-numbers."""
     features = feature_names(spark, base)
     docs = read_table(spark, base, DOCS).select("_id", "body")
-    from larder.sources.docs import json_object
-
     with_doc = docs.select("_id", json_object(F.col("body")).alias("doc"))
     unparseable = with_doc.where(F.col("doc").isNull()).select(
         "_id", F.lit(None).cast("string").alias("field"), F.lit("unparseable").alias("reason")
@@ -86,9 +83,13 @@ def assemble_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_scaler_params(spark: SparkSession, base: str) -> DataFrame:
-    """Mean and sample standard deviation of each feature over the mart."""
+    """Mean and sample standard deviation of each feature over the mart.
+
+    The fitted scaler is saved in the model folder of these tables.
+    """
     cleaned, features = _mart(spark, base)
     model = fit_scaler(assemble(cleaned.repaired, features))
+    model.write().overwrite().save(f"{models.model_folder(spark, base)}/scaler")
     mean, std = model.mean.toArray(), model.std.toArray()
     rows = [(i, f, float(mean[i]), float(std[i])) for i, f in enumerate(features)]
     return spark.createDataFrame(rows, "position BIGINT, column_name STRING, mean DOUBLE, stddev DOUBLE")

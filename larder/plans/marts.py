@@ -20,6 +20,7 @@ product, keyed by barcode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from larder.operators.cleaning import (
     MART_ACCURACY,
@@ -28,12 +29,14 @@ from larder.operators.cleaning import (
     clean,
     drop_all_missing,
     prepare,
+    replace_outliers,
     select_features,
 )
+from larder.operators.quantiles import column_medians
 from larder.operators.versions import latest_versions
 from larder.sources.docs import nutrient_frame, parse_product_docs
-from larder.sources.tables import DOCS, EXPORT, feature_names, nutrient_columns, read_table
-from larder.workspace import staged
+from larder.sources.tables import DOCS, EXPORT, feature_names, nutrient_columns, read_table, table_path
+from larder.workspace import checkpoint_root, staged
 
 
 def export_nutrients(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
@@ -79,6 +82,27 @@ def mart_filled(spark: SparkSession, base: str, features: list[str]) -> DataFram
     return prepare(mart_input(spark, base, features), features, keep=("_id",))
 
 
+def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
+    """A digest of the files under ``paths`` (name, size, modification time).
+
+    Reads only Spark's file metadata columns, so it costs a file listing and
+    no data scan beyond footers.
+    """
+    import hashlib
+
+    h = hashlib.sha1(extra.encode())
+    for p in paths:
+        files = (
+            spark.read.parquet(p)
+            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            .distinct()
+            .collect()
+        )
+        for r in sorted(files, key=lambda r: r[0]):
+            h.update(f"{r[0]}|{r[1]}|{r[2]}".encode())
+    return h.hexdigest()[:20]
+
+
 def clean_mart(
     spark: SparkSession, base: str, exact: bool = True, features: list[str] | None = None,
     medians: dict | None = None,
@@ -86,12 +110,32 @@ def clean_mart(
     """The clean mart: ``_id`` plus the model's features, with no nulls.
 
     Exact medians by default; ``exact=False`` uses the approximate median at
-    the mart's accuracy setting (1000).
+    the mart's accuracy setting (1000). The filled table and its medians are
+    materialised once under the checkpoint folder, keyed by a fingerprint of
+    the input files, and reused by every later job on the same inputs.
     """
     features = features or feature_names(spark, base)
-    raw = mart_input(spark, base, features)
-    return clean(raw, features, keep=("_id",), exact=exact,
-                 accuracy=None if exact else MART_ACCURACY, medians=medians, stage=_stage("mart_filled"))
+    if medians is not None:
+        raw = mart_input(spark, base, features)
+        return clean(raw, features, keep=("_id",), medians=medians, stage=_stage("mart_filled"))
+    key = fingerprint(spark, [table_path(base, DOCS)], f"{exact}|{','.join(features)}")
+    folder = f"{checkpoint_root(spark)}/larder/marts/{key}"
+    try:
+        stored = spark.read.schema("column_name STRING, median DOUBLE").parquet(f"{folder}/medians").collect()
+        filled = spark.read.parquet(f"{folder}/filled")
+        found = {r["column_name"]: r["median"] for r in stored}
+        return Cleaned(filled=filled, medians=found, repaired=replace_outliers(filled, found), features=features)
+    except AnalysisException:
+        pass
+    filled = prepare(mart_input(spark, base, features), features, keep=("_id",))
+    filled.write.mode("overwrite").parquet(f"{folder}/filled")
+    filled = spark.read.parquet(f"{folder}/filled")
+    found = column_medians(filled, features, exact=exact, accuracy=None if exact else MART_ACCURACY)
+    # The medians are written last: their presence marks a complete mart.
+    spark.createDataFrame([(f, found.get(f)) for f in features], "column_name STRING, median DOUBLE").coalesce(
+        1
+    ).write.mode("overwrite").parquet(f"{folder}/medians")
+    return Cleaned(filled=filled, medians=found, repaired=replace_outliers(filled, found), features=features)
 
 
 def export_mart(spark: SparkSession, base: str, exact: bool = True) -> Cleaned:

@@ -12,7 +12,6 @@ a table written once to the run folder instead of recomputing its lineage.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -39,8 +38,15 @@ class Trained:
 
 
 def model_folder(spark: SparkSession, base: str) -> str:
-    """Where the model trained on the tables under ``base`` is kept."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
+    """Where the model trained on the tables under ``base`` is kept.
+
+    The folder is keyed by a fingerprint of the input files, so changed
+    inputs get a new model instead of a stale one.
+    """
+    from larder.plans.marts import fingerprint
+    from larder.sources.tables import DOCS, FEATURES, table_path
+
+    tag = fingerprint(spark, [table_path(base, DOCS), table_path(base, FEATURES)], base.rstrip("/"))
     return f"{checkpoint_root(spark)}/larder/models/{tag}"
 
 

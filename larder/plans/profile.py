@@ -158,11 +158,6 @@ def ingredient_word_count(spark: SparkSession, base: str) -> DataFrame:
     return word_count(read_table(spark, base, EXPORT).select("ingredients_text"), "ingredients_text")
 
 
-def word_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Word frequencies of the text lines."""
-    return word_count(read_table(spark, base, "text_lines").select("value"), "value")
-
-
 # ----- reference SQL (DuckDB), used by the tests ------------------------------------------
 
 # A cell reads as a number (or NaN) when its trimmed text is a decimal number

@@ -2,17 +2,21 @@
 
 The mart is stored partitioned by slice and the store is sliced by the same
 hash of ``_id``, so mart slice ``i`` only ever touches store slice ``i``.
-Each slice is scored with the saved model and upserted, and the store commit
-carries a ``slice:<i>`` tag. A restarted run skips the tagged slices and
+All slices are scored with the saved model in one distributed job (scoring is
+a pure function of the row and the model); then each slice's clusters are
+upserted into its store slice, and the commit carries a ``slice:<i>`` tag. A restarted run skips the tagged slices and
 resumes at the first uncommitted one. Empty slices are skipped, never taken
 as the end of the work; any error stops the run with that error.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from larder.operators.slicing import N_SLICES, read_slice
 from larder.sources.stores import VersionedTable, upsert
@@ -25,14 +29,36 @@ def open_store(spark: SparkSession, folder: str, initial: DataFrame) -> Versione
     return store
 
 
-def score_slices(spark: SparkSession, mart_path: str, model: PipelineModel, store: VersionedTable,
-                 stop_after: int | None = None) -> VersionedTable:
-    """Score every mart slice not yet committed and upsert it into ``store``.
+def _scored_slices(spark: SparkSession, mart_path: str, model: PipelineModel, scored_path: str) -> set[int]:
+    """Score the whole stored mart once, written partitioned by slice; returns the non-empty slices.
 
-    ``stop_after`` ends the run after that many slices, as a stop would.
+    Scoring is one distributed job over all slices. A complete earlier output
+    (its ``_SUCCESS`` marker present) is reused, so a restart does not rescore.
     """
     from larder.plans.models import score
 
+    try:
+        spark.read.text(f"{scored_path}/_SUCCESS")
+    except AnalysisException:
+        mart = spark.read.parquet(mart_path)
+        score(model, mart, ("_id", "slice")).write.mode("overwrite").partitionBy("slice").parquet(scored_path)
+    try:
+        files = spark.read.parquet(scored_path).inputFiles()
+    except AnalysisException:
+        return set()
+    return {int(m.group(1)) for f in files if (m := re.search(r"/slice=(\d+)/", f))}
+
+
+def score_slices(spark: SparkSession, mart_path: str, model: PipelineModel, store: VersionedTable,
+                 stop_after: int | None = None, scored_path: str | None = None) -> VersionedTable:
+    """Upsert every mart slice's clusters into ``store``, one commit per slice.
+
+    Slices already committed (tagged ``slice:<i>``) are skipped, so a
+    restarted run resumes at the first uncommitted slice. ``stop_after`` ends
+    the run after that many slices, as a stop would.
+    """
+    scored_path = scored_path or f"{mart_path.rstrip('/')}_scored"
+    present = _scored_slices(spark, mart_path, model, scored_path)
     done = store.tags()
     processed = 0
     for i in range(N_SLICES):
@@ -41,16 +67,10 @@ def score_slices(spark: SparkSession, mart_path: str, model: PipelineModel, stor
             continue
         if stop_after is not None and processed >= stop_after:
             break
-        part = read_slice(spark, mart_path, i)
-        scored = score(model, part, ("_id",))
-        changes = scored.persist()
-        try:
-            if changes.isEmpty():
-                store.mark(tag)
-            else:
-                merged = upsert(store.read([i]), changes, "_id")
-                store.commit(merged, tag=tag, slices=[i])
-        finally:
-            changes.unpersist()
+        if i not in present:
+            store.mark(tag)
+        else:
+            changes = read_slice(spark, scored_path, i)
+            store.commit(upsert(store.read([i]), changes, "_id"), tag=tag, slices=[i])
         processed += 1
     return store

@@ -20,17 +20,20 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
 
-    Looks at the SparkContext's checkpoint directory first, then at the
-    ``spark.checkpoint.dir`` setting. Raises if neither is set, since writing
-    to a machine-local folder would lose data when an executor is lost.
+    Uses the ``spark.checkpoint.dir`` setting, else the SparkContext's
+    checkpoint directory. Raises if neither is set (outside local mode), since
+    writing to a machine-local folder would lose data when an executor is lost.
+    Jobs assume one writer per materialised mart or model at a time.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    # The configured folder itself, not the per-application subfolder that
+    # SparkContext.getCheckpointDir() adds, so saved models and materialised
+    # marts are found again by later applications.
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
-        root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
+        root = sc.getCheckpointDir()
     if not root and sc.master.startswith("local"):
         # A local session runs every task in this one process, so a folder of
         # this machine is shared by all of them.
