@@ -88,8 +88,18 @@ def fit_many(df: DataFrame, specs: Sequence[tuple[int, int]], features_col: str,
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
-        return list(pool.map(lambda ks: fit(df, ks[0], ks[1], features_col), specs))
+    from pyspark import StorageLevel
+
+    # One shared cache for all fits; MLlib then skips caching its own copy per fit.
+    cached = not df.storageLevel.useMemory and not df.storageLevel.useDisk
+    if cached:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+            return list(pool.map(lambda ks: fit(df, ks[0], ks[1], features_col), specs))
+    finally:
+        if cached:
+            df.unpersist()
 
 
 def fit_best(df: DataFrame, k: int, seeds: Sequence[int], features_col: str) -> tuple[Fit, list[Fit]]:

@@ -49,10 +49,20 @@ def _stage(job: str):
     return lambda df: staged(df, job)
 
 
-def export_filled(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
-    """Export rows with at least one readable nutrient, zeros filled in (staged once)."""
+def export_cleaned(spark: SparkSession, base: str, exact: bool = True) -> Cleaned:
+    """The export's nutrients cleaned without a key: filled rows, medians, repaired rows.
+
+    Materialised once per input fingerprint, like the mart.
+    """
     export, cols = export_nutrients(spark, base)
-    return staged(prepare(export, cols), "export_filled"), cols
+    key = "export-" + fingerprint(spark, [table_path(base, EXPORT)], f"{exact}|{','.join(cols)}")
+    return _materialised(spark, key, cols, lambda: prepare(export, cols), exact)
+
+
+def export_filled(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
+    """Export rows with at least one readable nutrient, zeros filled in."""
+    cleaned = export_cleaned(spark, base)
+    return cleaned.filled, cleaned.features
 
 
 def export_kept(spark: SparkSession, base: str) -> DataFrame:
@@ -64,6 +74,8 @@ def export_kept(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_training(spark: SparkSession, base: str, exact: bool = True, accuracy: int | None = None) -> Cleaned:
     """The training table: the export's nutrients, cleaned, without a key."""
+    if accuracy is None:
+        return export_cleaned(spark, base, exact=exact)
     export, cols = export_nutrients(spark, base)
     return clean(export, cols, exact=exact, accuracy=accuracy, stage=_stage("training_filled"))
 
@@ -103,6 +115,24 @@ def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
     return h.hexdigest()[:20]
 
 
+def _materialised(spark: SparkSession, key: str, features: list[str], build, exact: bool) -> Cleaned:
+    """Filled table and medians kept under ``marts/<key>``, built by ``build()`` when absent."""
+    folder = f"{checkpoint_root(spark)}/larder/marts/{key}"
+    try:
+        stored = spark.read.schema("column_name STRING, median DOUBLE").parquet(f"{folder}/medians").collect()
+        filled = spark.read.parquet(f"{folder}/filled")
+        found = {r["column_name"]: r["median"] for r in stored}
+    except AnalysisException:
+        build().write.mode("overwrite").parquet(f"{folder}/filled")
+        filled = spark.read.parquet(f"{folder}/filled")
+        found = column_medians(filled, features, exact=exact, accuracy=None if exact else MART_ACCURACY)
+        # The medians are written last: their presence marks a complete table.
+        spark.createDataFrame(
+            [(f, found.get(f)) for f in features], "column_name STRING, median DOUBLE"
+        ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/medians")
+    return Cleaned(filled=filled, medians=found, repaired=replace_outliers(filled, found), features=features)
+
+
 def clean_mart(
     spark: SparkSession, base: str, exact: bool = True, features: list[str] | None = None,
     medians: dict | None = None,
@@ -118,30 +148,18 @@ def clean_mart(
     if medians is not None:
         raw = mart_input(spark, base, features)
         return clean(raw, features, keep=("_id",), medians=medians, stage=_stage("mart_filled"))
-    key = fingerprint(spark, [table_path(base, DOCS)], f"{exact}|{','.join(features)}")
-    folder = f"{checkpoint_root(spark)}/larder/marts/{key}"
-    try:
-        stored = spark.read.schema("column_name STRING, median DOUBLE").parquet(f"{folder}/medians").collect()
-        filled = spark.read.parquet(f"{folder}/filled")
-        found = {r["column_name"]: r["median"] for r in stored}
-        return Cleaned(filled=filled, medians=found, repaired=replace_outliers(filled, found), features=features)
-    except AnalysisException:
-        pass
-    filled = prepare(mart_input(spark, base, features), features, keep=("_id",))
-    filled.write.mode("overwrite").parquet(f"{folder}/filled")
-    filled = spark.read.parquet(f"{folder}/filled")
-    found = column_medians(filled, features, exact=exact, accuracy=None if exact else MART_ACCURACY)
-    # The medians are written last: their presence marks a complete mart.
-    spark.createDataFrame([(f, found.get(f)) for f in features], "column_name STRING, median DOUBLE").coalesce(
-        1
-    ).write.mode("overwrite").parquet(f"{folder}/medians")
-    return Cleaned(filled=filled, medians=found, repaired=replace_outliers(filled, found), features=features)
+    key = "mart-" + fingerprint(spark, [table_path(base, DOCS)], f"{exact}|{','.join(features)}")
+    return _materialised(
+        spark, key, features, lambda: prepare(mart_input(spark, base, features), features, keep=("_id",)), exact
+    )
 
 
 def export_mart(spark: SparkSession, base: str, exact: bool = True) -> Cleaned:
     """The latest version of each export product, cleaned like the mart, keyed by ``code``."""
     features = feature_names(spark, base)
-    latest = latest_versions(read_table(spark, base, EXPORT))
+    export = read_table(spark, base, EXPORT)
+    narrow = export.select("code", "last_modified_datetime", "rev", "product_name", *[f"`{f}`" for f in features])
+    latest = latest_versions(narrow)
     return clean(latest, features, keep=("code",), exact=exact,
                  accuracy=None if exact else MART_ACCURACY, stage=_stage("export_mart_filled"))
 

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.codes import trimmed_code
-from larder.operators.cleaning import LOWER_BOUND, MART_ACCURACY, UPPER_BOUND, replace_outliers
+from larder.operators.cleaning import LOWER_BOUND, MART_ACCURACY, UPPER_BOUND
 from larder.operators.profiling import describe, fill_rates, outlier_counts, unreadable_text_values
 from larder.operators.quantiles import approx_quantiles, column_medians
 from larder.operators.text import word_count
 from larder.plans.marts import (
     clean_mart,
+    export_cleaned,
     export_filled,
     export_kept,
     export_nutrients,
-    mart_filled,
     parsed_docs,
 )
 from larder.sources.tables import DOCS, EXPORT, NUTRIENT_SUFFIX, feature_names, read_table
@@ -33,8 +33,8 @@ def _median_rows(spark: SparkSession, cols: list[str], medians: dict) -> DataFra
 
 def nutrient_medians_exact(spark: SparkSession, base: str) -> DataFrame:
     """Exact median of each export nutrient after the zero-fill, outliers still present."""
-    filled, cols = export_filled(spark, base)
-    return _median_rows(spark, cols, column_medians(filled, cols, exact=True))
+    cleaned = export_cleaned(spark, base)
+    return _median_rows(spark, cleaned.features, cleaned.medians)
 
 
 def nutrient_medians_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -54,8 +54,8 @@ def approx_nutrient_quartiles(spark: SparkSession, base: str) -> DataFrame:
 
 def outlier_replacement_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per nutrient: exact median and how many values fall below 0 or above 1000."""
-    filled, cols = export_filled(spark, base)
-    medians = column_medians(filled, cols, exact=True)
+    cleaned = export_cleaned(spark, base)
+    filled, cols, medians = cleaned.filled, cleaned.features, cleaned.medians
     med = _median_rows(spark, cols, medians).select("column_name", "median")
     counts = outlier_counts(filled, cols, LOWER_BOUND, UPPER_BOUND)
     return (
@@ -66,9 +66,8 @@ def outlier_replacement_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def describe_nutrients(spark: SparkSession, base: str) -> DataFrame:
     """Summary statistics per nutrient, after the zero-fill and after outlier repair."""
-    filled, cols = export_filled(spark, base)
-    medians = column_medians(filled, cols, exact=True)
-    repaired = replace_outliers(filled, medians)
+    cleaned = export_cleaned(spark, base)
+    filled, cols, repaired = cleaned.filled, cleaned.features, cleaned.repaired
     parts = [
         describe(d, cols).select(F.lit(stage).alias("stage"), "column_name", "n", "mean", "stddev", "min", "max")
         for stage, d in (("filled", filled), ("repaired", repaired))
@@ -116,11 +115,11 @@ def approx_distinct_codes(spark: SparkSession, base: str) -> DataFrame:
 def training_scoring_median_drift(spark: SparkSession, base: str) -> DataFrame:
     """Exact medians of the training cleaner next to those of the mart cleaner."""
     features = feature_names(spark, base)
-    filled, _ = export_filled(spark, base)
-    missing = [f for f in features if f not in filled.columns]
+    training = export_cleaned(spark, base)
+    missing = [f for f in features if f not in training.features]
     if missing:
         raise ValueError(f"export lacks features {missing[:5]}")
-    train = column_medians(filled, features, exact=True)
+    train = training.medians
     score = clean_mart(spark, base, exact=True, features=features).medians
     rows = []
     for f in features:
@@ -145,7 +144,7 @@ def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
         _count(export_kept(spark, base), "export", "kept"),
         _count(read_table(spark, base, DOCS), "docs", "read"),
         _count(parsed_docs(spark, base), "docs", "parsed"),
-        _count(mart_filled(spark, base, features), "docs", "kept"),
+        _count(clean_mart(spark, base, exact=True, features=features).filled, "docs", "kept"),
     ]
     out = parts[0]
     for p in parts[1:]:
