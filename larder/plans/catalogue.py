@@ -95,7 +95,7 @@ def word_count_top20(spark: SparkSession, base: str) -> DataFrame:
     return top_words(word_counts(spark, base), 20)
 
 
-# ----- reference SQL (DuckDB), used by the tests ------------------------------------------
+# ----- the same results stated as DuckDB SQL, used by the tests --------------------------
 
 # Runs of ASCII white space split words; empty edge pieces are kept.
 WORD_COUNT_SQL = r"""

@@ -15,7 +15,7 @@ from larder.operators.features import FEATURES, SCALED, as_array, assemble, chec
 from larder.operators.kmeans import SEED, SEEDS, fit_best
 from larder.operators.slicing import N_SLICES, materialize_slices, read_slice as read_stored_slice
 from larder.plans import models
-from larder.plans.marts import clean_mart, clean_training, export_mart, parsed_docs
+from larder.plans.marts import MART_FILLED_LONG_SQL, clean_mart, clean_training, export_mart, parsed_docs
 from larder.sources.docs import field_problems, json_object
 from larder.sources.records import write_json_lines
 from larder.sources.stores import VersionedTable, insert_new
@@ -261,7 +261,7 @@ def slice_row_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# ----- reference SQL (DuckDB), used by the tests ------------------------------------------
+# ----- the same results stated as DuckDB SQL, used by the tests --------------------------
 
 QUARANTINE_BAD_DOCS_SQL = r"""
 WITH d AS (
@@ -292,3 +292,10 @@ SELECT e.key AS field, count(*) AS documents,
 FROM d, json_each(d.body) e
 GROUP BY e.key
 """
+
+FIT_SCALER_SQL = f"""
+WITH {MART_FILLED_LONG_SQL}
+SELECT position, column_name, avg(v) AS mean,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(v) END AS stddev
+FROM mr GROUP BY position, column_name
+"""

@@ -182,3 +182,35 @@ def fill_missing_zero(spark: SparkSession, base: str) -> DataFrame:
 def export_to_mart(spark: SparkSession, base: str) -> DataFrame:
     """The latest version of each export product, cleaned like the mart, keyed by ``code``."""
     return export_mart(spark, base, exact=True).repaired
+
+
+# ----- the same results stated as DuckDB SQL, used by the tests --------------------------
+
+# Mart cells in long form (_id, column_name, position, v): documents that are
+# JSON objects, each feature read as a double (numbers as is, number text
+# parsed, NaN text as NaN, anything else null), rows with no readable value
+# dropped, null and NaN filled with 0.
+MART_FILLED_LONG_SQL = r"""
+d AS (SELECT _id, CASE WHEN json_valid(body) THEN body END AS body FROM product_docs),
+obj AS (SELECT _id, body FROM d WHERE body IS NOT NULL AND json_type(body) = 'OBJECT'),
+cells AS (
+  SELECT obj._id, fc.column_name, fc.position,
+         json_type(obj.body, '$."' || fc.column_name || '"') AS t,
+         json_extract_string(obj.body, '$."' || fc.column_name || '"') AS s
+  FROM obj CROSS JOIN feature_columns fc),
+typed AS (
+  SELECT _id, column_name, position,
+         CASE WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(s AS DOUBLE)
+              WHEN t = 'VARCHAR'
+                   AND regexp_full_match(s, '\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*')
+              THEN TRY_CAST(regexp_replace(s, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS d
+  FROM cells),
+kept AS (SELECT _id FROM typed GROUP BY _id HAVING count(*) FILTER (WHERE d IS NOT NULL AND NOT isnan(d)) > 0),
+mf AS (
+  SELECT t._id, t.column_name, t.position, CASE WHEN t.d IS NULL OR isnan(t.d) THEN 0.0 ELSE t.d END AS v
+  FROM typed t SEMI JOIN kept k ON t._id = k._id),
+mmed AS (SELECT column_name, percentile_disc(0.5) WITHIN GROUP (ORDER BY v) AS m FROM mf GROUP BY column_name),
+mr AS (
+  SELECT mf._id, mf.column_name, mf.position, CASE WHEN mf.v < 0 OR mf.v > 1000 THEN mmed.m ELSE mf.v END AS v
+  FROM mf JOIN mmed ON mf.column_name = mmed.column_name)
+"""

@@ -145,7 +145,7 @@ def cluster_sizes(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, ASSIGNMENTS).groupBy("cluster").agg(F.count(F.lit(1)).alias("products"))
 
 
-# ----- reference SQL (DuckDB), used by the tests ------------------------------------------
+# ----- the same results stated as DuckDB SQL, used by the tests --------------------------
 
 # Posts with their verdict: not an array, a bad record, or a conflict.
 _POST_CHECKS = r"""

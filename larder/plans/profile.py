@@ -14,6 +14,7 @@ from larder.operators.profiling import describe, fill_rates, outlier_counts, unr
 from larder.operators.quantiles import approx_quantiles, column_medians
 from larder.operators.text import word_count
 from larder.plans.marts import (
+    MART_FILLED_LONG_SQL,
     clean_mart,
     export_cleaned,
     export_filled,
@@ -157,7 +158,7 @@ def ingredient_word_count(spark: SparkSession, base: str) -> DataFrame:
     return word_count(read_table(spark, base, EXPORT).select("ingredients_text"), "ingredients_text")
 
 
-# ----- reference SQL (DuckDB), used by the tests ------------------------------------------
+# ----- the same results stated as DuckDB SQL, used by the tests --------------------------
 
 # A cell reads as a number (or NaN) when its trimmed text is a decimal number
 # (or NaN in any case); double cells are compared through their text form.
@@ -206,9 +207,10 @@ t AS (SELECT rid, column_name,
              CASE WHEN regexp_full_match(v, '{_NUMBER_OR_NAN}')
                   THEN TRY_CAST(regexp_replace(v, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS d
       FROM u),
-kept AS (SELECT rid FROM t GROUP BY rid HAVING count(*) FILTER (WHERE d IS NOT NULL AND NOT isnan(d)) > 0),
+kept_export AS (
+  SELECT rid FROM t GROUP BY rid HAVING count(*) FILTER (WHERE d IS NOT NULL AND NOT isnan(d)) > 0),
 f AS (SELECT t.column_name, CASE WHEN t.d IS NULL OR isnan(t.d) THEN 0.0 ELSE t.d END AS v
-      FROM t SEMI JOIN kept ON t.rid = kept.rid)
+      FROM t SEMI JOIN kept_export ON t.rid = kept_export.rid)
 """
 
 NUTRIENT_MEDIANS_EXACT_SQL = f"""
@@ -235,3 +237,34 @@ SELECT (SELECT count(*) FROM product_export) AS rows,
          WHERE table_name = 'product_export' AND column_name LIKE '%\_100g' ESCAPE '\')::INTEGER
          AS first_nutrient_position
 """
+
+DESCRIBE_NUTRIENTS_SQL = f"""
+WITH {_FILLED_LONG},
+med AS (SELECT column_name, percentile_disc(0.5) WITHIN GROUP (ORDER BY v) AS m FROM f GROUP BY column_name),
+r AS (SELECT f.column_name, CASE WHEN f.v < 0 OR f.v > 1000 THEN med.m ELSE f.v END AS v
+      FROM f JOIN med ON f.column_name = med.column_name)
+SELECT 'filled' AS stage, column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
+       min(v) AS min, max(v) AS max FROM f GROUP BY column_name
+UNION ALL
+SELECT 'repaired' AS stage, column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
+       min(v) AS min, max(v) AS max FROM r GROUP BY column_name
+"""
+
+TRAINING_SCORING_MEDIAN_DRIFT_SQL = f"""
+WITH {_FILLED_LONG}, {MART_FILLED_LONG_SQL},
+tmed AS (SELECT column_name, percentile_disc(0.5) WITHIN GROUP (ORDER BY v) AS m FROM f GROUP BY column_name)
+SELECT fc.column_name, tmed.m AS training_median, mmed.m AS scoring_median,
+       CASE WHEN tmed.m IS NULL OR mmed.m IS NULL THEN NULL ELSE tmed.m <> mmed.m END AS differs
+FROM feature_columns fc
+LEFT JOIN tmed ON tmed.column_name = fc.column_name
+LEFT JOIN mmed ON mmed.column_name = fc.column_name
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {_FILLED_LONG}, {MART_FILLED_LONG_SQL}
+SELECT 'export' AS source, 'read' AS stage, (SELECT count(*) FROM product_export) AS rows
+UNION ALL SELECT 'export', 'kept', (SELECT count(*) FROM kept_export)
+UNION ALL SELECT 'docs', 'read', (SELECT count(*) FROM product_docs)
+UNION ALL SELECT 'docs', 'parsed', (SELECT count(*) FROM obj)
+UNION ALL SELECT 'docs', 'kept', (SELECT count(*) FROM kept)
+"""

@@ -49,6 +49,12 @@ CASES = [
     ("quarantine_bad_docs", mart_jobs.quarantine_bad_docs, mart_jobs.QUARANTINE_BAD_DOCS_SQL, ["_id", "field", "reason"]),
     ("doc_field_counts", mart_jobs.doc_field_counts, mart_jobs.DOC_FIELD_COUNTS_SQL,
      ["field", "documents", "numbers", "strings", "other"]),
+    ("fit_scaler", mart_jobs.fit_scaler_params, mart_jobs.FIT_SCALER_SQL, ["position", "column_name", "mean", "stddev"]),
+    ("describe_nutrients", profile.describe_nutrients, profile.DESCRIBE_NUTRIENTS_SQL,
+     ["stage", "column_name", "n", "mean", "stddev", "min", "max"]),
+    ("training_scoring_median_drift", profile.training_scoring_median_drift,
+     profile.TRAINING_SCORING_MEDIAN_DRIFT_SQL, ["column_name", "training_median", "scoring_median", "differs"]),
+    ("stage_row_counts", profile.stage_row_counts, profile.STAGE_ROW_COUNTS_SQL, ["source", "stage", "rows"]),
 ]
 
 
