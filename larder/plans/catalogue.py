@@ -74,15 +74,13 @@ def invalid_codes_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_product_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every export row with its key status; keyed rows and rejects go to their own tables."""
-    export = read_table(spark, base, EXPORT)
-    status = key_status(export)
+    status = key_status(read_table(spark, base, EXPORT))
     folder = run_folder(spark, "product_keys")
-    staged_path = f"{folder}/status"
-    status.write.mode("overwrite").parquet(staged_path)
-    rows = spark.read.parquet(staged_path)
-    rows.where(F.col("status") == "keyed").drop("status").write.mode("overwrite").parquet(f"{folder}/raw")
-    rows.where(F.col("status") != "keyed").write.mode("overwrite").parquet(f"{folder}/rejects")
-    return rows.select("code", "last_modified_t", "status")
+    status.where(F.col("status") == "keyed").write.mode("overwrite").parquet(f"{folder}/raw")
+    status.where(F.col("status") != "keyed").write.mode("overwrite").parquet(f"{folder}/rejects")
+    keyed = spark.read.parquet(f"{folder}/raw").select("code", "last_modified_t", "status")
+    rejects = spark.read.parquet(f"{folder}/rejects").select("code", "last_modified_t", "status")
+    return keyed.unionByName(rejects)
 
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -299,3 +299,23 @@ SELECT position, column_name, avg(v) AS mean,
        CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(v) END AS stddev
 FROM mr GROUP BY position, column_name
 """
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {MART_FILLED_LONG_SQL}
+SELECT _id, list(v ORDER BY position) AS features FROM mr GROUP BY _id
+"""
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH {MART_FILLED_LONG_SQL},
+s AS (SELECT column_name, avg(v) AS mean, CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(v) END AS sd
+      FROM mr GROUP BY column_name)
+SELECT mr._id, list(CASE WHEN s.sd = 0 THEN 0.0 ELSE (mr.v - s.mean) / s.sd END ORDER BY mr.position) AS scaled
+FROM mr JOIN s ON mr.column_name = s.column_name
+GROUP BY mr._id
+"""
+
+UNSCORED_DOCS_SQL = f"""
+WITH {MART_FILLED_LONG_SQL}
+SELECT k._id, p.imported_at FROM kept k JOIN product_docs p ON p._id = k._id
+WHERE NOT EXISTS (SELECT 1 FROM cluster_assignments a WHERE a._id = k._id)
+"""

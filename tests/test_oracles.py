@@ -55,6 +55,9 @@ CASES = [
     ("training_scoring_median_drift", profile.training_scoring_median_drift,
      profile.TRAINING_SCORING_MEDIAN_DRIFT_SQL, ["column_name", "training_median", "scoring_median", "differs"]),
     ("stage_row_counts", profile.stage_row_counts, profile.STAGE_ROW_COUNTS_SQL, ["source", "stage", "rows"]),
+    ("assemble_features", mart_jobs.assemble_features, mart_jobs.ASSEMBLE_FEATURES_SQL, ["_id", "features"]),
+    ("standardize_features", mart_jobs.standardize_features, mart_jobs.STANDARDIZE_FEATURES_SQL, ["_id", "scaled"]),
+    ("unscored_docs", mart_jobs.unscored_docs, mart_jobs.UNSCORED_DOCS_SQL, ["_id", "imported_at"]),
 ]
 
 
