@@ -112,7 +112,8 @@ class VersionedTable:
     def commit(self, df: DataFrame, tag: str | None = None, slices: list[int] | None = None) -> int:
         """Write ``df`` as the new content of ``slices`` (all slices when None).
 
-        Rows must belong to the given slices. Returns the commit number.
+        Rows must belong to the given slices (with one target slice this is
+        the caller's promise, not checked). Returns the commit number.
         """
         commit = self.last_commit() + 1
         folder = f"{self.root}/data/c{commit:08d}"
@@ -120,6 +121,12 @@ class VersionedTable:
         if self.n_slices == 1:
             df.write.mode("overwrite").parquet(folder)
             rows = [(commit, 0, folder, tag, "replace")]
+        elif len(targets) == 1:
+            # One slice: write its folder directly; an empty result still
+            # leaves a readable, schema-only folder.
+            path = f"{folder}/_slice={targets[0]}"
+            df.write.mode("overwrite").parquet(path)
+            rows = [(commit, targets[0], path, tag, "replace")]
         else:
             tagged = df.withColumn("_slice", slice_of(F.col(self.key), self.n_slices))
             tagged.write.mode("overwrite").partitionBy("_slice").parquet(folder)
