@@ -20,6 +20,7 @@ product, keyed by barcode.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from larder.operators.cleaning import (
@@ -97,21 +98,22 @@ def mart_filled(spark: SparkSession, base: str, features: list[str]) -> DataFram
 def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
     """A digest of the files under ``paths`` (name, size, modification time).
 
-    Reads only Spark's file metadata columns, so it costs a file listing and
-    no data scan beyond footers.
+    Reads only Spark's file metadata columns and folds them into one row in
+    the executors (a sum of per-file hashes, which does not depend on order),
+    so the driver receives two numbers however many files there are.
     """
     import hashlib
 
     h = hashlib.sha1(extra.encode())
     for p in paths:
-        files = (
-            spark.read.parquet(p)
-            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-            .distinct()
-            .collect()
-        )
-        for r in sorted(files, key=lambda r: r[0]):
-            h.update(f"{r[0]}|{r[1]}|{r[2]}".encode())
+        meta = spark.read.parquet(p).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        ).distinct()
+        row = meta.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")).alias("s"),
+        ).first()
+        h.update(f"{p}|{row['n']}|{row['s']}".encode())
     return h.hexdigest()[:20]
 
 

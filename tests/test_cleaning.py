@@ -95,3 +95,18 @@ def test_text_cells_read_as_numbers(spark):
     assert got[:4] == [12.5, 1000.0, -0.5, 7.0]
     assert math.isnan(got[4]) and math.isnan(got[5])
     assert got[6:] == [None] * 8
+
+
+def test_exact_quantiles_on_random_columns(spark):
+    import random
+
+    rng = random.Random(11)
+    for trial in range(4):
+        n = rng.randint(1, 3000)
+        values = [round(rng.choice([0.0, rng.uniform(-5, 5), rng.expovariate(0.1)]), 2) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in values], "v DOUBLE").repartition(rng.randint(1, 9))
+        probs = [rng.random() for _ in range(3)]
+        got = exact_quantiles(df, ["v"], probs, accuracy=rng.choice([50, 1000, 10000]))["v"]
+        column = sorted(values)
+        want = [column[max(1, math.ceil(p * n - 1e-9)) - 1] for p in probs]
+        assert got == want, (trial, n, probs)

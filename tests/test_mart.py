@@ -82,3 +82,19 @@ def test_sliced_scoring_equals_whole_table(spark, small_dir, scratch):
     want = upsert(stored, models.score(model, repaired, ("_id",)), "_id")
     got = sorted(tuple(r) for r in store.read().select("_id", "cluster").collect())
     assert got == sorted(tuple(r) for r in want.select("_id", "cluster").collect())
+
+
+def test_whole_clustering_resumes_in_its_folder(spark, small_dir, scratch):
+    from larder.plans import streams
+
+    folder = f"{scratch}/run"
+    first = sorted(tuple(r) for r in streams.cluster_products(spark, small_dir, folder).collect())
+    again = sorted(tuple(r) for r in streams.cluster_products(spark, small_dir, folder).collect())
+    assert first == again
+    model = models.load(spark, f"{folder}/model")
+    arrays = models.scaled_arrays(model, clean_mart(spark, small_dir).repaired, ("_id",))
+    centres = np.array([np.asarray(c) for c in model.stages[2].clusterCenters()])
+    got = dict(first)
+    for r in arrays.collect():
+        d = ((centres - np.array(r["scaled"])) ** 2).sum(1)
+        assert math.isclose(d[got[r["_id"]]], d.min(), rel_tol=1e-9, abs_tol=1e-12)
