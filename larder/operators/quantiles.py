@@ -40,6 +40,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+# Sketch accuracy used only to bracket exact answers: coarser sketches are
+# cheaper to build, and the bracket (at most about 4n/accuracy values per
+# column) is then counted exactly.
+BRACKET_ACCURACY = 2000
 
 
 def _ref(name: str) -> Column:
@@ -84,7 +88,7 @@ def _target_rank(p: float, n: int) -> int:
 
 
 def exact_quantiles(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = BRACKET_ACCURACY
 ) -> dict[str, list[float | None]]:
     """Exact (``percentile_disc``) quantiles of each column at ``probs``."""
     cols, probs = list(cols), list(probs)
@@ -161,7 +165,7 @@ def column_medians(
 ) -> dict[str, float | None]:
     """Median of each column: exact by default, else ``percentile_approx``."""
     if exact:
-        q = exact_quantiles(df, cols, [0.5], accuracy or DEFAULT_ACCURACY)
+        q = exact_quantiles(df, cols, [0.5], accuracy or BRACKET_ACCURACY)
     else:
         q = approx_quantiles(df, cols, [0.5], accuracy or DEFAULT_ACCURACY)
     return {c: v[0] for c, v in q.items()}
