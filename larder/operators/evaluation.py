@@ -30,11 +30,21 @@ def silhouette(scored: DataFrame, features_col: str, cluster_col: str = CLUSTER)
     return float(evaluator.evaluate(scored.withColumn(cluster_col, F.col(cluster_col).cast("double")))), n_clusters
 
 
-def sweep(df: DataFrame, ks: Sequence[int], seed: int, features_col: str, with_silhouette: bool):
-    """One fit per k: (k, centres, wssse, silhouette or None). Fits run a few at a time."""
-    fits = fit_many(df, [(k, seed) for k in ks], features_col)
+def sweep(df: DataFrame, ks: Sequence[int], seeds: Sequence[int], features_col: str, with_silhouette: bool):
+    """One kept fit per k: (k, centres, wssse, silhouette or None).
+
+    Each k is fitted with every seed (a few fits at a time) and the fit with the
+    lowest cost is kept, ties to the first seed, so no k is reported from a
+    poor local optimum.
+    """
+    seeds = list(seeds)
+    fits = fit_many(df, [(k, s) for k in ks for s in seeds], features_col)
+    best = []
+    for i, k in enumerate(ks):
+        group = fits[i * len(seeds):(i + 1) * len(seeds)]
+        best.append(min(group, key=lambda f: (f.cost, seeds.index(f.seed))))
     rows = []
-    for k, f in zip(ks, fits):
+    for k, f in zip(ks, best):
         s = None
         if with_silhouette:
             s, _ = silhouette(f.model.transform(df), features_col)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.evaluation import silhouette, sweep
 from larder.operators.features import FEATURES, SCALED, as_array, assemble, check_features, fit_scaler
-from larder.operators.kmeans import SEED, SEEDS, fit_best
+from larder.operators.kmeans import SEEDS, fit_best
 from larder.operators.slicing import N_SLICES, materialize_slices, read_slice as read_stored_slice
 from larder.plans import models
 from larder.plans.marts import MART_FILLED_LONG_SQL, clean_mart, clean_training, export_mart, parsed_docs
@@ -139,16 +139,16 @@ def kmeans_best_of_seeds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def elbow_sweep(spark: SparkSession, base: str) -> DataFrame:
-    """Training cost for k = 2..14 (seed 42) on the standardised mart."""
+    """Training cost for k = 2..14 on the standardised mart (best of seeds 42, 43, 44 per k)."""
     scaled = _scaled_mart(spark, base, "elbow")
-    rows = [(k, n, c) for k, n, c, _ in sweep(scaled, SWEEP_KS, SEED, SCALED, with_silhouette=False)]
+    rows = [(k, n, c) for k, n, c, _ in sweep(scaled, SWEEP_KS, SEEDS, SCALED, with_silhouette=False)]
     return spark.createDataFrame(rows, "k INT, centres INT, wssse DOUBLE")
 
 
 def silhouette_sweep(spark: SparkSession, base: str) -> DataFrame:
-    """Cost and silhouette for k = 2..14 (seed 42) on the standardised mart."""
+    """Cost and silhouette for k = 2..14 on the standardised mart (the fits of elbow_sweep)."""
     scaled = _scaled_mart(spark, base, "silhouette_sweep")
-    rows = [(k, c, s) for k, _, c, s in sweep(scaled, SWEEP_KS, SEED, SCALED, with_silhouette=True)]
+    rows = [(k, c, s) for k, _, c, s in sweep(scaled, SWEEP_KS, SEEDS, SCALED, with_silhouette=True)]
     return spark.createDataFrame(rows, "k INT, wssse DOUBLE, silhouette DOUBLE")
 
 
