@@ -33,12 +33,12 @@ def silhouette(scored: DataFrame, features_col: str, cluster_col: str = CLUSTER)
 def sweep(df: DataFrame, ks: Sequence[int], seeds: Sequence[int], features_col: str, with_silhouette: bool):
     """One kept fit per k: (k, centres, wssse, silhouette or None).
 
-    Each k is fitted with every seed (a few fits at a time) and the fit with the
+    Each k is fitted with every seed (up to eight fits at a time) and the fit with the
     lowest cost is kept, ties to the first seed, so no k is reported from a
     poor local optimum.
     """
     seeds = list(seeds)
-    fits = fit_many(df, [(k, s) for k in ks for s in seeds], features_col)
+    fits = fit_many(df, [(k, s) for k in ks for s in seeds], features_col, parallel=8)
     best = []
     for i, k in enumerate(ks):
         group = fits[i * len(seeds):(i + 1) * len(seeds)]
