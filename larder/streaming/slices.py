@@ -18,10 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from larder.operators.slicing import N_SLICES, read_slice
+from larder.operators.slicing import N_SLICES
 from larder.sources.stores import VersionedTable, upsert
 
 
+STORE_SCHEMA = "_id STRING, cluster INT"
+
+
 def open_store(spark: SparkSession, folder: str, initial: DataFrame) -> VersionedTable:
     store = VersionedTable(spark, folder, key="_id", n_slices=N_SLICES)
     if "init" not in store.tags():
@@ -59,6 +62,8 @@ def score_slices(spark: SparkSession, mart_path: str, model: PipelineModel, stor
     """
     scored_path = scored_path or f"{mart_path.rstrip('/')}_scored"
     present = _scored_slices(spark, mart_path, model, scored_path)
+    # Listed once; each slice below is a partition filter on it.
+    scored = spark.read.parquet(scored_path) if present else None
     done = store.tags()
     processed = 0
     for i in range(N_SLICES):
@@ -70,7 +75,8 @@ def score_slices(spark: SparkSession, mart_path: str, model: PipelineModel, stor
         if i not in present:
             store.mark(tag)
         else:
-            changes = read_slice(spark, scored_path, i)
-            store.commit(upsert(store.read([i]), changes, "_id"), tag=tag, slices=[i])
+            changes = scored.where(F.col("slice") == i).drop("slice")
+            stored = store.read([i], schema=STORE_SCHEMA)
+            store.commit(upsert(stored, changes, "_id"), tag=tag, slices=[i])
         processed += 1
     return store
