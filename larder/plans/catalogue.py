@@ -74,10 +74,16 @@ def invalid_codes_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_product_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every export row with its key status; keyed rows and rejects go to their own tables."""
-    status = key_status(read_table(spark, base, EXPORT))
+    from pyspark import StorageLevel
+
+    # Both tables come from one pass over the export and its code counts.
+    status = key_status(read_table(spark, base, EXPORT)).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_folder(spark, "product_keys")
-    status.where(F.col("status") == "keyed").write.mode("overwrite").parquet(f"{folder}/raw")
-    status.where(F.col("status") != "keyed").write.mode("overwrite").parquet(f"{folder}/rejects")
+    try:
+        status.where(F.col("status") == "keyed").write.mode("overwrite").parquet(f"{folder}/raw")
+        status.where(F.col("status") != "keyed").write.mode("overwrite").parquet(f"{folder}/rejects")
+    finally:
+        status.unpersist()
     keyed = spark.read.parquet(f"{folder}/raw").select("code", "last_modified_t", "status")
     rejects = spark.read.parquet(f"{folder}/rejects").select("code", "last_modified_t", "status")
     return keyed.unionByName(rejects)
