@@ -319,3 +319,19 @@ WITH {MART_FILLED_LONG_SQL}
 SELECT k._id, p.imported_at FROM kept k JOIN product_docs p ON p._id = k._id
 WHERE NOT EXISTS (SELECT 1 FROM cluster_assignments a WHERE a._id = k._id)
 """
+
+
+def cluster_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Mean cleaned value of every nutrient per cluster of the saved model, with the cluster's size.
+
+    Describes what each cluster stands for. The mart is unpivoted in-stage and
+    grouped by (cluster, nutrient), so the aggregate has k x 121 groups.
+    """
+    model = models.saved_model(spark, base)
+    cleaned, features = _mart(spark, base)
+    scored = model.transform(cleaned.repaired).withColumn("cluster", F.col("cluster").cast("int"))
+    names = F.array(*[F.lit(f) for f in features])
+    with_cluster = scored.select("cluster", F.posexplode(F.array(*[F.col(f"`{f}`") for f in features])).alias("i", "v"))
+    return with_cluster.groupBy("cluster", "i").agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean")).select(
+        "cluster", F.element_at(names, F.col("i") + 1).alias("column_name"), "rows", "mean"
+    )

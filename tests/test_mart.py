@@ -98,3 +98,16 @@ def test_whole_clustering_resumes_in_its_folder(spark, small_dir, scratch):
     for r in arrays.collect():
         d = ((centres - np.array(r["scaled"])) ** 2).sum(1)
         assert math.isclose(d[got[r["_id"]]], d.min(), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_cluster_profiles_match_pandas(spark, small_dir):
+    profiles = mart_jobs.cluster_profiles(spark, small_dir).toPandas()
+    scored = mart_jobs.score_table(spark, small_dir).toPandas()
+    mart = clean_mart(spark, small_dir).repaired.toPandas().merge(scored, on="_id")
+    features = feature_names(spark, small_dir)
+    want = mart.groupby("cluster")[features].mean()
+    sizes = mart.groupby("cluster").size()
+    assert len(profiles) == len(want) * len(features)
+    for r in profiles.itertuples():
+        assert r.rows == sizes[r.cluster]
+        assert math.isclose(r.mean, want.loc[r.cluster, r.column_name], rel_tol=1e-9, abs_tol=1e-9)
