@@ -9,17 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import decontamination
+from larder.llm import decontamination, mixing, simhash
 from larder.workspace import staged
 
 
+def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Keep one document of each group whose fingerprints chain together."""
+    return simhash.keep_one_of_each(docs, shingle_words=3, max_bits=3)
+
+
 def drop_test_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold passages of the test items."""
     return decontamination.remove_contaminated(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Take each source's documents as often as its target asks; repeats are rows."""
+    return mixing.mixed_documents(docs)
+
+
 STAGES = [
+    ("near-duplicates", keep_first_of_near_copies),
     ("benchmark decontamination", drop_test_passages),
+    ("source mix", mix_sources),
 ]
 
 
