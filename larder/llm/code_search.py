@@ -27,13 +27,12 @@ SALTS = 64
 def sign_code(vector: Column) -> Column:
     """64 signs of a vector as a long; null without components.
 
-    Bit i is set if the components at positions i, i + 64, i + 128, ... have a
-    positive sum. Null and NaN components count as 0.
+    Bit i is set if the component at position i is above 0. Longer vectors are
+    folded: each component flips the bit at its position modulo 64. Null and NaN
+    components flip none.
     """
-    known = F.transform(vector, lambda x: F.coalesce(F.nanvl(x.cast("double"), F.lit(0.0)), F.lit(0.0)))
-    total = lambda i: F.aggregate(F.sequence(i, F.size(known) - 1, F.lit(64)), F.lit(0.0), lambda t, j: t + F.get(known, j))
-    bit = lambda i: F.when((i < F.size(known)) & (total(F.when(i < F.size(known), i)) > 0), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(0)
-    return F.when(F.size(vector) > 0, F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda code, i: code.bitwiseOR(bit(i))))
+    flip = lambda x, i: F.when((x > 0) & ~F.isnan(x), F.call_function("shiftleft", F.lit(1).cast("long"), i % 64)).otherwise(0)
+    return F.when(F.size(vector) > 0, F.aggregate(F.transform(vector, flip), F.lit(0).cast("long"), lambda code, bit: code.bitwiseXOR(bit)))
 
 
 def segments(n_codes: int) -> list[tuple[int, int]]:
@@ -90,7 +89,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         # A code counts where it is first seen: in the first of its closest segments.
         gaps = F.array(*(F.bit_count(_part(apart, *p)) for p in parts))
         fresh = (F.array_min(gaps) == radius) & (F.array_position(gaps, F.lit(radius)) == F.col("segment") + 1)
-        seen = probes.join(keyed, ["segment", "key"]).where(fresh)
+        # Spark takes the probes for few, as it can't tell how many values each query looks up.
+        seen = probes.join(keyed.hint("shuffle_hash"), ["segment", "key"]).where(fresh)
         seen = seen.select("query", "found", "first", F.bit_count(apart).alias("distance"))
         if best is not None:
             seen = seen.unionAll(best)

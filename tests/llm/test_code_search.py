@@ -32,7 +32,7 @@ def test_no_rows(spark):
 
 
 def test_sign_codes(spark):
-    vectors = [[0.5, -1.0, 0.0, float("nan"), 2.0], [1.0] * 64, [-1.0] * 64 + [2.0, 0.5], [], None, [None, 1.0]]
+    vectors = [[0.5, -1.0, 0.0, float("nan"), 2.0], [1.0] * 64, [-1.0] * 63 + [1.0, 2.0, 0.5], [], None, [None, 1.0]]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "i int, v array<float>")
     got = dict(rows.select("i", sign_code(F.col("v"))).collect())
-    assert got == {0: 0b10001, 1: -1, 2: 0b1, 3: None, 4: None, 5: 0b10}
+    assert got == {0: 0b10001, 1: -1, 2: 0b11 - (1 << 63), 3: None, 4: None, 5: 0b10}
