@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OUTER_SPACE = r"^\s+|\s+$"
+OUTER_SPACE = r"^\s+|\s+\z"
 
 
 def trimmed_code(c: Column) -> Column:
@@ -25,6 +25,6 @@ def code_status(c: Column) -> Column:
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(t == "", F.lit("blank"))
-        .when(~t.rlike("^[0-9]+$"), F.lit("not_digits"))
+        .when(~t.rlike(r"^[0-9]+\z"), F.lit("not_digits"))
         .otherwise(F.lit("valid"))
     )

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 # A decimal number with optional sign and exponent, allowing outer white space.
-DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 # The text NaN in any case, allowing outer white space.
-NAN_PATTERN = r"^\s*(?i:nan)\s*$"
+NAN_PATTERN = r"^\s*(?i:nan)\s*\z"
 # Either of the two: text that reads as a double.
-DOUBLE_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*$"
+DOUBLE_PATTERN = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*\z"
 
 
 def reads_as_number(c: Column) -> Column:

@@ -41,12 +41,6 @@ def q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def select_by_suffix(df: DataFrame, key: str | None, suffix: str = "_100g") -> DataFrame:
-    """Keep ``key`` and the columns ending in ``suffix``, in source order."""
-    cols = [c for c in df.columns if c.endswith(suffix)]
-    return df.select(*([q(key)] if key else []), *[q(c) for c in cols])
-
-
 def select_from_position(df: DataFrame, start: int, key: str | None = None) -> DataFrame:
     """Keep ``key`` and every column from zero-based position ``start`` on."""
     return df.select(*([q(key)] if key else []), *[q(c) for c in df.columns[start:]])
@@ -113,6 +107,7 @@ class Cleaned:
     medians: dict[str, float | None]
     repaired: DataFrame
     features: list[str] = field(default_factory=list)
+    folder: str | None = None  # where the tables are kept, if they are
 
 
 def prepare(

@@ -23,7 +23,8 @@ def assign_slices(df: DataFrame, key: str = "_id", n: int = N_SLICES) -> DataFra
 
 def materialize_slices(df: DataFrame, path: str, key: str = "_id", n: int = N_SLICES) -> str:
     """Write ``df`` partitioned by slice to ``path``; returns ``path``."""
-    sliced = assign_slices(df, key, n)
+    # Rebalanced, so that a slice is a few files rather than one from every task.
+    sliced = assign_slices(df, key, n).hint("rebalance", "slice")
     sliced.write.mode("overwrite").partitionBy("slice").parquet(path)
     return path
 

@@ -49,13 +49,6 @@ def latest_versions(df: DataFrame, code: str = "code", with_count: bool = False)
     return out.select(*[q(c) for c in df.columns], *(["versions"] if with_count else []))
 
 
-def latest_summary(df: DataFrame, code: str = "code") -> DataFrame:
-    """(code, last_modified_datetime, rev, product_name, versions) per code."""
-    return latest_versions(df, code, with_count=True).select(
-        code, "last_modified_datetime", "rev", "product_name", "versions"
-    )
-
-
 def duplicate_codes(df: DataFrame, code: str = "code") -> DataFrame:
     """Codes with more than one row: rows, distinct versions, first and last change."""
     return (
@@ -80,20 +73,14 @@ def invalid_codes(df: DataFrame, code: str = "code") -> DataFrame:
 def key_status(df: DataFrame, code: str = "code") -> DataFrame:
     """Every row with its trimmed code and status: keyed, duplicate or missing.
 
-    Occurrences per code are counted with a grouped aggregate and joined back
-    on the code, a shuffle join whose sides are both partitioned by code.
+    Only the codes that occur more than once are joined back. Rows without a
+    code get keys of their own that match none of them (codes are trimmed and
+    these start with a space), so that they spread over the tasks of the join.
     """
     t = trimmed_code(q(code))
-    rows = df.withColumn("_code", t)
-    counts = (
-        rows.where(F.col("_code") != "")
-        .groupBy("_code")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    joined = rows.join(counts, "_code", "left")
-    status = (
-        F.when(F.col("_code").isNull() | (F.col("_code") == ""), F.lit("missing"))
-        .when(F.col("_n") == 1, F.lit("keyed"))
-        .otherwise(F.lit("duplicate"))
-    )
-    return joined.withColumn("status", status).withColumn(code, F.col("_code")).drop("_code", "_n")
+    missing = t.isNull() | (t == "")
+    apart = F.concat(F.lit(" "), F.pmod(F.xxhash64(*[q(c) for c in df.columns]), F.lit(100_003)).cast("string"))
+    rows = df.withColumn("_key", F.when(missing, apart).otherwise(t))
+    repeated = with_code(df.select(q(code)), code).groupBy(q(code).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    status = F.when(F.col("_key").startswith(" "), "missing").when(F.col("_n").isNull(), "keyed").otherwise("duplicate")
+    return rows.join(repeated, "_key", "left").withColumn("status", status).withColumn(code, t).drop("_key", "_n")

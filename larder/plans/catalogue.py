@@ -6,40 +6,67 @@ write put their tables under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from larder.operators.text import top_words, word_count
-from larder.operators.versions import duplicate_codes, invalid_codes, key_status, latest_summary, latest_versions
+from larder.operators.profiling import preview_rows
+from larder.operators.text import explode_words, top_words, word_count
+from larder.operators.versions import duplicate_codes, invalid_codes, key_status, latest_versions
 from larder.sources.stores import VersionedTable
 from larder.sources.tables import EXPORT, LINES, read_table, table_path
-from larder.workspace import run_folder
+from larder.sources.text import read_lines
+from larder.sources.tsv import parse_tsv_lines
+from larder.workspace import checkpoint_root, run_folder, staged
 
 
-def ingest(spark: SparkSession, source: str, schema: StructType, table: VersionedTable) -> DataFrame:
-    """Replace ``table`` with every row of the Parquet export at ``source``.
+def raw_products(spark: SparkSession, base: str) -> VersionedTable:
+    """The raw product table of the catalogue under ``base``; one table, whatever is loaded into it."""
+    name = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:20]
+    return VersionedTable(spark, f"{checkpoint_root(spark)}/larder/raw_products/{name}")
 
-    Rows are read with the given schema and written unchanged; nothing is
-    deduplicated. ``rows_read`` is counted while writing (``observe``), and
-    ``rows_written`` by reading the committed table back.
-    """
-    from pyspark.sql import Observation
 
+def ingest(spark: SparkSession, rows: DataFrame, table: VersionedTable) -> DataFrame:
+    """Replace ``table`` with every row of an export, read from any format.
+
+    Rows are written unchanged; nothing is deduplicated. ``rows_read`` is
+    counted while writing (``observe``), and ``rows_written`` by reading the
+    committed table back.
+    """
     seen = Observation("ingest")
-    rows = spark.read.schema(schema).parquet(source).observe(seen, F.count(F.lit(1)).alias("rows"))
-    table.commit(rows)
+    table.commit(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
     read = seen.get["rows"]
     written = table.read().count()
     return spark.createDataFrame([(read, written)], "rows_read BIGINT, rows_written BIGINT")
 
 
 def ingest_export(spark: SparkSession, base: str) -> DataFrame:
-    """Load the export into a fresh raw product table and report rows read and written."""
+    """Load the export into the raw product table and report rows read and written."""
     source = table_path(base, EXPORT)
     schema = spark.read.parquet(source).schema
-    table = VersionedTable(spark, f"{run_folder(spark, 'raw_products')}/table")
-    return ingest(spark, source, schema, table)
+    return ingest(spark, spark.read.schema(schema).parquet(source), raw_products(spark, base))
+
+
+def load_tsv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Load a delivery of tab-separated lines into the raw product table, replacing it.
+
+    Returns one row per data line: some of its columns, and how many of all
+    columns have a value. The number of rows read is kept beside the table.
+    """
+    schema = read_table(spark, base, EXPORT).schema
+    parsed = staged(parse_tsv_lines(read_table(spark, base, "export_lines").select("line_id", "value"), schema).drop("value"), "tsv")
+    table = raw_products(spark, base)
+    report = ingest(spark, parsed.select("row.*"), table)
+    report.write.mode("append").parquet(f"{table.root}_loads")
+    filled = F.aggregate(F.array(*[F.col(f"row.`{c}`").isNotNull().cast("int") for c in schema.names]), F.lit(0), lambda n, x: n + x)
+    shown = ("code", "product_name", "last_modified_t", "energy_kcal_100g", "carbohydrates_total_100g")
+    return parsed.select("line_id", *[f"row.{c}" for c in shown], filled.alias("values_read"))
+
+
+def preview_export(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """A few rows of the export, in full."""
+    return preview_rows(read_table(spark, base, EXPORT), n)
 
 
 def export_latest_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -55,10 +82,6 @@ def export_latest_versions(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select("code", "last_modified_datetime", "rev", "product_name", "versions")
 
 
-def latest_version_summary(spark: SparkSession, base: str) -> DataFrame:
-    return latest_summary(read_table(spark, base, EXPORT))
-
-
 def duplicate_code_report(spark: SparkSession, base: str) -> DataFrame:
     """Codes with more than one export row."""
     return duplicate_codes(read_table(spark, base, EXPORT))
@@ -94,6 +117,12 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
     return word_count(read_table(spark, base, LINES).select("value"), "value")
 
 
+def word_count_files(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each word occurs in each text file, for files in folders named ``file_name=<name>``."""
+    lines = read_lines(spark, folder)
+    return lines.select("file_name", explode_words(F.col("value")).alias("word")).groupBy("file_name", "word").agg(F.count("*").alias("count"))
+
+
 def word_count_top20(spark: SparkSession, base: str) -> DataFrame:
     """The twenty most frequent words of the text lines."""
     return top_words(word_counts(spark, base), 20)

@@ -7,19 +7,23 @@ the model that training saved (training it first if there is none yet).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.evaluation import silhouette, sweep
 from larder.operators.features import FEATURES, SCALED, as_array, assemble, check_features, fit_scaler
 from larder.operators.kmeans import SEEDS, fit_best
-from larder.operators.slicing import N_SLICES, materialize_slices, read_slice as read_stored_slice
+from larder.operators.slicing import read_slice as read_stored_slice
 from larder.plans import models
-from larder.plans.marts import MART_FILLED_LONG_SQL, clean_mart, clean_training, export_mart, parsed_docs
-from larder.sources.docs import field_problems, json_object
+from larder.plans.marts import MART_FILLED_LONG_SQL, clean_mart, clean_training, export_mart, mart_slices, parsed_docs
+from larder.functions.variants import is_number, is_text, text_of
+from larder.sources.docs import field_problems, nutrient_values, parse_product_docs, with_object
+from larder.operators.versions import latest_versions
 from larder.sources.records import write_json_lines
-from larder.sources.stores import VersionedTable, insert_new
-from larder.sources.tables import ASSIGNMENTS, DOCS, feature_names, read_table
+from larder.sources.stores import VersionedTable
+from larder.sources.tables import ASSIGNMENTS, DOCS, EXPORT, feature_names, read_table
 from larder.workspace import run_folder
 
 SWEEP_KS = list(range(2, 15))
@@ -35,8 +39,7 @@ def _mart(spark: SparkSession, base: str):
 def quarantine_bad_docs(spark: SparkSession, base: str) -> DataFrame:
     """Documents that do not parse, or whose nutrient fields hold non-numbers."""
     features = feature_names(spark, base)
-    docs = read_table(spark, base, DOCS).select("_id", "body")
-    with_doc = docs.select("_id", json_object(F.col("body")).alias("doc"))
+    with_doc = with_object(read_table(spark, base, DOCS).select("_id", "body"))
     unparseable = with_doc.where(F.col("doc").isNull()).select(
         "_id", F.lit(None).cast("string").alias("field"), F.lit("unparseable").alias("reason")
     )
@@ -49,20 +52,23 @@ def quarantine_bad_docs(spark: SparkSession, base: str) -> DataFrame:
 def doc_field_counts(spark: SparkSession, base: str) -> DataFrame:
     """Every top-level field of the parsed documents, how often, with which kinds of value."""
     parsed = parsed_docs(spark, base)
-    fields = parsed.select(F.explode(F.try_variant_get("doc", "$", "map<string,variant>")).alias("field", "value"))
-    kind = F.schema_of_variant("value")
-    number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    fields = parsed.select(F.explode("doc").alias("field", "value"))
     return (
         fields.groupBy("field")
         .agg(
             F.count(F.lit(1)).alias("documents"),
-            F.count(F.when(number, 1)).alias("numbers"),
-            F.count(F.when(kind == "STRING", 1)).alias("strings"),
+            F.count(F.when(is_number(F.col("value")), 1)).alias("numbers"),
+            F.count(F.when(is_text(F.col("value")), 1)).alias("strings"),
         )
         .withColumn("other", F.col("documents") - F.col("numbers") - F.col("strings"))
     )
 
 
+def parse_docs(spark: SparkSession, base: str) -> DataFrame:
+    """Each document that parses, with its nutrients as one ordered array; null where there is no number."""
+    return parsed_docs(spark, base).select("_id", nutrient_values(feature_names(spark, base)).alias("nutrients"))
+
+
 # ----- mart shape and features -----------------------------------------------
 
 def feature_schema_check(spark: SparkSession, base: str) -> DataFrame:
@@ -175,14 +181,10 @@ def kmeans_cost(spark: SparkSession, base: str) -> DataFrame:
 
 
 def silhouette_score(spark: SparkSession, base: str) -> DataFrame:
-    """Mean silhouette of the scored mart; points standardised as in standardize_features."""
+    """Mean silhouette of the scored mart, standardised by the model's scaler, which was fitted on it."""
     model = models.saved_model(spark, base)
-    cleaned, features = _mart(spark, base)
-    assembled = assemble(cleaned.repaired, features)
-    points = fit_scaler(assembled).transform(assembled)
-    clusters = models.score(model, cleaned.repaired, ("_id",))
-    scored = points.select("_id", SCALED).join(clusters, "_id")
-    s, n = silhouette(scored, SCALED)
+    cleaned, _ = _mart(spark, base)
+    s, n = silhouette(model.transform(cleaned.repaired).select(SCALED, "cluster"), SCALED)
     return spark.createDataFrame([(s, n)], "silhouette DOUBLE, n_clusters INT")
 
 
@@ -192,9 +194,8 @@ def save_and_reload_model(spark: SparkSession, base: str) -> DataFrame:
     trained = models.train(spark, base, path)
     loaded = models.load(spark, path)
     cleaned, _ = _mart(spark, base)
-    before = models.score(trained.model, cleaned.repaired, ("_id",)).withColumnRenamed("cluster", "cluster_before")
-    after = models.score(loaded, cleaned.repaired, ("_id",)).withColumnRenamed("cluster", "cluster_after")
-    return before.join(after, "_id")
+    before = models.score(trained.model, cleaned.repaired, tuple(cleaned.repaired.columns)).withColumnRenamed("cluster", "cluster_before")
+    return models.score(loaded, before, ("_id", "cluster_before")).withColumnRenamed("cluster", "cluster_after")
 
 
 def training_cluster_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -234,29 +235,28 @@ def score_new_docs(spark: SparkSession, base: str) -> DataFrame:
     """Score the unscored products and insert them into a copy of the store."""
     model = models.saved_model(spark, base)
     cleaned, _ = _mart(spark, base)
-    store = VersionedTable(spark, f"{run_folder(spark, 'score_new')}/store", key="_id", n_slices=N_SLICES)
-    store.commit(read_table(spark, base, ASSIGNMENTS).select("_id", "cluster"), tag="init")
-    current = store.read()
-    new = cleaned.repaired.join(current.select("_id"), "_id", "left_anti")
-    store.commit(insert_new(current, models.score(model, new, ("_id",)), "_id"), tag="insert")
+    store = VersionedTable(spark, f"{run_folder(spark, 'score_new')}/store")
+    store.commit(read_table(spark, base, ASSIGNMENTS).select("_id", "cluster"))
+    new = cleaned.repaired.join(store.read().select("_id"), "_id", "left_anti")
+    store.append(models.score(model, new, ("_id",)))
     return store.read()
 
 
-def materialize_mart_slices(spark: SparkSession, base: str) -> str:
-    """Write the clean mart with its slice tags; returns the folder."""
-    cleaned, _ = _mart(spark, base)
-    return materialize_slices(cleaned.repaired, f"{run_folder(spark, 'mart')}/slices")
+def materialize_mart_slices(spark: SparkSession, base: str) -> DataFrame:
+    """The clean mart as stored in slices: each product's slice and its nutrients as one ordered array."""
+    cleaned, features = _mart(spark, base)
+    stored = spark.read.parquet(mart_slices(spark, cleaned))
+    return stored.select("_id", F.col("slice").cast("int").alias("slice"), F.array(*[F.col(f"`{f}`") for f in features]).alias("nutrients"))
 
 
 def read_slice(spark: SparkSession, base: str, index: int = 0) -> DataFrame:
     """One slice of the stored mart, without its tag (slice 0 by default)."""
-    return read_stored_slice(spark, materialize_mart_slices(spark, base), index)
+    return read_stored_slice(spark, mart_slices(spark, _mart(spark, base)[0]), index)
 
 
 def slice_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stored mart rows per slice."""
-    path = materialize_mart_slices(spark, base)
-    return spark.read.parquet(path).groupBy(F.col("slice").cast("int").alias("slice")).agg(
+    return spark.read.parquet(mart_slices(spark, _mart(spark, base)[0])).groupBy(F.col("slice").cast("int").alias("slice")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 
@@ -335,3 +335,26 @@ def cluster_profiles(spark: SparkSession, base: str) -> DataFrame:
     return with_cluster.groupBy("cluster", "i").agg(F.count(F.lit(1)).alias("rows"), F.avg("v").alias("mean")).select(
         "cluster", F.element_at(names, F.col("i") + 1).alias("column_name"), "rows", "mean"
     )
+
+
+def cluster_food_groups(spark: SparkSession, base: str) -> DataFrame:
+    """How many export products of each food group every cluster gathers."""
+    columns = ("code", "last_modified_datetime", "rev", "product_name", "pnns_groups_1")
+    groups = latest_versions(read_table(spark, base, EXPORT).select(*columns)).select("code", F.col("pnns_groups_1").alias("food_group"))
+    pairs = score_export_products(spark, base).join(groups, "code").groupBy("food_group", "cluster").agg(F.count("*").alias("products"))
+    return pairs.withColumn("group_products", F.sum("products").over(Window.partitionBy("food_group")))
+
+
+def cluster_typical_products(spark: SparkSession, base: str, most: int = 10) -> DataFrame:
+    """The products nearest to the centre of every stored cluster, with their names, so that a person can name it."""
+    points = standardize_features(spark, base).join(read_table(spark, base, ASSIGNMENTS).select("_id", "cluster"), "_id")
+    means = points.groupBy("cluster").agg(Summarizer.mean(array_to_vector("scaled")).alias("mean"))
+    centres = means.select("cluster", vector_to_array("mean").alias("centre"))
+    far = F.aggregate(F.zip_with("scaled", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    near = points.join(centres, "cluster").select("cluster", "_id", F.round(F.sqrt(far), 6).alias("distance"))
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy("distance", "_id"))
+    best = near.withColumn("rank", rank).where(F.col("rank") <= most)
+    docs = read_table(spark, base, DOCS).select("_id", "body").join(best, "_id")
+    name = F.try_element_at("doc", F.lit("product_name"))
+    named = parse_product_docs(docs, ("cluster", "rank", "_id", "distance"))
+    return named.select("cluster", "rank", "_id", F.when(is_text(name), text_of(name)).alias("product_name"), "distance")

@@ -19,6 +19,9 @@ product, keyed by barcode.
 
 from __future__ import annotations
 
+import hashlib
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -30,14 +33,24 @@ from larder.operators.cleaning import (
     clean,
     drop_all_missing,
     prepare,
+    q,
     replace_outliers,
     select_features,
+    select_from_position,
 )
 from larder.operators.quantiles import column_medians
+from larder.operators.slicing import materialize_slices
 from larder.operators.versions import latest_versions
 from larder.sources.docs import nutrient_frame, parse_product_docs
 from larder.sources.tables import DOCS, EXPORT, feature_names, nutrient_columns, read_table, table_path
-from larder.workspace import checkpoint_root, staged
+from larder.workspace import checkpoint_root, finished, staged
+
+
+#: Part of every stored table's key. Raise it when a cleaning rule changes, so
+#: that tables cleaned by the old rule are not used again.
+RULES = 2
+#: Position of the export's first nutrient column; the others follow it.
+FIRST_NUTRIENT = 88
 
 
 def export_nutrients(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
@@ -81,13 +94,19 @@ def clean_training(spark: SparkSession, base: str, exact: bool = True, accuracy:
     return clean(export, cols, exact=exact, accuracy=accuracy, stage=_stage("training_filled"))
 
 
-def parsed_docs(spark: SparkSession, base: str) -> DataFrame:
-    return parse_product_docs(read_table(spark, base, DOCS))
+def docs_before(spark: SparkSession, base: str, before: datetime | None = None) -> DataFrame:
+    """The raw documents, or only those imported before a point in time."""
+    docs = read_table(spark, base, DOCS)
+    return docs if before is None else docs.where(F.col("imported_at") < F.lit(before))
+
+
+def parsed_docs(spark: SparkSession, base: str, before: datetime | None = None) -> DataFrame:
+    return parse_product_docs(docs_before(spark, base, before))
 
 
-def mart_input(spark: SparkSession, base: str, features: list[str]) -> DataFrame:
+def mart_input(spark: SparkSession, base: str, features: list[str], before: datetime | None = None) -> DataFrame:
     """``_id`` and every feature as a double, for documents that parse."""
-    return nutrient_frame(parsed_docs(spark, base), features)
+    return nutrient_frame(parsed_docs(spark, base, before), features)
 
 
 def mart_filled(spark: SparkSession, base: str, features: list[str]) -> DataFrame:
@@ -98,64 +117,72 @@ def mart_filled(spark: SparkSession, base: str, features: list[str]) -> DataFram
 def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
     """A digest of the files under ``paths`` (name, size, modification time).
 
-    Reads only Spark's file metadata columns and folds them into one row in
-    the executors (a sum of per-file hashes, which does not depend on order),
+    Lists the files as rows, without reading them, and folds them into one row
+    in the executors (a sum of per-file hashes, which does not depend on order),
     so the driver receives two numbers however many files there are.
     """
-    import hashlib
-
-    h = hashlib.sha1(extra.encode())
+    h = hashlib.sha1(f"{RULES}|{extra}".encode())
     for p in paths:
-        meta = spark.read.parquet(p).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        ).distinct()
-        row = meta.agg(
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        row = files.agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")).alias("s"),
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("s"),
         ).first()
         h.update(f"{p}|{row['n']}|{row['s']}".encode())
     return h.hexdigest()[:20]
 
 
 def _materialised(spark: SparkSession, key: str, features: list[str], build, exact: bool) -> Cleaned:
-    """Filled table and medians kept under ``marts/<key>``, built by ``build()`` when absent."""
+    """Filled table and medians kept under ``marts/<key>``, built by ``build()`` when absent or unfinished."""
     folder = f"{checkpoint_root(spark)}/larder/marts/{key}"
     try:
         stored = spark.read.schema("column_name STRING, median DOUBLE").parquet(f"{folder}/medians").collect()
-        filled = spark.read.parquet(f"{folder}/filled")
-        found = {r["column_name"]: r["median"] for r in stored}
     except AnalysisException:
+        stored = []
+    found = {r["column_name"]: r["median"] for r in stored}
+    # The medians are written last, in one file: a row for each feature marks a complete table.
+    if sorted(found) == sorted(features):
+        filled = spark.read.parquet(f"{folder}/filled")
+    else:
         build().write.mode("overwrite").parquet(f"{folder}/filled")
         filled = spark.read.parquet(f"{folder}/filled")
         found = column_medians(filled, features, exact=exact, accuracy=None if exact else MART_ACCURACY)
-        # The medians are written last: their presence marks a complete table.
         spark.createDataFrame(
             [(f, found.get(f)) for f in features], "column_name STRING, median DOUBLE"
         ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/medians")
-    return Cleaned(filled=filled, medians=found, repaired=replace_outliers(filled, found), features=features)
+    return Cleaned(filled=filled, medians=found, repaired=replace_outliers(filled, found), features=features, folder=folder)
 
 
 def clean_mart(
     spark: SparkSession, base: str, exact: bool = True, features: list[str] | None = None,
-    medians: dict | None = None,
+    medians: dict | None = None, before: datetime | None = None,
 ) -> Cleaned:
     """The clean mart: ``_id`` plus the model's features, with no nulls.
 
     Exact medians by default; ``exact=False`` uses the approximate median at
     the mart's accuracy setting (1000). The filled table and its medians are
     materialised once under the checkpoint folder, keyed by a fingerprint of
-    the input files, and reused by every later job on the same inputs.
+    the input files, and reused by every later job on the same inputs. With
+    ``before``, only documents imported before that time count.
     """
     features = features or feature_names(spark, base)
     if medians is not None:
-        raw = mart_input(spark, base, features)
+        raw = mart_input(spark, base, features, before)
         return clean(raw, features, keep=("_id",), medians=medians, stage=_stage("mart_filled"))
-    key = "mart-" + fingerprint(spark, [table_path(base, DOCS)], f"{exact}|{','.join(features)}")
+    key = "mart-" + fingerprint(spark, [table_path(base, DOCS)], f"{exact}|{before}|{','.join(features)}")
     return _materialised(
-        spark, key, features, lambda: prepare(mart_input(spark, base, features), features, keep=("_id",)), exact
+        spark, key, features, lambda: prepare(mart_input(spark, base, features, before), features, keep=("_id",)), exact
     )
 
 
+def mart_slices(spark: SparkSession, cleaned: Cleaned) -> str:
+    """The folder of a stored clean mart in slices by ``_id``, written when absent or unfinished."""
+    path = f"{cleaned.folder}/slices"
+    if not finished(spark, path):
+        materialize_slices(cleaned.repaired, path)
+    return path
+
+
 def export_mart(spark: SparkSession, base: str, exact: bool = True) -> Cleaned:
     """The latest version of each export product, cleaned like the mart, keyed by ``code``."""
     features = feature_names(spark, base)
@@ -181,6 +208,22 @@ def fill_missing_zero(spark: SparkSession, base: str) -> DataFrame:
     return export_filled(spark, base)[0]
 
 
+def _nutrient_array(df: DataFrame, cols: list[str], missing=None) -> DataFrame:
+    return df.select(F.array(*[F.nanvl(q(c), F.lit(missing).cast("double")) for c in cols]).alias("nutrients"))
+
+
+def drop_empty_products(spark: SparkSession, base: str) -> DataFrame:
+    """The nutrients of export rows that have any, as one array in table order."""
+    export = select_from_position(read_table(spark, base, EXPORT), FIRST_NUTRIENT)
+    return _nutrient_array(drop_all_missing(cast_double(export, export.columns), export.columns), export.columns)
+
+
+def replace_outliers_median(spark: SparkSession, base: str) -> DataFrame:
+    """The same rows with missing values 0 and values outside 0 to 1000 replaced by their column's median."""
+    cleaned = export_cleaned(spark, base)
+    return _nutrient_array(cleaned.repaired, cleaned.features)
+
+
 def export_to_mart(spark: SparkSession, base: str) -> DataFrame:
     """The latest version of each export product, cleaned like the mart, keyed by ``code``."""
     return export_mart(spark, base, exact=True).repaired

@@ -6,12 +6,17 @@ deviation) and k-means. It is saved together with the medians of the mart it
 was trained on and its exact training cost, under the session's checkpoint
 folder, so scoring jobs load exactly what training produced.
 
+Every training writes a folder of its own. A row in the ``training`` table,
+written last, makes it the saved model, so a training that stops half-way
+leaves the earlier model in place.
+
 Repeated fits (several seeds, sweeps over k) read the standardised mart from
 a table written once to the run folder instead of recomputing its lineage.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -26,6 +31,7 @@ from larder.sources.tables import feature_names
 from larder.workspace import checkpoint_root, run_folder
 
 K = 5
+TRAINING_SCHEMA = "version INT, folder STRING, seed INT, k INT, cost DOUBLE"
 
 
 @dataclass
@@ -78,32 +84,45 @@ def train(spark: SparkSession, base: str, path: str | None = None, seeds=SEEDS,
     best, _ = fit_best(scaled, k, seeds, SCALED)
     model = PipelineModel(stages=[asm, scaler_model, best.model])
     path = path or model_folder(spark, base)
-    model.write().overwrite().save(f"{path}/pipeline")
+    version, _ = _latest(spark, path)
+    folder = f"{path}/{uuid.uuid4().hex}"
+    model.write().save(f"{folder}/pipeline")
     spark.createDataFrame(
         [(f, cleaned.medians.get(f)) for f in features], "column_name STRING, median DOUBLE"
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/medians")
+    ).coalesce(1).write.parquet(f"{folder}/medians")
     spark.createDataFrame(
-        [(best.seed, len(best.centres), best.cost)], "seed INT, k INT, cost DOUBLE"
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/training")
+        [(version + 1, folder, best.seed, len(best.centres), best.cost)], TRAINING_SCHEMA
+    ).coalesce(1).write.mode("append").parquet(f"{path}/training")
     return Trained(path=path, model=model, fit=best, features=features, medians=cleaned.medians)
 
 
+def _latest(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and folder of the last finished training at ``path``; (0, None) without one."""
+    try:
+        rows = spark.read.schema(TRAINING_SCHEMA).parquet(f"{path}/training").select("version", "folder").collect()
+    except AnalysisException:
+        rows = []
+    return max(map(tuple, rows), default=(0, None))
+
+
+def saved_folder(spark: SparkSession, path: str) -> str | None:
+    """Where the model saved at ``path`` lies: another folder after every training."""
+    return _latest(spark, path)[1]
+
+
 def load(spark: SparkSession, path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/pipeline")
+    return PipelineModel.load(f"{saved_folder(spark, path)}/pipeline")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path)
-        return True
-    except AnalysisException:
-        return False
+def saved_medians(spark: SparkSession, path: str) -> dict[str, float]:
+    """The medians that outliers had when the model saved at ``path`` was trained."""
+    return dict(map(tuple, spark.read.parquet(f"{saved_folder(spark, path)}/medians").collect()))
 
 
 def saved_model(spark: SparkSession, base: str) -> PipelineModel:
     """The model saved for ``base``, training and saving it first when there is none."""
     path = model_folder(spark, base)
-    if not _exists(spark, f"{path}/pipeline/metadata"):
+    if saved_folder(spark, path) is None:
         train(spark, base, path)
     return load(spark, path)
 

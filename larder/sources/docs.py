@@ -1,9 +1,9 @@
 """The raw document collection: one JSON object per product.
 
-A document body parses when it is a JSON object. Nutrient fields may hold
-JSON numbers or strings; a JSON null counts as absent. Bodies are parsed once
-into Spark's VARIANT type, so every field lookup afterwards is a cheap binary
-access instead of another text parse.
+A document body parses when it is one JSON object, with or without JSON white
+space around it. Nutrient fields may hold JSON numbers or strings; a JSON null
+counts as absent. Each body is parsed once into a map from field names to
+VARIANT values.
 """
 
 from __future__ import annotations
@@ -11,49 +11,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import nan_text, reads_as_number, text_to_double
+from larder.functions.numbers import nan_text, reads_as_number
+from larder.functions.variants import is_number, is_text, last_values, number_of, starts_with, text_of
 
 
-def json_object(body: Column) -> Column:
-    """VARIANT of ``body`` when it is a JSON object, else null."""
-    return F.when(F.ltrim(body).startswith("{"), F.try_parse_json(body))
+def with_object(df: DataFrame, body: str = "body", name: str = "doc") -> DataFrame:
+    """Add the parsed fields of ``body``, null when it is not one JSON object.
 
-
-def field_text(doc: Column, field: str) -> Column:
-    """Text of top-level ``field``: strings as is, numbers as digits, null if absent."""
-    path = "$['" + field.replace("\\", "\\\\").replace("'", "\\'") + "']"
-    return F.try_variant_get(doc, path, "string")
+    The body is read as the only element of an array, since a parser that reads
+    an object alone ignores what follows it. ``explode`` keeps filters on the
+    result from repeating the parse below it.
+    """
+    alone = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    parsed = F.when(starts_with(F.col(body), "{"), F.from_json(alone, "array<map<string,variant>>"))
+    rows = df.select("*", F.explode(F.array(parsed)).alias("_objects"))
+    fields = F.when(F.size("_objects") == 1, last_values(F.col("_objects")[0]))
+    return rows.select(*[f"`{c}`" for c in df.columns], F.explode(F.array(fields)).alias(name))
 
 
 def parse_product_docs(docs: DataFrame, keep: tuple[str, ...] = ("_id",)) -> DataFrame:
     """Documents whose body is a JSON object, with the parsed ``doc`` column."""
-    return (
-        docs.select(*keep, json_object(F.col("body")).alias("doc"))
-        .where(F.col("doc").isNotNull())
-    )
+    return with_object(docs.select(*keep, "body")).where(F.col("doc").isNotNull()).select(*keep, "doc")
 
 
-def nutrient_frame(parsed: DataFrame, features: list[str], key: str = "_id") -> DataFrame:
-    """Key plus one double column per feature, read from the parsed documents.
+def nutrient_values(features: list[str]) -> Column:
+    """One double per feature in order, from ``doc``; null where there is no number."""
+    return F.transform(F.lit(features), lambda name: number_of(F.try_element_at("doc", name)))
 
-    JSON numbers keep their value, number text is parsed, ``NaN`` text is NaN,
-    and anything else (junk text, objects, booleans, absent fields) is null.
-    """
-    return parsed.select(
-        key, *[text_to_double(field_text(F.col("doc"), f)).alias(f) for f in features]
-    )
+
+def nutrient_frame(parsed: DataFrame, features: list[str], key: str = "_id") -> DataFrame:
+    """Key plus one double column per feature, read from the parsed documents."""
+    values = parsed.select(key, F.explode(F.array(nutrient_values(features))).alias("_values"))
+    return values.select(key, *[F.col("_values")[i].alias(f) for i, f in enumerate(features)])
 
 
 def field_problems(parsed: DataFrame, features: list[str], key: str = "_id") -> DataFrame:
-    """(key, field) pairs whose value is present but is not a number."""
-    names = F.array(*[F.lit(f) for f in features])
-    texts = F.array(*[field_text(F.col("doc"), f) for f in features])
-    t = F.col("value")
-    return (
-        parsed.select(key, F.posexplode(texts).alias("i", "value"))
-        .where(t.isNotNull() & ~reads_as_number(t) & ~nan_text(t))
-        .select(key, F.element_at(names, F.col("i") + 1).alias("field"))
-    )
+    """(key, field) pairs whose value is present but neither a number nor number text."""
+    value = F.col("value")
+    fine = is_number(value) | (is_text(value) & (reads_as_number(text_of(value)) | nan_text(text_of(value))))
+    fields = F.transform(F.lit(features), lambda name: F.struct(name.alias("field"), F.try_element_at("doc", name).alias("value")))
+    return parsed.select(key, F.inline(fields)).where((F.schema_of_variant(value) != "VOID") & ~fine).select(key, "field")
 
 
 def read_collection(spark: SparkSession, fmt: str, path: str | None = None, **options: str) -> DataFrame:

@@ -6,7 +6,7 @@ object with ``_id`` a non-null JSON string and ``cluster`` a JSON integer
 Extra fields are ignored. A valid post that names one ``_id`` with two
 different clusters is a conflict; equal repeats are fine.
 
-Each body is parsed once into VARIANT, and the verdict of a post is computed
+Each body is parsed once into VARIANT values, and the verdict of a post is computed
 inside its own row with array functions: no shuffle and no grouping by post
 is needed. Records are exploded only where they are wanted.
 """
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.variants import last_values, starts_with
+
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 RECORD_SCHEMA = "_id STRING, cluster INT"
 
@@ -44,10 +46,18 @@ def with_verdicts(posts: DataFrame) -> DataFrame:
     ``reason`` is null for a valid post, else the first of ``not_array``,
     ``bad_record`` and ``conflict`` that applies.
     """
-    body = F.col("body")
-    parsed = F.when(F.ltrim(body).startswith("["), F.try_parse_json(body))
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    out = posts.withColumn("_records", F.transform(elements, _record))
+    # Read as the only element of an array, since a parser that reads a value
+    # alone ignores what follows it. explode keeps filters on the result from
+    # repeating the parse below it.
+    alone = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    is_array = starts_with(F.col("body"), "[")
+    out = posts.select("*", F.explode(F.array(F.when(is_array, F.try_parse_json(alone)))).alias("_whole"))
+    whole = F.col("_whole")
+    elements = F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "array<variant>"))
+    # VARIANT objects can't repeat a field; maps can.
+    maps = F.when(is_array & whole.isNull(), F.from_json(alone, "array<array<map<string,variant>>>"))
+    objects = F.transform(F.array(maps), lambda m: F.when(F.size(m) == 1, F.transform(m[0], lambda r: F.to_variant_object(last_values(r)))))[0]
+    out = out.select("*", F.explode(F.array(F.transform(F.coalesce(elements, objects), _record))).alias("_records")).drop("_whole")
     recs = F.col("_records")
     ids = F.size(F.array_distinct(F.transform(recs, lambda r: r["_id"])))
     pairs = F.size(F.array_distinct(F.transform(recs, lambda r: F.struct(r["_id"], r["cluster"]))))

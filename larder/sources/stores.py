@@ -18,8 +18,6 @@ commit, so it grows with the number of commits, not with the data.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -64,10 +62,14 @@ class VersionedTable:
         if self._cache is not None:
             self._cache.extend(rows)
 
-    def state(self) -> dict[int, list[str]]:
-        """Current folders of each slice: the last replacement and the appends after it."""
+    def state(self, tag: str | None = None) -> dict[int, list[str]]:
+        """Current folders of each slice: the last replacement and the appends after it.
+
+        With ``tag``, as they were after the commit that carries it.
+        """
         current: dict[int, list[str]] = {}
-        for r in sorted(self._log(), key=lambda r: r["commit"]):
+        last = min((r["commit"] for r in self._log() if r["tag"] == tag), default=-1) if tag else self.last_commit()
+        for r in sorted((r for r in self._log() if r["commit"] <= last), key=lambda r: r["commit"]):
             s = r["slice"]
             if s is None:
                 continue
@@ -90,8 +92,9 @@ class VersionedTable:
         return max((r["commit"] for r in log), default=-1)
 
     # ----- read ----------------------------------------------------------
-    def read(self, slices: list[int] | None = None, schema: str | None = None) -> DataFrame:
-        st = self.state()
+    def read(self, slices: list[int] | None = None, schema: str | None = None, tag: str | None = None) -> DataFrame:
+        """The table's rows, of some slices or after a tagged commit if asked."""
+        st = self.state(tag)
         if not st:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         wanted = range(self.n_slices) if slices is None else slices
@@ -128,7 +131,7 @@ class VersionedTable:
             df.write.mode("overwrite").parquet(path)
             rows = [(commit, targets[0], path, tag, "replace")]
         else:
-            tagged = df.withColumn("_slice", slice_of(F.col(self.key), self.n_slices))
+            tagged = df.withColumn("_slice", slice_of(F.col(self.key), self.n_slices)).hint("rebalance", "_slice")
             tagged.write.mode("overwrite").partitionBy("_slice").parquet(folder)
             written = self._written_slices(folder)
             stray = written - set(targets)
@@ -140,10 +143,9 @@ class VersionedTable:
 
     def _written_slices(self, folder: str) -> set[int]:
         try:
-            files = self.spark.read.parquet(folder).inputFiles()
+            return {r[0] for r in self.spark.read.parquet(folder).select(F.col("_slice").cast("int")).distinct().collect()}
         except AnalysisException:
             return set()
-        return {int(m.group(1)) for f in files if (m := re.search(r"/_slice=(\d+)/", f))}
 
     def mark(self, tag: str) -> None:
         """Log a progress tag without changing any slice."""
@@ -168,9 +170,3 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """
     kept = stored.join(changes.select(key), key, "left_anti")
     return kept.unionByName(changes.select(*stored.columns))
-
-
-def insert_new(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Stored rows unchanged plus the rows whose key is not stored yet."""
-    new = rows.join(stored.select(key), key, "left_anti")
-    return stored.unionByName(new.select(*stored.columns))

@@ -33,6 +33,19 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _reader(spark).schema(schema).csv(path)
 
 
+def parse_tsv_lines(lines: DataFrame, schema: StructType, value: str = "value") -> DataFrame:
+    """Lines of text as rows: adds ``row``, a struct of the schema's columns.
+
+    Header lines and lines of white space only are left out. Double quotes
+    around a field are removed, and may hold tabs. A value that does not read as
+    its column's type is null, as are empty and missing fields.
+    """
+    header = "\t".join(schema.names)
+    data = lines.where((F.col(value) != header) & F.col(value).rlike(r"\S"))
+    fields = F.from_csv(value, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), {"sep": "\t", "mode": "PERMISSIVE"})
+    return data.select("*", F.explode(F.array(fields)).alias("row"))
+
+
 def infer_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read tab-separated text with a header, inferring column types from the data."""
     return _reader(spark).option("inferSchema", "true").csv(path)

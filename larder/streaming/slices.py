@@ -4,15 +4,15 @@ The mart is stored partitioned by slice and the store is sliced by the same
 hash of ``_id``, so mart slice ``i`` only ever touches store slice ``i``.
 All slices are scored with the saved model in one distributed job (scoring is
 a pure function of the row and the model); then each slice's clusters are
-upserted into its store slice, and the commit carries a ``slice:<i>`` tag. A restarted run skips the tagged slices and
-resumes at the first uncommitted one. Empty slices are skipped, never taken
+upserted into its store slice, and the commit carries a tag with the slice and
+the run. A restarted run skips the tagged slices and resumes at the first
+uncommitted one. A run with another mart or model has another name and scores
+every slice again. Empty slices are skipped, never taken
 as the end of the work; any error stops the run with that error.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from larder.operators.slicing import N_SLICES
 from larder.sources.stores import VersionedTable, upsert
+from larder.workspace import finished
 
 
 STORE_SCHEMA = "_id STRING, cluster INT"
@@ -40,34 +41,31 @@ def _scored_slices(spark: SparkSession, mart_path: str, model: PipelineModel, sc
     """
     from larder.plans.models import score
 
-    try:
-        spark.read.text(f"{scored_path}/_SUCCESS")
-    except AnalysisException:
+    if not finished(spark, scored_path):
         mart = spark.read.parquet(mart_path)
-        score(model, mart, ("_id", "slice")).write.mode("overwrite").partitionBy("slice").parquet(scored_path)
+        score(model, mart, ("_id", "slice")).hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(scored_path)
     try:
-        files = spark.read.parquet(scored_path).inputFiles()
-    except AnalysisException:
+        return {r[0] for r in spark.read.parquet(scored_path).select(F.col("slice").cast("int")).distinct().collect()}
+    except AnalysisException:  # an empty mart
         return set()
-    return {int(m.group(1)) for f in files if (m := re.search(r"/slice=(\d+)/", f))}
 
 
 def score_slices(spark: SparkSession, mart_path: str, model: PipelineModel, store: VersionedTable,
-                 stop_after: int | None = None, scored_path: str | None = None) -> VersionedTable:
+                 run: str = "", stop_after: int | None = None) -> VersionedTable:
     """Upsert every mart slice's clusters into ``store``, one commit per slice.
 
-    Slices already committed (tagged ``slice:<i>``) are skipped, so a
-    restarted run resumes at the first uncommitted slice. ``stop_after`` ends
+    ``run`` names this mart and model. Slices that the same run has committed
+    are skipped, so a restarted run resumes at the first uncommitted slice. ``stop_after`` ends
     the run after that many slices, as a stop would.
     """
-    scored_path = scored_path or f"{mart_path.rstrip('/')}_scored"
+    scored_path = f"{store.root}_scored/{run or 'run'}"
     present = _scored_slices(spark, mart_path, model, scored_path)
     # Listed once; each slice below is a partition filter on it.
     scored = spark.read.parquet(scored_path) if present else None
     done = store.tags()
     processed = 0
     for i in range(N_SLICES):
-        tag = f"slice:{i}"
+        tag = f"slice:{i}:{run}"
         if tag in done:
             continue
         if stop_after is not None and processed >= stop_after:

@@ -9,10 +9,12 @@ machine, since there every task runs in the same process.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -34,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(root)
     if not root:
         root = sc.getCheckpointDir()
-    if not root and sc.master.startswith("local"):
+    if not root and re.fullmatch(r"local(\[.*\])?", sc.master):
         # A local session runs every task in this one process, so a folder of
         # this machine is shared by all of them.
         root = tempfile.mkdtemp(prefix="larder-checkpoints-")
@@ -53,6 +55,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/larder/{job}/{uuid.uuid4().hex}"
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has completed a write to ``path``."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def staged(df, job: str):
     """Write ``df`` to a fresh table in the run folder and read it back.
 

@@ -75,10 +75,10 @@ def test_sliced_scoring_equals_whole_table(spark, small_dir, scratch):
     stored = spark.read.parquet(f"{small_dir}/cluster_assignments.parquet").select("_id", "cluster")
     path = materialize_slices(repaired, f"{scratch}/mart")
     store = open_store(spark, f"{scratch}/store", stored)
-    score_slices(spark, path, model, store, stop_after=4)
+    score_slices(spark, path, model, store, "a", stop_after=4)
     assert len([t for t in store.tags() if t.startswith("slice:")]) == 4
     # A restart opens the store again and resumes at the first uncommitted slice.
-    store = score_slices(spark, path, model, open_store(spark, f"{scratch}/store", stored))
+    store = score_slices(spark, path, model, open_store(spark, f"{scratch}/store", stored), "a")
     want = upsert(stored, models.score(model, repaired, ("_id",)), "_id")
     got = sorted(tuple(r) for r in store.read().select("_id", "cluster").collect())
     assert got == sorted(tuple(r) for r in want.select("_id", "cluster").collect())

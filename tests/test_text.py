@@ -12,9 +12,9 @@ def test_split_keeps_empty_edges(spark):
 
 
 def test_word_count_of_example(spark):
-    df = spark.createDataFrame([("hello world",), ("hello spark",), ("spark is fast",)], "value STRING")
+    df = spark.createDataFrame([("red apple",), ("green apple",), ("green tea is green",)], "value STRING")
     got = {r["word"]: r["count"] for r in word_count(df).collect()}
-    assert got == {"hello": 2, "spark": 2, "world": 1, "is": 1, "fast": 1}
+    assert got == {"red": 1, "apple": 2, "green": 3, "tea": 1, "is": 1}
 
 
 def test_top_words_breaks_ties_by_word(spark):
