@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,16 @@ def silhouette(scored: DataFrame, features_col: str, cluster_col: str = CLUSTER)
     n_clusters = scored.select(cluster_col).distinct().count()
     if n_clusters < 2:
         raise ValueError(f"silhouette needs at least two clusters, found {n_clusters}")
+    return silhouette_of(scored, features_col, cluster_col), n_clusters
+
+
+def silhouette_of(scored: DataFrame, features_col: str, cluster_col: str) -> float:
+    """Mean silhouette of rows in at least two clusters."""
     evaluator = ClusteringEvaluator(
         featuresCol=features_col, predictionCol=cluster_col, metricName="silhouette",
         distanceMeasure="squaredEuclidean",
     )
-    return float(evaluator.evaluate(scored.withColumn(cluster_col, F.col(cluster_col).cast("double")))), n_clusters
+    return float(evaluator.evaluate(scored.withColumn(cluster_col, F.col(cluster_col).cast("double"))))
 
 
 def sweep(df: DataFrame, ks: Sequence[int], seeds: Sequence[int], features_col: str, with_silhouette: bool):
@@ -37,7 +43,14 @@ def sweep(df: DataFrame, ks: Sequence[int], seeds: Sequence[int], features_col:
     lowest cost is kept, ties to the first seed, so no k is reported from a
     poor local optimum.
     """
-    seeds = list(seeds)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _sweep(df, ks, list(seeds), features_col, with_silhouette)
+    finally:
+        df.unpersist()
+
+
+def _sweep(df: DataFrame, ks: Sequence[int], seeds: list[int], features_col: str, with_silhouette: bool):
     fits = fit_many(df, [(k, s) for k in ks for s in seeds], features_col, parallel=8)
     best = []
     for i, k in enumerate(ks):
@@ -47,6 +60,7 @@ def sweep(df: DataFrame, ks: Sequence[int], seeds: Sequence[int], features_col:
     for k, f in zip(ks, best):
         s = None
         if with_silhouette:
-            s, _ = silhouette(f.model.transform(df), features_col)
+            scored = f.model.transform(df)
+            s = silhouette_of(scored, features_col, CLUSTER) if len(f.sizes) > 1 else None
         rows.append((k, len(f.centres), f.cost, s))
     return rows

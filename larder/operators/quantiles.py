@@ -22,6 +22,8 @@ values inside the bracket, so no task ever holds a whole column:
    rank, and the answer is the first value whose rank reaches
    ``ceil(p * n)``. The bracket table is broadcast; its size is the number of
    columns times the number of probabilities, fixed by the schema.
+   A bracket that may hold very many values is narrowed by further sketches of
+   its inside first, so the ranking of one bracket stays small on any table.
 3. If a bracket ever misses the answer, that column is searched again over
    its whole range, so the result is always exact.
 
@@ -44,6 +46,10 @@ DEFAULT_ACCURACY = 10000
 # cheaper to build, and the bracket (at most about 4n/accuracy values per
 # column) is then counted exactly.
 BRACKET_ACCURACY = 2000
+# Values inside a bracket up to which one task ranks them. A bracket with more is
+# narrowed first, by the places of GRID, as often as it takes.
+MOST_VALUES = 1_000_000
+GRID = [i / 100 for i in range(101)]
 
 
 def _ref(name: str) -> Column:
@@ -102,6 +108,7 @@ def exact_quantiles(
     sketch = _sketch(df, cols, edges, accuracy)
 
     open_brackets = []  # (i, j, lo, hi, target)
+    large = max((n for n, _ in sketch.values()), default=0) * 4 / accuracy > MOST_VALUES
     for i, (n, e) in sketch.items():
         for j, p in enumerate(probs):
             lo, hi = e[2 * j], e[2 * j + 1]
@@ -110,18 +117,16 @@ def exact_quantiles(
             else:
                 open_brackets.append((i, j, float(lo), float(hi), _target_rank(p, n)))
 
-    missed = _search(df, cols, open_brackets, result)
+    missed = _search(df, cols, _narrowed(df, cols, open_brackets) if large else open_brackets, result)
     if missed:
         wide = [(i, j, float("-inf"), float("inf"), t) for (i, j, _, _, t) in missed]
-        if _search(df, cols, wide, result):
+        if _search(df, cols, _narrowed(df, cols, wide), result):
             raise RuntimeError("exact quantile search failed")
     return result
 
 
-def _search(df: DataFrame, cols: list[str], brackets: list[tuple], result: dict) -> list[tuple]:
-    """Resolve brackets in place; return those whose answer lay outside."""
-    if not brackets:
-        return []
+def _marked(df: DataFrame, cols: list[str], brackets: list[tuple]) -> DataFrame:
+    """(k, target, v) for values up to the end of bracket k; v is null below its start."""
     spark = df.sparkSession
     table = spark.createDataFrame(
         [(k, i, lo, hi, t) for k, (i, j, lo, hi, t) in enumerate(brackets)],
@@ -131,12 +136,43 @@ def _search(df: DataFrame, cols: list[str], brackets: list[tuple], result: dict)
     sub = [cols[i] for i in wanted]
     remap = F.element_at(F.array(*[F.lit(i) for i in wanted]), F.col("i") + 1)
     vals = long_values(df, sub).withColumn("i", remap)
-    marked = (
+    return (
         vals.join(F.broadcast(table), "i")
         .where(F.col("v") <= F.col("hi"))
         .select("k", "target", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("v"))
     )
-    counts = marked.groupBy("k", "target", "v").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _narrowed(df: DataFrame, cols: list[str], brackets: list[tuple]) -> list[tuple]:
+    """The same brackets, each with at most MOST_VALUES values inside or a single one."""
+    done: dict[int, tuple] = {}
+    left = dict(enumerate(brackets))
+    while left:
+        keys = list(left)
+        inside = _marked(df, cols, list(left.values())).groupBy("k").agg(
+            F.count("v").alias("n"), F.count(F.when(F.col("v").isNull(), 1)).alias("below"),
+            F.percentile_approx("v", GRID, DEFAULT_ACCURACY).alias("q"),
+        )
+        found = {keys[r["k"]]: r for r in inside.collect()}
+        for k in keys:
+            i, j, lo, hi, target = left[k]
+            r = found.get(k)
+            if r is None or r["n"] <= MOST_VALUES or lo == hi or not r["below"] < target <= r["below"] + r["n"]:
+                done[k] = left.pop(k)
+                continue
+            at = (target - r["below"]) / r["n"] * (len(GRID) - 1)
+            new = r["q"][max(0, math.floor(at) - 1)], r["q"][min(len(GRID) - 1, math.ceil(at) + 1)]
+            left[k] = (i, j, *new, target)
+            if new == (lo, hi):
+                done[k] = left.pop(k)
+    return [done[k] for k in range(len(brackets))]
+
+
+def _search(df: DataFrame, cols: list[str], brackets: list[tuple], result: dict) -> list[tuple]:
+    """Resolve brackets in place; return those whose answer lay outside."""
+    if not brackets:
+        return []
+    counts = _marked(df, cols, brackets).groupBy("k", "target", "v").agg(F.count(F.lit(1)).alias("c"))
     running = Window.partitionBy("k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
+from larder.operators import quantiles
 from larder.operators.cleaning import clean, replace_outliers
 from larder.operators.quantiles import column_medians, exact_quantiles
 
@@ -98,7 +100,6 @@ def test_text_cells_read_as_numbers(spark):
 
 
 def test_exact_quantiles_on_random_columns(spark):
-    import random
 
     rng = random.Random(11)
     for trial in range(4):
@@ -110,3 +111,13 @@ def test_exact_quantiles_on_random_columns(spark):
         column = sorted(values)
         want = [column[max(1, math.ceil(p * n - 1e-9)) - 1] for p in probs]
         assert got == want, (trial, n, probs)
+
+
+def test_large_brackets_are_narrowed_first(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MOST_VALUES", 5)
+    rng = random.Random(9)
+    values = [rng.choice([0.0, rng.gauss(0, 1), rng.gauss(5, 100)]) for _ in range(4000)]
+    df = spark.createDataFrame([(v, -v) for v in values], "a DOUBLE, b DOUBLE")
+    got = quantiles.exact_quantiles(df, ["a", "b"], [0.1, 0.5, 0.93], accuracy=50)
+    for name, column in (("a", values), ("b", [-v for v in values])):
+        assert got[name] == [sorted(column)[math.ceil(p * 4000) - 1] for p in (0.1, 0.5, 0.93)]
