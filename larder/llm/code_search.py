@@ -2,14 +2,15 @@
 
 Codes are cut into segments, and each segment's value is a key to the codes that
 have it. A query looks up its own segments, then all values that differ in one
-bit, in two, and so on. After radius r in each of m segments, every code within
-m * (r + 1) - 1 bits of the query has been seen, so a query is done once its kth
-neighbour is that close.
+bit, in two, and so on. Once a of m segments have been searched up to radius r and
+the others up to r - 1, every code within m * r + a - 1 bits of the query has been
+seen, so a query is done once its kth neighbour is that close.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,9 @@ NEIGHBOURS = 10
 QUERY_STEP = 20
 #: Parts of the rows that share a code, from which the smallest ids are taken first.
 SALTS = 64
+#: Radius from which segments are searched one by one. Below it they hold few
+#: values, and all go together.
+SINGLE_RADIUS = 3
 
 
 def sign_code(vector: Column) -> Column:
@@ -42,6 +46,15 @@ def segments(n_codes: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
+def _steps(parts: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Radii with the segments to search next, from one up to before another."""
+    for radius in range(max(w for _, w in parts) + 1):
+        if radius < SINGLE_RADIUS:
+            yield radius, 0, len(parts)
+        else:
+            yield from ((radius, i, i + 1) for i in range(len(parts)))
+
+
 def _part(code: Column, first: int, width: int) -> Column:
     return F.shiftrightunsigned(code, first).bitwiseAND(F.lit((1 << width) - 1))
 
@@ -69,11 +82,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
     parts = segments(n_codes)
     cut = lambda code: F.array(*(F.struct(F.lit(i).alias("segment"), _part(F.col(code), *p).alias("key")) for i, p in enumerate(parts)))
     keyed = staged(index.select(F.inline(cut("code")), F.col("code").alias("found"), F.col("ids")[0].alias("first")), "code-search")
-    waiting = staged(queries.where(known).select(F.col("code").alias("query")).distinct(), "code-search")
+    waiting = staged(queries.where(known).where(F.lit(n_codes > 0)).select(F.col("code").alias("query")).distinct(), "code-search")
     best = done = None
     nearest_first = Window.partitionBy("query").orderBy("distance", "first")
-    for radius in range(max(w for _, w in parts) + 1):
-        flips = [(i, [sum(1 << b for b in bits) for bits in combinations(range(w), radius)]) for i, (_, w) in enumerate(parts)]
+    for radius, first, end in _steps(parts):
+        flips = [(i, [sum(1 << b for b in bits) for bits in combinations(range(parts[i][1]), radius)]) for i in range(first, end)]
         looked_up = [
             waiting.select(
                 "query", F.lit(i).alias("segment"), _part(F.col("query"), *parts[i]).alias("own"), F.explode(F.lit(masks).cast("array<bigint>")).alias("flip")
@@ -81,6 +94,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
             for i, masks in flips
             if masks
         ]
+        if not looked_up:
+            continue
         probes = looked_up[0]
         for more in looked_up[1:]:
             probes = probes.unionAll(more)
@@ -95,9 +110,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         if best is not None:
             seen = seen.unionAll(best)
         best = staged(seen.withColumn("n", F.row_number().over(nearest_first)).where(F.col("n") <= k).drop("n"), "code-search")
-        sure = len(parts) * (radius + 1) - 1
-        near = best.where(F.col("distance") <= sure).join(index, F.col("found") == F.col("code"))
-        near = near.groupBy("query").agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") >= min(k, n_rows)).select("query")
+        sure = len(parts) * radius + end - 1
+        near = best.join(index, F.col("found") == F.col("code")).groupBy("query").agg(
+            F.sum(F.when(F.col("distance") <= sure, F.size("ids")).otherwise(0)).alias("n"), F.count("*").alias("codes")
+        )
+        near = near.where((F.col("n") >= min(k, n_rows)) | (F.col("codes") == n_codes)).select("query")
         finished = staged(best.join(near, "query", "left_semi"), "code-search")
         done = finished if done is None else done.unionAll(finished)
         waiting = staged(waiting.join(near, "query", "left_anti"), "code-search")
