@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_digest
@@ -142,6 +142,27 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return keyed.repartition("mask", "bits").sortWithinPartitions("mask", "bits").mapInArrow(link, "a long, b long")
 
 
+def _groups(docs: DataFrame, text: str, doc_id: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's key and fingerprint, and for each fingerprint the least key of its group.
+
+    Fingerprints are the nodes of the graph, so a repeated id links nothing.
+    """
+    keyed = docs.select(_key(text, doc_id).alias("key"), F.col(text).alias("text"))
+    prints = staged(fingerprints(keyed, ["key"], "text", shingle_words), "simhash")
+    nodes = staged(prints.groupBy("fingerprint").agg(F.min("key").alias("key")), "simhash")
+    linked_prints = components(fingerprint_links(nodes.select("fingerprint", F.col("fingerprint").alias("id")), max_bits))
+    members = nodes.join(linked_prints.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+    members = members.select("fingerprint", "key", F.coalesce("component", "fingerprint").alias("component"))
+    least = members.groupBy("component").agg(F.min("key").alias("least"))
+    return prints, members.join(least, "component").select("fingerprint", "least")
+
+
+def _key(text: str, doc_id: str) -> Column:
+    """Orders rows by id, those without one last, and then by a hash of the text."""
+    number = F.col(doc_id).cast("long")
+    return F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.xxhash64(text).alias("hash"))
+
+
 def near_duplicates(
     docs: DataFrame,
     text: str = "text",
@@ -157,19 +178,26 @@ def near_duplicates(
     the graph, however many documents share them. Rows without an id are left
     out; a repeated id gives a row each time.
     """
-    named = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    prints = staged(fingerprints(named, ["id"], "text", shingle_words), "simhash")
-    nodes = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "simhash")
-    groups = components(fingerprint_links(nodes, max_bits))
-    roots = nodes.join(groups, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(roots, "fingerprint").select(F.col("id").alias(doc_id), "fingerprint", "component_id")
-
-
-def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **limits: int) -> DataFrame:
-    """The document with the smallest id of each group, with its columns as they were."""
-    groups = near_duplicates(docs, text, doc_id, **limits)
-    kept = groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id)
-    return docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id]).select(*(f"`{c}`" for c in docs.columns))
+    named = docs.where(F.col(doc_id).cast("long").isNotNull())
+    prints, roots = _groups(named, text, doc_id, shingle_words, max_bits)
+    return prints.join(roots, "fingerprint").select(F.col("key.id").alias(doc_id), "fingerprint", F.col("least.id").alias("component_id"))
+
+
+def keep_one_of_each(
+    docs: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """The document with the smallest id of each group, with its columns as they were.
+
+    Where different texts of a group repeat that id, the smallest hash decides. A
+    document without an id is kept if no document of its group has one.
+    """
+    _, roots = _groups(docs, text, doc_id, shingle_words, max_bits)
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("doc"), _key(text, doc_id).alias("key"))
+    return rows.join(roots.select(F.col("least").alias("key")), "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def near_duplicate_report(spark: SparkSession, base: str) -> DataFrame:

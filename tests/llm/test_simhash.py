@@ -55,6 +55,14 @@ def test_documents_are_grouped_as_all_pairs_would(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_one_of_each_text_stays_without_ids_and_with_repeated_ones(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(str(rng.randrange(10**6)) for _ in range(40)) for _ in range(3))
+    rows = [(1, a), (1, b), (1, a), (5, a), (6, b), (None, c), (None, c), (None, a)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c)], key=str)
+
+
 def test_sparks_hash_is_the_one_used(spark):
     assert spark.range(1).select(F.xxhash64(F.lit("of thé"))).first()[0] % 2**64 == xxh64_intdigest("of thé".encode(), 42)
 
