@@ -37,17 +37,47 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
-#: Elements, and words of class, id or role, that mark what is not main text.
+#: Elements, and whole names in class, id or role, that mark what is not main text.
 ASIDE = frozenset("nav aside footer form button dialog menu".split())
 ASIDE_WORDS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|"
-    r"menu|nav|navbar|navigation|newsletter|notice|popup|promo|promotion|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?![a-z])",
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|"
+    r"menu|nav|navbar|navigation|newsletter|notice|popup|promo|promotion|related|share|sharing|sidebar|social|sponsor\w*|subscribe)",
     re.I,
 )
+NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 MAIN, OTHER, NEVER = 2, 1, 0
 
 
+def _named_aside(attributes: str) -> bool:
+    return any(ASIDE_WORDS.fullmatch(name) for values in NAMES.findall(attributes) for name in "".join(values).split())
+
+
+def _around_articles(tags: list[re.Match]) -> set[int]:
+    """Where the elements start that contain an article."""
+    found: set[int] = set()
+    still_open: list[tuple[str, int]] = []
+    count: dict[str, int] = {}
+    for tag in tags:
+        name = (tag["name"] or "").lower()
+        if not name or name in VOID or name in INLINE or name == "p":
+            continue
+        if not tag["close"]:
+            if name in ARTICLE:
+                for _, start in reversed(still_open):
+                    if start in found:
+                        break
+                    found.add(start)
+            still_open.append((name, tag.start()))
+            count[name] = count.get(name, 0) + 1
+        elif count.get(name):
+            closed = ""
+            while closed != name:
+                closed = still_open.pop()[0]
+                count[closed] -= 1
+    return found
+
+
 def page_lines(page: str) -> list[tuple[int, str]]:
     """The page's lines of text in order, each with whether it is inside an
     article (MAIN), in an element that never holds main text (NEVER), or neither."""
@@ -63,7 +93,9 @@ def page_lines(page: str) -> list[tuple[int, str]]:
             parts.clear()
 
     at = 0
-    for tag in TOKEN.finditer(page):
+    tags = list(TOKEN.finditer(page))
+    around = _around_articles(tags)
+    for tag in tags:
         if tag.start() > at:
             parts.append(page[at : tag.start()])
         at = tag.end()
@@ -86,7 +118,7 @@ def page_lines(page: str) -> list[tuple[int, str]]:
                     aside = ""
         elif tag["close"]:
             articles -= name in ARTICLE and articles > 0
-        elif name in ASIDE or name == "header" and not articles or name not in ("html", "body") and ASIDE_WORDS.search(tag["attributes"]):
+        elif name in ASIDE or name == "header" and not articles or name not in ("html", "body", *ARTICLE) and tag.start() not in around and _named_aside(tag["attributes"]):
             if name not in INLINE:
                 aside, depth = name, 1
         else:

@@ -57,6 +57,12 @@ def test_shared_and_outer_lines_go_and_the_article_stays(spark):
     ]
 
 
+def test_layout_classes_do_not_hide_the_article():
+    text = "<div class='content no-sidebar'><p>One</p></div><div class='sidebar'><article class='post comments-open share'><p>Two</p></article></div>"
+    shown = [line for kind, line in page_text.page_lines(text + "<div class='left sidebar'>Three</div>") if kind != page_text.NEVER]
+    assert shown == ["One", "Two"]
+
+
 def test_long_pages_and_none(spark):
     long = "<p>" * 50_000 + "<a b='" * 20_000 + "<!--" * 20_000
     df = spark.createDataFrame([(1, "http://a.example/1", long), (2, "http://a.example/2", "<p>x " * 90_000)], "page_id int, url string, html string")
