@@ -13,7 +13,7 @@ import html
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
@@ -168,43 +168,56 @@ def _text(page: bytes | None) -> str:
     return (page or b"").decode("utf-8", "replace")
 
 
-def _neighbours(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two pages' outer lines for every folder of a host, and for every host.
+def _neighbours(pages: DataFrame) -> DataFrame:
+    """For each host and page (by the hash `mark`), `other`: the outer lines of a page with a near path.
 
-    A page is compared with one of them that is not itself. Two candidates a
-    folder do, however many pages a folder or a host has.
+    Pages stand in order of their paths, in ranges that tasks share out however
+    many pages a host has; the ends of ranges meet those of the next ones. Of the
+    pages next to it that share a line with it, a page gets the one with most
+    folders in common.
     """
     lines = StructType([StructField("lines", ArrayType(LongType()))])
     prepare = lambda: lambda texts: [pa.array([_line_ids(page_lines(_text(t))) for t in texts], pa.list_(pa.int64()))]
-    rows = map_texts(pages.where("host is not null"), prepare, lines, "page", ["id", "host", "folder"])
-    one = lambda pick: pick(F.struct("id", "lines"), F.struct("path_order", "id"))
-    rows = rows.withColumn("path_order", F.col("folder"))
-    folders = staged(rows.groupBy("host", "folder").agg(one(F.min_by).alias("first"), one(F.max_by).alias("last")), "page-text")
-    hosts = folders.groupBy("host").agg(F.min_by("first", "folder").alias("host_first"), F.max_by("last", "folder").alias("host_last"))
-    return folders, staged(hosts, "page-text")
-
-
-def main_text(pages: DataFrame, page: str = "html", url: str = "url", page_id: str = "page_id") -> DataFrame:
+    rows = map_texts(pages.where("host is not null"), prepare, lines, "page", ["host", "path", "mark"])
+    rows = staged(rows.withColumn("content", F.col("mark")), "page-text")
+    here = F.struct("path", "mark", "lines")
+    each = rows.groupBy("host", "content").agg(F.min(here).alias("one")).select("host", "content", "one.*")
+    each = staged(each.repartitionByRange("host", "path", "mark").withColumn("part", F.spark_partition_id()), "page-text")
+    ranges = Window.partitionBy("host").orderBy("part")
+    ends = each.groupBy("host", "part").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    ends = ends.select("host", "part", F.lag("last").over(ranges).alias("o4"), F.lead("first").over(ranges).alias("o5"))
+    order = Window.partitionBy("host", "part").orderBy("path", "mark")
+    beside = [pick(here, n).over(order).alias(f"o{k}") for k, (pick, n) in enumerate(((F.lag, 1), (F.lead, 1), (F.lag, 2), (F.lead, 2)))]
+    near = each.select("*", *beside).join(ends, ["host", "part"])
+
+    def candidate(k: int) -> Column:
+        theirs = F.col(f"o{k}")
+        folder = lambda i: F.concat(F.call_function("substring_index", F.col("path"), F.lit("/"), i), F.lit("/"))
+        common = F.size(F.filter(F.array(*map(F.lit, range(2, 12))), lambda i: theirs["path"].startswith(folder(i))))
+        return F.when(F.arrays_overlap(theirs["lines"], "lines"), F.struct(common.alias("common"), F.lit(-k).alias("rank"), theirs["lines"].alias("lines")))
+
+    others = near.select("host", "content", F.greatest(*map(candidate, range(6)))["lines"].alias("other"))
+    return rows.select("host", "mark", "content").distinct().join(others, ["host", "content"]).select("host", "mark", "other")
+
+
+def main_text(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
     """Each page's columns but `page`, with `text`: its main lines, joined by line breaks.
 
     Character references are decoded, white space in a line is one space. A null
     or empty page has an empty text. A page without a readable URL, or alone on
     its host, has no neighbour and loses no shared lines. Repeated rows each give
-    their text; neighbours are pages with another id.
+    their text; a page is no neighbour of its copies.
     """
     address = F.col(url)
     path = F.coalesce(F.try_parse_url(address, F.lit("PATH")), F.lit(""))
     rows = pages.select(
         F.struct(*(f"`{c}`" for c in pages.columns if c != page)).alias("doc"),
         F.col(page).alias("page"),
-        F.col(page_id).cast("string").alias("id"),
         F.lower(F.try_parse_url(address, F.lit("HOST"))).alias("host"),
-        F.regexp_replace(path, "[^/]*/?$", "").alias("folder"),
+        path.alias("path"),
+        F.xxhash64(page).alias("mark"),
     )
-    folders, hosts = _neighbours(rows)
-    others = F.array("first", "last", "host_first", "host_last")
-    other = F.get(F.filter(others, lambda o: o["id"] != F.col("id")), F.lit(0))["lines"]
-    paired = rows.join(folders, ["host", "folder"], "left").join(hosts, "host", "left").select("doc", "page", other.alias("other"))
+    paired = rows.join(_neighbours(rows), ["host", "mark"], "left").select("doc", "page", "other")
 
     def extract(batches):
         for batch in batches:

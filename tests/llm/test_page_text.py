@@ -57,6 +57,17 @@ def test_shared_and_outer_lines_go_and_the_article_stays(spark):
     ]
 
 
+def texts_of(spark, pages):
+    return {r.url: r.text for r in page_text.main_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+
+
+def test_a_page_meets_the_nearest_path(spark):
+    sections = {"aaa/x": "", "news/a": "<p>News desk</p>", "news/b": "<p>News desk</p>", "zzz/x": ""}
+    got = texts_of(spark, [(f"http://a.example/{s}/index.html", f"<p>Site</p>{notice}<p>Text of {s}</p>") for s, notice in sections.items()])
+    assert got["http://a.example/news/a/index.html"] == "Text of news/a"
+    assert got["http://a.example/news/b/index.html"] == "Text of news/b"
+
+
 def test_layout_classes_do_not_hide_the_article():
     text = "<div class='content no-sidebar'><p>One</p></div><div class='sidebar'><article class='post comments-open share'><p>Two</p></article></div>"
     shown = [line for kind, line in page_text.page_lines(text + "<div class='left sidebar'>Three</div>") if kind != page_text.NEVER]
