@@ -164,6 +164,11 @@ def _line_ids(lines: list[tuple[int, str]]) -> list[int]:
     return [xxh64_intdigest(line.encode("utf-8", "replace")) >> 1 for kind, line in lines if kind != MAIN]
 
 
+def _content(lines: list[tuple[int, str]]) -> int:
+    """Equal for pages that are copies but for what never is main text."""
+    return xxh64_intdigest("\n".join(line for kind, line in lines if kind != NEVER).encode("utf-8", "replace")) >> 1
+
+
 def _text(page: bytes | None) -> str:
     return (page or b"").decode("utf-8", "replace")
 
@@ -174,12 +179,19 @@ def _neighbours(pages: DataFrame) -> DataFrame:
     Pages stand in order of their paths, in ranges that tasks share out however
     many pages a host has; the ends of ranges meet those of the next ones. Of the
     pages next to it that share a line with it, a page gets the one with most
-    folders in common.
+    folders in common. Pages with the same content stand there once, so that a copy
+    never deletes the text of another.
     """
-    lines = StructType([StructField("lines", ArrayType(LongType()))])
-    prepare = lambda: lambda texts: [pa.array([_line_ids(page_lines(_text(t))) for t in texts], pa.list_(pa.int64()))]
-    rows = map_texts(pages.where("host is not null"), prepare, lines, "page", ["host", "path", "mark"])
-    rows = staged(rows.withColumn("content", F.col("mark")), "page-text")
+    made = StructType([StructField("lines", ArrayType(LongType())), StructField("content", LongType())])
+
+    def prepare():
+        def compute(texts: list[bytes | None]) -> list[pa.Array]:
+            found = [page_lines(_text(t)) for t in texts]
+            return [pa.array([_line_ids(lines) for lines in found], pa.list_(pa.int64())), pa.array(map(_content, found), pa.int64())]
+
+        return compute
+
+    rows = staged(map_texts(pages.where("host is not null"), prepare, made, "page", ["host", "path", "mark"]), "page-text")
     here = F.struct("path", "mark", "lines")
     each = rows.groupBy("host", "content").agg(F.min(here).alias("one")).select("host", "content", "one.*")
     each = staged(each.repartitionByRange("host", "path", "mark").withColumn("part", F.spark_partition_id()), "page-text")

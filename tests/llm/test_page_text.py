@@ -68,6 +68,13 @@ def test_a_page_meets_the_nearest_path(spark):
     assert got["http://a.example/news/b/index.html"] == "Text of news/b"
 
 
+def test_copies_do_not_delete_each_other(spark):
+    copies = [(f"http://{host}.example/en/{i}", f"<p>Site</p><p>Story</p><footer>{i}</footer>") for host in "ab" for i in range(4)]
+    got = texts_of(spark, [*copies, ("http://a.example/en/9", "<p>Site</p><p>Other</p>")])
+    assert {got[url] for url, _ in copies[:4]} == {"Story"}
+    assert {got[url] for url, _ in copies[4:]} == {"Site\nStory"}
+
+
 def test_layout_classes_do_not_hide_the_article():
     text = "<div class='content no-sidebar'><p>One</p></div><div class='sidebar'><article class='post comments-open share'><p>Two</p></article></div>"
     shown = [line for kind, line in page_text.page_lines(text + "<div class='left sidebar'>Three</div>") if kind != page_text.NEVER]
