@@ -68,7 +68,7 @@ PATTERNS = (
         "secret",
         False,
         "[=:]",
-        r"(?<![A-Za-z])(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[A-Za-z0-9_/+-]{8,512}+",
+        r"(?<![A-Za-z])(?i:password|passwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[A-Za-z0-9_/+-]{8,}+",
     ),
 )
 

@@ -62,3 +62,9 @@ def test_masking_keeps_columns_and_counts_code_points(spark):
     assert masked.columns == docs.columns
     assert sorted(map(tuple, masked.collect())) == [("", 2), ("𝒳é [CARD], [EMAIL]!", 1)]
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_a_long_secret_is_masked_to_its_end(spark):
+    key = "a1B2c3D4" * 500  # made up for the test
+    docs = spark.createDataFrame([(1, f"login with password={key} today")], "doc_id int, text string")
+    assert personal_data.mask_personal_data(docs).first().text == "login with [SECRET] today"
