@@ -24,7 +24,7 @@ from larder.operators.versions import latest_versions
 from larder.sources.records import write_json_lines
 from larder.sources.stores import VersionedTable
 from larder.sources.tables import ASSIGNMENTS, DOCS, EXPORT, feature_names, read_table
-from larder.workspace import run_folder
+from larder.workspace import run_folder, temporary_tables
 
 SWEEP_KS = list(range(2, 15))
 
@@ -126,8 +126,9 @@ def train_model(spark: SparkSession, base: str) -> DataFrame:
 def fit_kmeans(spark: SparkSession, base: str) -> DataFrame:
     """k-means (k=5) on the standardised training table from the export."""
     training = clean_training(spark, base, exact=True)
-    _, _, scaled = models.standardise(spark, training.repaired, training.features, (), "fit_kmeans")
-    best, _ = fit_best(scaled, models.K, SEEDS, SCALED)
+    with temporary_tables(spark):
+        _, _, scaled = models.standardise(spark, training.repaired, training.features, (), "fit_kmeans")
+        best, _ = fit_best(scaled, models.K, SEEDS, SCALED)
     return models.centre_rows(spark, best)
 
 
@@ -138,8 +139,8 @@ def _scaled_mart(spark: SparkSession, base: str, job: str):
 
 def kmeans_best_of_seeds(spark: SparkSession, base: str) -> DataFrame:
     """Fits with seeds 42, 43 and 44; the centres of the cheapest."""
-    scaled = _scaled_mart(spark, base, "best_of_seeds")
-    best, _ = fit_best(scaled, models.K, SEEDS, SCALED)
+    with temporary_tables(spark):
+        best, _ = fit_best(_scaled_mart(spark, base, "best_of_seeds"), models.K, SEEDS, SCALED)
     rows = [(best.seed, i, int(best.sizes.get(i, 0)), best.cost, c) for i, c in enumerate(best.centres)]
     return spark.createDataFrame(rows, "seed INT, cluster INT, n_rows BIGINT, cost DOUBLE, center ARRAY<DOUBLE>")
 

@@ -20,7 +20,7 @@ product, keyed by barcode.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +41,17 @@ from larder.operators.cleaning import (
 from larder.operators.quantiles import column_medians
 from larder.operators.slicing import materialize_slices
 from larder.operators.versions import latest_versions
+from larder.sources.retention import RetainedVersions
 from larder.sources.docs import nutrient_frame, parse_product_docs
 from larder.sources.tables import DOCS, EXPORT, feature_names, nutrient_columns, read_table, table_path
-from larder.workspace import checkpoint_root, finished, staged
+from larder.workspace import checkpoint_root, finished, staged, temporary_tables
 
 
 #: Part of every stored table's key. Raise it when a cleaning rule changes, so
 #: that tables cleaned by the old rule are not used again.
 RULES = 2
+#: Import times up to which the earlier versions of a growing mart reach.
+VERSION_DATES = (datetime(2026, 4, 1, tzinfo=timezone.utc), datetime(2026, 7, 1, tzinfo=timezone.utc))
 #: Position of the export's first nutrient column; the others follow it.
 FIRST_NUTRIENT = 88
 
@@ -229,6 +232,51 @@ def export_to_mart(spark: SparkSession, base: str) -> DataFrame:
     return export_mart(spark, base, exact=True).repaired
 
 
+def build_version(versions: RetainedVersions, mart: DataFrame, features: list[str]) -> int:
+    """Clean a mart's input with medians of its own and store it in slices as the next version."""
+    with temporary_tables(versions.spark):
+        cleaned = clean(mart, features, keep=("_id",), exact=True, stage=_stage("mart_version"))
+        return versions.add(lambda path: materialize_slices(cleaned.repaired, path))
+
+
+def version_totals(versions: RetainedVersions, column: str) -> list[tuple[int, int, float]]:
+    """(version, rows, sum of a column) of each version in storage, as read from there."""
+    totals = []
+    for version in versions.stored():
+        rows = versions.spark.read.schema(f"`{column}` DOUBLE").parquet(versions.path(version))
+        totals.append((version, *rows.agg(F.count("*"), F.coalesce(F.sum(q(column)), F.lit(0.0))).first()))
+    return totals
+
+
+def mart_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Which marts are stored while the collection grows and two readers come and go.
+
+    The mart is built from the documents before each of VERSION_DATES, then
+    from all. The first reader keeps the first mart until all are built; the second
+    leaves the second mart before the third is built. One row per moment
+    (after each build, and after the first reader left) and stored version.
+    """
+    features = feature_names(spark, base)
+    versions = RetainedVersions(spark, "mart_versions")
+    seen = []
+
+    def build(before: datetime | None) -> int:
+        return build_version(versions, mart_input(spark, base, features, before), features)
+
+    def look(moment: int) -> None:
+        seen.extend((moment, *total) for total in version_totals(versions, "energy_100g"))
+
+    first, second = VERSION_DATES
+    with versions.reading(build(first)):
+        look(1)
+        with versions.reading(build(second)):
+            look(2)
+        build(None)
+        look(3)
+    look(4)
+    return spark.createDataFrame(seen, "moment INT, version INT, products BIGINT, energy_total DOUBLE")
+
+
 # ----- the same results stated as DuckDB SQL, used by the tests --------------------------
 
 # Mart cells in long form (_id, column_name, position, v): documents that are

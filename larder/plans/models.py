@@ -28,7 +28,7 @@ from larder.operators.features import FEATURES, SCALED, as_array, assembler, fit
 from larder.operators.kmeans import CLUSTER, SEEDS, Fit, fit_best
 from larder.plans.marts import clean_mart
 from larder.sources.tables import feature_names
-from larder.workspace import checkpoint_root, run_folder
+from larder.workspace import checkpoint_root, staged, temporary_tables
 
 K = 5
 TRAINING_SCHEMA = "version INT, folder STRING, seed INT, k INT, cost DOUBLE"
@@ -67,9 +67,7 @@ def standardise(spark: SparkSession, mart: DataFrame, features: list[str], keep:
     assembled = asm.transform(mart.select(*keep, *[F.col(f"`{f}`") for f in features]))
     scaler_model = fit_scaler(assembled)
     scaled = scaler_model.transform(assembled).select(*keep, SCALED)
-    path = f"{run_folder(spark, job)}/scaled"
-    scaled.write.mode("overwrite").parquet(path)
-    return asm, scaler_model, spark.read.parquet(path)
+    return asm, scaler_model, staged(scaled, job)
 
 
 def train(spark: SparkSession, base: str, path: str | None = None, seeds=SEEDS, k: int = K,
@@ -80,8 +78,9 @@ def train(spark: SparkSession, base: str, path: str | None = None, seeds=SEEDS,
     """
     features = feature_names(spark, base)
     cleaned = mart or clean_mart(spark, base, exact=True, features=features)
-    asm, scaler_model, scaled = standardise(spark, cleaned.repaired, features, ("_id",), "train")
-    best, _ = fit_best(scaled, k, seeds, SCALED)
+    with temporary_tables(spark):
+        asm, scaler_model, scaled = standardise(spark, cleaned.repaired, features, (), "train")
+        best, _ = fit_best(scaled, k, seeds, SCALED)
     model = PipelineModel(stages=[asm, scaler_model, best.model])
     path = path or model_folder(spark, base)
     version, _ = _latest(spark, path)

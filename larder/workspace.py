@@ -12,12 +12,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Folders that this process made, the only ones it may delete.
+_made: set[str] = set()
+#: Folders of the tables staged since temporary_tables() was entered.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session.
@@ -52,7 +60,38 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/larder/{job}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/larder/{job}/{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of run_folder(), or one inside it, through its file system.
+
+    Refuses any folder that this process did not make.
+    """
+    if not any(folder == made or folder.startswith(f"{made}/") for made in _made) or ".." in folder.split("/"):
+        raise ValueError(f"{folder} was not made by this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _made.discard(folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``staged`` writes within the block when it ends.
+
+    For jobs whose result no longer reads them by then: it has been written or
+    collected.
+    """
+    folders: list[str] = []
+    outer = _temporary.set(folders)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in folders:
+            discard(spark, folder)
 
 
 def finished(spark: SparkSession, path: str) -> bool:
@@ -70,9 +109,13 @@ def staged(df, job: str):
     Used where a wide, expensive-to-derive table (parsed JSON, typed text
     cells) feeds several passes: each pass then scans plain Parquet columns,
     and the lineage is cut, so a lost executor re-reads files instead of
-    recomputing the parse.
+    recomputing the parse. Within ``temporary_tables`` the table goes when the
+    block ends; else it stays for whoever reads the result.
     """
     spark = df.sparkSession
-    path = f"{run_folder(spark, job)}/table"
+    folder = run_folder(spark, job)
+    path = f"{folder}/table"
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(folder)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
