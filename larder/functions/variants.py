@@ -25,6 +25,18 @@ def last_values(fields: Column) -> Column:
     return F.when(F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields), unique).otherwise(fields)
 
 
+def from_text(value: Column) -> Column:
+    """The VARIANT of a JSON value that was read as text, without its quotes.
+
+    A text that reads as a number becomes one. An object or array that VARIANT
+    can't hold becomes an empty one: its kind is kept, its content is not.
+    """
+    bare = value.rlike(r"(?s)^(-?[0-9.]+([eE][+-]?[0-9]+)?|true|false|[\[{].*)$")
+    empty = F.when(value.startswith("{"), F.parse_json(F.lit("{}"))).when(value.startswith("["), F.parse_json(F.lit("[]")))
+    read = F.coalesce(F.when(bare, F.try_parse_json(value)), empty, value.cast("variant"))
+    return F.when(value.isNull(), F.parse_json(F.lit("null"))).otherwise(read)
+
+
 def is_number(value: Column) -> Column:
     """True for a JSON number, whatever its size."""
     kind = F.schema_of_variant(value)

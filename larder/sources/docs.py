@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import nan_text, reads_as_number
-from larder.functions.variants import is_number, is_text, last_values, number_of, starts_with, text_of
+from larder.functions.variants import from_text, is_number, is_text, last_values, number_of, starts_with, text_of
 
 
 def with_object(df: DataFrame, body: str = "body", name: str = "doc") -> DataFrame:
@@ -23,7 +23,9 @@ def with_object(df: DataFrame, body: str = "body", name: str = "doc") -> DataFra
     result from repeating the parse below it.
     """
     alone = F.concat(F.lit("["), F.col(body), F.lit("]"))
-    parsed = F.when(starts_with(F.col(body), "{"), F.from_json(alone, "array<map<string,variant>>"))
+    # VARIANT values can't hold an object that repeats a key; text can.
+    texts = F.transform(F.from_json(alone, "array<map<string,string>>"), lambda fields: F.transform_values(last_values(fields), lambda _, v: from_text(v)))
+    parsed = F.when(starts_with(F.col(body), "{"), F.coalesce(F.from_json(alone, "array<map<string,variant>>"), texts))
     rows = df.select("*", F.explode(F.array(parsed)).alias("_objects"))
     fields = F.when(F.size("_objects") == 1, last_values(F.col("_objects")[0]))
     return rows.select(*[f"`{c}`" for c in df.columns], F.explode(F.array(fields)).alias(name))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.variants import last_values, starts_with
+from larder.functions.variants import starts_with
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 RECORD_SCHEMA = "_id STRING, cluster INT"
@@ -54,9 +54,11 @@ def with_verdicts(posts: DataFrame) -> DataFrame:
     out = posts.select("*", F.explode(F.array(F.when(is_array, F.try_parse_json(alone)))).alias("_whole"))
     whole = F.col("_whole")
     elements = F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "array<variant>"))
-    # VARIANT objects can't repeat a field; maps can.
-    maps = F.when(is_array & whole.isNull(), F.from_json(alone, "array<array<map<string,variant>>>"))
-    objects = F.transform(F.array(maps), lambda m: F.when(F.size(m) == 1, F.transform(m[0], lambda r: F.to_variant_object(last_values(r)))))[0]
+    # VARIANT can't hold an object that repeats a key, at any depth. Such posts are read as
+    # texts first, and of each object only the two fields that count.
+    texts = F.when(is_array & whole.isNull(), F.from_json(alone, "array<array<string>>"))
+    record = lambda text: F.when(text.startswith("{"), F.to_variant_object(F.from_json(text, "_id variant, cluster variant")))
+    objects = F.when(F.size(texts) == 1, F.transform(texts[0], record))
     out = out.select("*", F.explode(F.array(F.transform(F.coalesce(elements, objects), _record))).alias("_records")).drop("_whole")
     recs = F.col("_records")
     ids = F.size(F.array_distinct(F.transform(recs, lambda r: r["_id"])))

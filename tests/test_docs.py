@@ -17,6 +17,7 @@ BODIES = {
     "large": ('{"a": 1E400, "b": true, "c": [1]}', [math.inf, None, None]),
     "texts": ('{"a": "n/a", "b": "NaN", "c": "12\u0085"}', [None, None, None]),
     "empty": ("{}", [None, None, None]),
+    "nested": ('{"a": 1, "b": " 2.5", "x": {"y": 1, "y": 2}, "a": 3, "c": {"y": 1, "y": 2}}', [3.0, 2.5, None]),
 }
 NO_OBJECTS = ["[1]", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', "3", "", " ", None, '"{}"']
 
@@ -34,12 +35,13 @@ def test_one_object_parses_whatever_surrounds_or_repeats(spark):
 def test_only_text_that_is_no_number_is_a_problem(spark):
     parsed = parse_product_docs(_docs(spark))
     got = {tuple(r) for r in field_problems(parsed, ["a", "b", "c"]).collect()}
-    assert got == {("large", "b"), ("large", "c"), ("texts", "a"), ("texts", "c")}
+    assert got == {("large", "b"), ("large", "c"), ("texts", "a"), ("texts", "c"), ("nested", "c")}
 
 
 def test_a_filter_on_the_result_does_not_parse_again(spark):
     parsed = with_object(_docs(spark)).where("doc is not null and size(doc) > 1")
-    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    # Once as VARIANT values, and as texts where that fails.
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
 
 
 def test_posts_with_space_and_repeated_extra_fields(spark):
@@ -48,11 +50,13 @@ def test_posts_with_space_and_repeated_extra_fields(spark):
         '[{"_id": "b", "cluster": 2, "x": 1, "x": 2}, {"_id": "c", "cluster": 0}]',
         '[{"_id": "d", "cluster": 1}] x',
         '[{"_id": "e", "cluster": 1, "cluster": "2"}]',
+        '[{"_id": "f", "cluster": 3, "x": {"y": 1, "y": 2}}, {"_id": "g", "_id": "h", "cluster": 4}]',
+        '[{"_id": "i", "cluster": 3, "x": [{"y": 1, "y": 2}]}, 5]',
     ]
     posts = spark.createDataFrame([(i, 0, None, b) for i, b in enumerate(bodies)], "post_id BIGINT, slice_index INT, received_at TIMESTAMP, body STRING")
     checked = checked_posts(posts)
-    assert {r["post_id"]: r["reason"] for r in checked.collect()} == {0: None, 1: None, 2: "not_array", 3: "bad_record"}
-    assert sorted(r["_id"] for r in valid_records(checked).collect()) == ["a", "b", "c"]
+    assert {r["post_id"]: r["reason"] for r in checked.collect()} == {0: None, 1: None, 2: "not_array", 3: "bad_record", 4: None, 5: "bad_record"}
+    assert sorted(r["_id"] for r in valid_records(checked).collect()) == ["a", "b", "c", "f", "h"]
 
 
 def test_line_ends_beyond_ascii_are_not_white_space(spark):
