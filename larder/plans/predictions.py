@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from larder.operators.ordering import prior_max
+from larder.plans.marts import fingerprint
+from larder.sources.bucketed import BucketedStore
 from larder.sources.posts import records_of, with_verdicts
 from larder.sources.stores import VersionedTable
-from larder.sources.tables import ASSIGNMENTS, POSTS, read_table
-from larder.workspace import run_folder
+from larder.sources.tables import ASSIGNMENTS, POSTS, read_table, table_path
+from larder.workspace import checkpoint_root, run_folder
 
 
 def checked_posts(posts: DataFrame) -> DataFrame:
@@ -80,20 +83,30 @@ def rejected_posts(spark: SparkSession, base: str) -> DataFrame:
 def receive_predictions(spark: SparkSession, base: str) -> DataFrame:
     """The cluster store after applying all valid posts to the stored assignments.
 
-    The result is committed as a new version of a store under the session's
-    checkpoint folder, together with the rejected posts; the returned frame
-    reads the committed store back.
+    The assignments are stored in buckets once. Each run starts a store from
+    them, adds the clusters that the posts bring, and keeps the rejected posts;
+    the returned frame reads the store back.
     """
     checked = checked_posts(read_table(spark, base, POSTS))
     folder = run_folder(spark, "cluster_store")
     VersionedTable(spark, f"{folder}/rejected").commit(
         checked.where(F.col("reason").isNotNull()).select("post_id", "reason")
     )
-    store = VersionedTable(spark, f"{folder}/store")
-    store.commit(apply_posts(read_table(spark, base, ASSIGNMENTS), checked))
+    store = stored_assignments(spark, base).branch(f"{folder}/store")
+    store.upsert(latest_clusters(valid_records(checked)))
     return store.read()
 
 
+def stored_assignments(spark: SparkSession, base: str) -> BucketedStore:
+    """The given cluster assignments in buckets by ``_id``, written once for the same files."""
+    key = fingerprint(spark, [table_path(base, ASSIGNMENTS)])
+    schema = StructType().add("_id", StringType()).add("cluster", IntegerType())
+    store = BucketedStore(spark, f"{checkpoint_root(spark)}/larder/assignments/{key}", "_id", schema)
+    if not store.exists():
+        store.load(read_table(spark, base, ASSIGNMENTS).select("_id", F.col("cluster").cast("int")))
+    return store
+
+
 def upsert_change_summary(spark: SparkSession, base: str) -> DataFrame:
     """How many ids applying the posts inserts, changes, leaves unchanged or leaves untouched."""
     checked = checked_posts(read_table(spark, base, POSTS))

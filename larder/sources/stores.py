@@ -112,24 +112,27 @@ class VersionedTable:
         return reader.parquet(*paths)
 
     # ----- write ---------------------------------------------------------
-    def commit(self, df: DataFrame, tag: str | None = None, slices: list[int] | None = None) -> int:
+    def commit(self, df: DataFrame, tag: str | None = None, slices: list[int] | None = None,
+               tags: dict[int, str] | None = None) -> int:
         """Write ``df`` as the new content of ``slices`` (all slices when None).
 
         Rows must belong to the given slices (with one target slice this is
-        the caller's promise, not checked). Returns the commit number.
+        the caller's promise, not checked). ``tags`` gives slices tags of their own; all
+        are published at once. Returns the commit number.
         """
+        tags = tags or {}
         commit = self.last_commit() + 1
         folder = f"{self.root}/data/c{commit:08d}"
         targets = list(range(self.n_slices)) if slices is None else sorted(set(slices))
         if self.n_slices == 1:
             df.write.mode("overwrite").parquet(folder)
-            rows = [(commit, 0, folder, tag, "replace")]
+            rows = [(commit, 0, folder, tags.get(0, tag), "replace")]
         elif len(targets) == 1:
             # One slice: write its folder directly; an empty result still
             # leaves a readable, schema-only folder.
             path = f"{folder}/_slice={targets[0]}"
             df.write.mode("overwrite").parquet(path)
-            rows = [(commit, targets[0], path, tag, "replace")]
+            rows = [(commit, targets[0], path, tags.get(targets[0], tag), "replace")]
         else:
             tagged = df.withColumn("_slice", slice_of(F.col(self.key), self.n_slices)).hint("rebalance", "_slice")
             tagged.write.mode("overwrite").partitionBy("_slice").parquet(folder)
@@ -137,7 +140,7 @@ class VersionedTable:
             stray = written - set(targets)
             if stray:
                 raise ValueError(f"rows for slices {sorted(stray)} outside the committed slices")
-            rows = [(commit, s, f"{folder}/_slice={s}" if s in written else None, tag, "replace") for s in targets]
+            rows = [(commit, s, f"{folder}/_slice={s}" if s in written else None, tags.get(s, tag), "replace") for s in targets]
         self._append_log(rows)
         return commit
 
@@ -147,9 +150,9 @@ class VersionedTable:
         except AnalysisException:
             return set()
 
-    def mark(self, tag: str) -> None:
-        """Log a progress tag without changing any slice."""
-        self._append_log([(self.last_commit() + 1, None, None, tag, "mark")])
+    def mark(self, *tags: str) -> None:
+        """Log progress tags without changing any slice."""
+        self._append_log([(self.last_commit() + 1, None, None, tag, "mark") for tag in tags])
 
     def append(self, df: DataFrame, tag: str | None = None) -> int:
         """Add the rows of ``df`` without rewriting what is stored (unsliced tables only)."""
