@@ -16,7 +16,9 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.kmeans import CLUSTER, fit_many
+from larder.operators.joint import best_fits, coreset, silhouettes
+from larder.operators.kmeans import CLUSTER
+from larder.workspace import staged
 
 
 def silhouette(scored: DataFrame, features_col: str, cluster_col: str = CLUSTER) -> tuple[float, int]:
@@ -39,28 +41,16 @@ def silhouette_of(scored: DataFrame, features_col: str, cluster_col: str) -> flo
 def sweep(df: DataFrame, ks: Sequence[int], seeds: Sequence[int], features_col: str, with_silhouette: bool):
     """One kept fit per k: (k, centres, wssse, silhouette or None).
 
-    Each k is fitted with every seed (up to eight fits at a time) and the fit with the
-    lowest cost is kept, ties to the first seed, so no k is reported from a
-    poor local optimum.
+    Each k is fitted with every seed on one weighted sample, and the fit that costs
+    least over all rows is kept, so no k is reported from a poor local optimum.
+    The number of passes over ``df`` does not depend on ks or seeds.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _sweep(df, ks, list(seeds), features_col, with_silhouette)
+        sample = staged(coreset(df, features_col), "coreset").persist(StorageLevel.MEMORY_AND_DISK)
+        fits = best_fits(df, features_col, sample, ks, seeds)
+        sample.unpersist()
+        scores = silhouettes(df, features_col, fits) if with_silhouette else [None] * len(fits)
+        return [(k, len(f.points), f.cost, s) for k, f, s in zip(ks, fits, scores)]
     finally:
         df.unpersist()
-
-
-def _sweep(df: DataFrame, ks: Sequence[int], seeds: list[int], features_col: str, with_silhouette: bool):
-    fits = fit_many(df, [(k, s) for k in ks for s in seeds], features_col, parallel=8)
-    best = []
-    for i, k in enumerate(ks):
-        group = fits[i * len(seeds):(i + 1) * len(seeds)]
-        best.append(min(group, key=lambda f: (f.cost, seeds.index(f.seed))))
-    rows = []
-    for k, f in zip(ks, best):
-        s = None
-        if with_silhouette:
-            scored = f.model.transform(df)
-            s = silhouette_of(scored, features_col, CLUSTER) if len(f.sizes) > 1 else None
-        rows.append((k, len(f.centres), f.cost, s))
-    return rows

@@ -147,15 +147,17 @@ def kmeans_best_of_seeds(spark: SparkSession, base: str) -> DataFrame:
 
 def elbow_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Training cost for k = 2..14 on the standardised mart (best of seeds 42, 43, 44 per k)."""
-    scaled = _scaled_mart(spark, base, "elbow")
-    rows = [(k, n, c) for k, n, c, _ in sweep(scaled, SWEEP_KS, SEEDS, SCALED, with_silhouette=False)]
+    with temporary_tables(spark):
+        fits = sweep(_scaled_mart(spark, base, "elbow"), SWEEP_KS, SEEDS, SCALED, with_silhouette=False)
+    rows = [(k, n, c) for k, n, c, _ in fits]
     return spark.createDataFrame(rows, "k INT, centres INT, wssse DOUBLE")
 
 
 def silhouette_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Cost and silhouette for k = 2..14 on the standardised mart (the fits of elbow_sweep)."""
-    scaled = _scaled_mart(spark, base, "silhouette_sweep")
-    rows = [(k, c, s) for k, _, c, s in sweep(scaled, SWEEP_KS, SEEDS, SCALED, with_silhouette=True)]
+    with temporary_tables(spark):
+        fits = sweep(_scaled_mart(spark, base, "silhouette_sweep"), SWEEP_KS, SEEDS, SCALED, with_silhouette=True)
+    rows = [(k, c, s) for k, _, c, s in fits]
     return spark.createDataFrame(rows, "k INT, wssse DOUBLE, silhouette DOUBLE")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larder.operators.slicing import materialize_slices
 from larder.plans import catalogue, models, streams
 from larder.plans.marts import clean_mart
+from larder.sources.tables import ASSIGNMENTS, read_table
 from larder.streaming.slices import open_store, score_slices
 
 
@@ -79,3 +80,16 @@ def test_retraining_gives_every_product_its_new_cluster(spark, small_dir, scratc
     want = {r["_id"]: r["cluster"] for r in models.score(model, mart, ("_id",)).collect()}
     assert {i: r["cluster"] for i, r in rows.items() if r["in_mart"]} == want
     assert all(r["cluster"] == r["cluster_before"] for r in rows.values() if not r["in_mart"])
+
+
+def test_stopped_scoring_goes_on_where_it_ended(spark, small_dir, scratch):
+    mart = clean_mart(spark, small_dir).repaired
+    path = materialize_slices(mart.where("pmod(xxhash64(_id), 30) != 4"), f"{scratch}/sliced")
+    model = models.saved_model(spark, small_dir)
+    stored = read_table(spark, small_dir, ASSIGNMENTS)
+    once = score_slices(spark, path, model, open_store(spark, f"{scratch}/once", stored))
+    assert once.last_commit() <= 4  # the first rows, the empty slice, and few writes for all others
+    for stop in (1, 7, None):
+        store = score_slices(spark, path, model, open_store(spark, f"{scratch}/stopped", stored), stop_after=stop, together=5)
+        assert len(store.tags()) == {1: 2, 7: 9, None: 31}[stop]
+    assert sorted(map(tuple, store.read().collect())) == sorted(map(tuple, once.read().collect()))
