@@ -42,9 +42,9 @@ from larder.operators.quantiles import column_medians
 from larder.operators.slicing import materialize_slices
 from larder.operators.versions import latest_versions
 from larder.sources.retention import RetainedVersions
-from larder.sources.docs import nutrient_frame, parse_product_docs
+from larder.sources.docs import nutrient_frame, parse_product_docs, read_collection
 from larder.sources.tables import DOCS, EXPORT, feature_names, nutrient_columns, read_table, table_path
-from larder.workspace import checkpoint_root, finished, staged, temporary_tables
+from larder.workspace import checkpoint_root, finished, run_folder, staged, temporary_tables
 
 
 #: Part of every stored table's key. Raise it when a cleaning rule changes, so
@@ -232,6 +232,23 @@ def export_to_mart(spark: SparkSession, base: str) -> DataFrame:
     return export_mart(spark, base, exact=True).repaired
 
 
+def mart_from_collection(
+    spark: SparkSession, features: list[str], fmt: str, path: str | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Build and store the clean mart of a document collection that any Spark source holds.
+
+    ``fmt``, ``path`` and ``options`` go to the source (see ``read_collection``).
+    Returns the stored products, each with its features as one ordered array.
+    """
+    docs = read_collection(spark, fmt, features, path, **(options or {}))
+    folder = f"{run_folder(spark, 'collection_mart')}/slices"
+    with temporary_tables(spark):
+        cleaned = clean(docs, features, keep=("_id",), exact=True, stage=_stage("collection"))
+        materialize_slices(cleaned.repaired, folder)
+    stored = spark.read.schema(cleaned.repaired.schema).parquet(folder)
+    return stored.select("_id", F.array(*[q(f) for f in features]).alias("nutrients"))
+
+
 def build_version(versions: RetainedVersions, mart: DataFrame, features: list[str]) -> int:
     """Clean a mart's input with medians of its own and store it in slices as the next version."""
     with temporary_tables(versions.spark):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.numbers import nan_text, reads_as_number
 from larder.functions.variants import from_text, is_number, is_text, last_values, number_of, starts_with, text_of
@@ -55,15 +56,24 @@ def field_problems(parsed: DataFrame, features: list[str], key: str = "_id") ->
     return parsed.select(key, F.inline(fields)).where((F.schema_of_variant(value) != "VOID") & ~fine).select(key, "field")
 
 
-def read_collection(spark: SparkSession, fmt: str, path: str | None = None, **options: str) -> DataFrame:
-    """Read a document collection through any Spark data source.
+#: Sources whose documents may hold a field as a number here and as text there.
+MIXED_FORMATS = ("json", "mongodb")
 
-    ``fmt`` is ``parquet`` or ``json`` for files, or a connector's format name
+
+def read_collection(spark: SparkSession, fmt: str, fields: list[str], path: str | None = None, **options: str) -> DataFrame:
+    """``_id`` and some fields of a document collection, through any Spark data source.
+
+    ``fmt`` is ``parquet``, ``orc`` or ``json`` for files, or a connector's format name
     (such as ``mongodb``) with its options; connection settings come from the
-    caller, never from code. The collection must carry an ``_id`` column.
+    caller, never from code. From MIXED_FORMATS every field is read as text, so
+    no value is lost to a type inferred from others, and nothing is inferred. A
+    field that the source lacks is null.
     """
     reader = spark.read.format(fmt).options(**options)
+    if fmt in MIXED_FORMATS:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in ("_id", *fields)]))
     df = reader.load(path) if path is not None else reader.load()
     if "_id" not in df.columns:
         raise ValueError("a document collection needs an _id column")
-    return df
+    present = set(df.columns)
+    return df.select("_id", *[(F.col(f"`{f}`") if f in present else F.lit(None).cast("double")).alias(f) for f in fields])
