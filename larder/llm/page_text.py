@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import html
 import re
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from larder.llm.texts import map_texts
@@ -47,20 +48,28 @@ ASIDE_WORDS = re.compile(
 NAMES = re.compile(r"(?<![^\s\"'])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 MAIN, OTHER, NEVER = 2, 1, 0
+#: Text of its own that a page without an article must have beside what it shares with a near page,
+#: as a part of that. With less, the two are versions of one page.
+OWN_SHARE = 0.25
 
 
 def _named_aside(attributes: str) -> bool:
     return any(ASIDE_WORDS.fullmatch(name) for values in NAMES.findall(attributes) for name in "".join(values).split())
 
 
-def _around_articles(tags: list[re.Match]) -> set[int]:
-    """Where the elements start that contain an article."""
+def _elements(tags: list[re.Match]) -> tuple[set[int], dict[int, int]]:
+    """Where the elements start that contain an article, and where elements end, by their start.
+
+    An element without a closing tag ends with the one around it. It has no end
+    if that is the whole page.
+    """
     found: set[int] = set()
+    ends: dict[int, int] = {}
     still_open: list[tuple[str, int]] = []
     count: dict[str, int] = {}
     for tag in tags:
         name = (tag["name"] or "").lower()
-        if not name or name in VOID or name in INLINE or name == "p":
+        if not name or name in VOID or name in INLINE or name in ("p", "html", "body"):
             continue
         if not tag["close"]:
             if name in ARTICLE:
@@ -73,9 +82,10 @@ def _around_articles(tags: list[re.Match]) -> set[int]:
         elif count.get(name):
             closed = ""
             while closed != name:
-                closed = still_open.pop()[0]
+                closed, start = still_open.pop()
+                ends[start] = tag.start()
                 count[closed] -= 1
-    return found
+    return found, ends
 
 
 def page_lines(page: str) -> list[tuple[int, str]]:
@@ -83,18 +93,18 @@ def page_lines(page: str) -> list[tuple[int, str]]:
     article (MAIN), in an element that never holds main text (NEVER), or neither."""
     lines: list[tuple[int, str]] = []
     parts: list[str] = []
-    articles = depth = 0
-    aside = ""  # the element that hides what is in it, open `depth` times
+    articles = 0
+    hidden: int | None = 0  # where the element ends that hides what is in it; None: at the next block
 
     def end_line() -> None:
         if parts:
             if line := " ".join(html.unescape("".join(parts)).split()):
-                lines.append((NEVER if aside else MAIN if articles else OTHER, line))
+                lines.append((NEVER if hidden != 0 else MAIN if articles else OTHER, line))
             parts.clear()
 
     at = 0
     tags = list(TOKEN.finditer(page))
-    around = _around_articles(tags)
+    around, ends = _elements(tags)
     for tag in tags:
         if tag.start() > at:
             parts.append(page[at : tag.start()])
@@ -104,25 +114,20 @@ def page_lines(page: str) -> list[tuple[int, str]]:
             continue
         if name == "br":
             parts.append(" ")
-        if name not in INLINE:
-            end_line()
-            if aside == "p":  # a paragraph ends where the next block starts
-                aside, depth = "", 0
-        if name in VOID:
+        if name in INLINE:
             continue
-        if aside:
-            if name == aside:
-                depth += -1 if tag["close"] else 1
-                if not depth:
-                    end_line()
-                    aside = ""
-        elif tag["close"]:
+        end_line()
+        if hidden is None or hidden <= tag.start():
+            hidden = 0
+        if name in VOID or hidden:
+            continue
+        if tag["close"]:
             articles -= name in ARTICLE and articles > 0
-        elif name in ASIDE or name == "header" and not articles or name not in ("html", "body", *ARTICLE) and tag.start() not in around and _named_aside(tag["attributes"]):
-            if name not in INLINE:
-                aside, depth = name, 1
-        else:
-            articles += name in ARTICLE
+        elif name in ARTICLE:
+            articles += 1
+        elif name not in ("html", "body") and tag.start() not in around:
+            if name in ASIDE or name == "header" and not articles or _named_aside(tag["attributes"]):
+                hidden = ends.get(tag.start())
     if at < len(page):
         parts.append(page[at:])
     end_line()
@@ -133,32 +138,69 @@ def shared_lines(ours: list[int], theirs: list[int]) -> set[int]:
     """Positions in `ours` of a longest common subsequence.
 
     Works on bit vectors over `theirs`, one for each of our lines, whose zero
-    bits count the length so far.
+    bits count the length so far. Only some are kept; those between are made
+    again where they are needed, so memory follows the root of our lines.
     """
+    both = set(ours) & set(theirs)
+    mine = [i for i, line in enumerate(ours) if line in both]
+    theirs = [line for line in theirs if line in both]
     places: dict[int, int] = {}
     for j, line in enumerate(theirs):
         places[line] = places.get(line, 0) | 1 << j
     full = (1 << len(theirs)) - 1
-    rows = [full]
-    for line in ours:
-        now = rows[-1]
-        hit = now & places.get(line, 0)
-        rows.append(((now + hit) | (now - hit)) & full)
+
+    def after(row: int, some: list[int]) -> list[int]:
+        rows = [row]
+        for i in some:
+            hit = rows[-1] & places[ours[i]]
+            rows.append(((rows[-1] + hit) | (rows[-1] - hit)) & full)
+        return rows
+
+    step = isqrt(len(mine)) + 1
+    starts = [full]
+    for a in range(0, len(mine), step):
+        row = starts[-1]
+        for i in mine[a : a + step]:
+            hit = row & places[ours[i]]
+            row = ((row + hit) | (row - hit)) & full
+        starts.append(row)
     found, j = set(), len(theirs)
-    length = lambda i, j: j - (rows[i] & (1 << j) - 1).bit_count()
-    for i in range(len(ours), 0, -1):
-        if length(i, j) > length(i - 1, j):
-            found.add(i - 1)
-            here = places[ours[i - 1]] & (1 << j) - 1
-            while here:  # the last of their lines that extends a subsequence of the lines before
-                k = here.bit_length() - 1
-                if length(i - 1, k) + 1 == length(i, j):
-                    j = k
-                    break
-                here ^= 1 << k
+    for block in range(len(starts) - 2, -1, -1):
+        some = mine[block * step : (block + 1) * step]
+        rows = after(starts[block], some)
+        length = lambda i, j: j - (rows[i] & (1 << j) - 1).bit_count()
+        for i in range(len(some), 0, -1):
+            if length(i, j) > length(i - 1, j):
+                found.add(some[i - 1])
+                here = places[ours[some[i - 1]]] & (1 << j) - 1
+                while here:  # the last of their lines that extends a subsequence of the lines before
+                    k = here.bit_length() - 1
+                    if length(i - 1, k) + 1 == length(i, j):
+                        j = k
+                        break
+                    here ^= 1 << k
     return found
 
 
+def repeated_lines(lines: list[tuple[int, str]], others: list[list[int]]) -> set[int]:
+    """Positions of lines that repeat on a near page, and so aren't the page's own text.
+
+    `others` holds near pages, nearest first. A page whose text lies in an
+    article meets the first of them. One without an article might meet another
+    version of itself; it skips pages that hold nearly all of its text.
+    """
+    outer = [i for i, (kind, _) in enumerate(lines) if kind != MAIN]
+    ours = _line_ids(lines)
+    whole = all(kind != MAIN for kind, _ in lines)
+    sizes = [len(line) if kind != NEVER else 0 for kind, line in lines]
+    for theirs in others:
+        known = set(theirs)
+        shared = sum(sizes[i] for i, line in zip(outer, ours) if line in known)
+        if not whole or sum(sizes) - shared >= shared * OWN_SHARE:
+            return {outer[i] for i in shared_lines(ours, theirs)}
+    return set()
+
+
 def _line_ids(lines: list[tuple[int, str]]) -> list[int]:
     """Hashes of the lines outside articles, which neighbours may share."""
     return [xxh64_intdigest(line.encode("utf-8", "replace")) >> 1 for kind, line in lines if kind != MAIN]
@@ -174,26 +216,26 @@ def _text(page: bytes | None) -> str:
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """For each host and page (by the hash `mark`), `other`: the outer lines of a page with a near path.
+    """For each host and page (by the hash `mark`), `others`: the outer lines of pages with a near path.
 
     Pages stand in order of their paths, in ranges that tasks share out however
     many pages a host has; the ends of ranges meet those of the next ones. Of the
     pages next to it that share a line with it, a page gets the one with most
-    folders in common. Pages with the same content stand there once, so that a copy
+    folders in common, or all, in that order, if it has no article. Pages with the same content stand there once, so that a copy
     never deletes the text of another.
     """
-    made = StructType([StructField("lines", ArrayType(LongType())), StructField("content", LongType())])
+    made = StructType([StructField("lines", ArrayType(LongType())), StructField("content", LongType()), StructField("article", BooleanType())])
 
     def prepare():
         def compute(texts: list[bytes | None]) -> list[pa.Array]:
             found = [page_lines(_text(t)) for t in texts]
-            return [pa.array([_line_ids(lines) for lines in found], pa.list_(pa.int64())), pa.array(map(_content, found), pa.int64())]
+            return [pa.array([_line_ids(lines) for lines in found], pa.list_(pa.int64())), pa.array(map(_content, found), pa.int64()), pa.array([any(kind == MAIN for kind, _ in lines) for lines in found], pa.bool_())]
 
         return compute
 
     rows = staged(map_texts(pages.where("host is not null"), prepare, made, "page", ["host", "path", "mark"]), "page-text")
     here = F.struct("path", "mark", "lines")
-    each = rows.groupBy("host", "content").agg(F.min(here).alias("one")).select("host", "content", "one.*")
+    each = rows.groupBy("host", "content").agg(F.min(here).alias("one"), F.max("article").alias("article")).select("host", "content", "article", "one.*")
     each = staged(each.repartitionByRange("host", "path", "mark").withColumn("part", F.spark_partition_id()), "page-text")
     ranges = Window.partitionBy("host").orderBy("part")
     ends = each.groupBy("host", "part").agg(F.min(here).alias("first"), F.max(here).alias("last"))
@@ -204,12 +246,14 @@ def _neighbours(pages: DataFrame) -> DataFrame:
 
     def candidate(k: int) -> Column:
         theirs = F.col(f"o{k}")
-        folder = lambda i: F.concat(F.call_function("substring_index", F.col("path"), F.lit("/"), i), F.lit("/"))
-        common = F.size(F.filter(F.array(*map(F.lit, range(2, 12))), lambda i: theirs["path"].startswith(folder(i))))
+        parts, others = F.split("path", "/"), F.split(theirs["path"], "/")
+        same = F.zip_with(F.slice(parts, 1, F.size(parts) - 1), F.slice(others, 1, F.size(others) - 1), lambda a, b: a.eqNullSafe(b))
+        common = F.array_position(F.concat(same, F.array(F.lit(False))), False)
         return F.when(F.arrays_overlap(theirs["lines"], "lines"), F.struct(common.alias("common"), F.lit(-k).alias("rank"), theirs["lines"].alias("lines")))
 
-    others = near.select("host", "content", F.greatest(*map(candidate, range(6)))["lines"].alias("other"))
-    return rows.select("host", "mark", "content").distinct().join(others, ["host", "content"]).select("host", "mark", "other")
+    nearest = F.reverse(F.array_sort(F.filter(F.array(*map(candidate, range(6))), lambda c: c.isNotNull())))["lines"]
+    others = near.select("host", "content", F.when(F.col("article"), F.slice(nearest, 1, 1)).otherwise(nearest).alias("others"))
+    return rows.select("host", "mark", "content").distinct().join(others, ["host", "content"]).select("host", "mark", "others")
 
 
 def main_text(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
@@ -229,17 +273,16 @@ def main_text(pages: DataFrame, page: str = "html", url: str = "url") -> DataFra
         path.alias("path"),
         F.xxhash64(page).alias("mark"),
     )
-    paired = rows.join(_neighbours(rows), ["host", "mark"], "left").select("doc", "page", "other")
+    paired = rows.join(_neighbours(rows), ["host", "mark"], "left").select("doc", "page", "others")
 
     def extract(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 texts = []
-                for body, theirs in zip(part.column("page").cast(pa.binary()).to_pylist(), part.column("other").to_pylist()):
+                for body, theirs in zip(part.column("page").cast(pa.binary()).to_pylist(), part.column("others").to_pylist()):
                     lines = page_lines(_text(body))
-                    outer = [i for i, (kind, _) in enumerate(lines) if kind != MAIN]
-                    gone = {outer[i] for i in shared_lines(_line_ids(lines), theirs)} if theirs and outer else ()
+                    gone = repeated_lines(lines, theirs or [])
                     texts.append("\n".join(line for i, (kind, line) in enumerate(lines) if kind != NEVER and i not in gone))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
 

@@ -23,6 +23,25 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(got) == longest(a, b) and all(x in rest for x in got)
 
 
+def test_long_pages_are_aligned_in_little_memory():
+    lines = list(range(20_000))
+    assert len(page_text.shared_lines(lines, lines[::-1] + lines)) == 20_000
+
+
+def shown(page):
+    return [line for kind, line in page_text.page_lines(page) if kind != page_text.NEVER]
+
+
+def test_a_form_around_the_article_does_not_hide_it():
+    assert shown("<body><form id='all'><nav>Menu</nav><article><p>Story</p><form>Name</form></article></form></body>") == ["Story"]
+
+
+def test_an_unclosed_element_hides_no_more_than_the_one_around_it():
+    assert shown("<body><div class='ad'>Buy<p>Story</p><p>More</p></body>") == ["Story", "More"]
+    assert shown("<section><div class='ad'>Buy<p>this</p></section><p>Story</p>") == ["Story"]
+    assert shown("<div class='ad'><div>Buy</div><p>this</p></div><p class='notice'>Old<p>Story") == ["Story"]
+
+
 def page(n, body):
     return (
         f"<!DOCTYPE html><html><head><title>t{n}</title><style>p{{}}</style><script>var t='</p>';</script></head><body>"
@@ -75,6 +94,16 @@ def test_copies_do_not_delete_each_other(spark):
     assert {got[url] for url, _ in copies[4:]} == {"Site\nStory"}
 
 
+def test_versions_of_a_page_do_not_delete_its_text(spark):
+    story = "".join(f"<p>Sentence {i} of a story that two pages carry.</p>" for i in range(5))
+    pages = [(f"http://a.example/en/{i}", f"<p>Site</p>{story}<p>Updated {day}</p>") for i, day in enumerate(("Monday", "Tuesday"))]
+    got = texts_of(spark, pages)
+    assert all("Sentence 4" in text for text in got.values())
+    got = texts_of(spark, [*pages, ("http://a.example/en/2", "<p>Site</p><p>Quite another story.</p>")])
+    assert got["http://a.example/en/1"].startswith("Sentence 0") and got["http://a.example/en/1"].endswith("Tuesday")
+    assert got["http://a.example/en/2"] == "Quite another story."
+
+
 def test_layout_classes_do_not_hide_the_article():
     text = "<div class='content no-sidebar'><p>One</p></div><div class='sidebar'><article class='post comments-open share'><p>Two</p></article></div>"
     shown = [line for kind, line in page_text.page_lines(text + "<div class='left sidebar'>Three</div>") if kind != page_text.NEVER]
