@@ -14,11 +14,14 @@ in one task, unlike a window with ``row_number``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.codes import code_status, trimmed_code
-from larder.operators.cleaning import q
+from larder.operators.cleaning import cast_double, q
+from larder.workspace import staged
 
 ORDER_FIELDS = ("last_modified_datetime", "rev", "product_name")
 
@@ -84,3 +87,34 @@ def key_status(df: DataFrame, code: str = "code") -> DataFrame:
     repeated = with_code(df.select(q(code)), code).groupBy(q(code).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     status = F.when(F.col("_key").startswith(" "), "missing").when(F.col("_n").isNull(), "keyed").otherwise("duplicate")
     return rows.join(repeated, "_key", "left").withColumn("status", status).withColumn(code, t).drop("_key", "_n")
+
+
+def value_changes(df: DataFrame, columns: Sequence[str], code: str = "code", time: str = "last_modified_datetime") -> DataFrame:
+    """Every value that differs from the one in the version just before.
+
+    Rows of one code and time are one version, whose value is the greatest
+    number among them, null if there is none. Returns (code, changed_at,
+    column_name, value_before, value_after).
+
+    Versions are sorted in ranges, not in one group for each code, so a code with
+    very many versions spreads over tasks; the first version of a range meets
+    the last one of the range before.
+    """
+    rows = with_code(df.select(q(code), q(time).alias("at"), *map(q, columns)), code).withColumnRenamed(code, "code")
+    several = rows.groupBy("code").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").select("code")
+    numbers = cast_double(rows.join(several, "code", "left_semi"), columns)
+    greatest = [F.max(F.nanvl(q(c), F.lit(None).cast("double"))).alias(c) for c in columns]
+    versions = numbers.groupBy("code", "at").agg(*greatest).select("code", "at", F.array(*map(q, columns)).alias("values"))
+    ranges = staged(versions.repartitionByRange("code", "at").withColumn("part", F.spark_partition_id()), "versions")
+    here = F.struct("code", "at", "values")
+    ends = ranges.groupBy("part").agg(F.max_by(here, F.struct("code", "at")).alias("last"))
+    # One row for each range: a small table.
+    ends = F.broadcast(ends.select("part", F.lag("last").over(Window.orderBy("part")).alias("before_part")))
+    before = F.lag(here).over(Window.partitionBy("part").orderBy("code", "at"))
+    pairs = ranges.withColumn("before", before).join(ends, "part").withColumn("before", F.coalesce("before", "before_part"))
+    names = F.array(*map(F.lit, columns))
+    cells = F.arrays_zip(names.alias("column_name"), F.col("before.values").alias("value_before"), F.col("values").alias("value_after"))
+    changed = F.filter(cells, lambda c: ~c["value_before"].eqNullSafe(c["value_after"]))
+    return pairs.where(F.col("before.code") == F.col("code")).select("code", F.col("at").alias("changed_at"), F.inline(changed)).toDF(
+        "code", "changed_at", "column_name", "value_before", "value_after"
+    )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from larder.operators.profiling import preview_rows
 from larder.operators.text import explode_words, top_words, word_count
-from larder.operators.versions import duplicate_codes, invalid_codes, key_status, latest_versions
+from larder.operators.versions import duplicate_codes, invalid_codes, key_status, latest_versions, value_changes
 from larder.sources.stores import VersionedTable
-from larder.sources.tables import EXPORT, LINES, read_table, table_path
+from larder.sources.tables import EXPORT, LINES, nutrient_columns, read_table, table_path
 from larder.sources.text import read_lines
 from larder.sources.tsv import parse_tsv_lines
 from larder.workspace import checkpoint_root, run_folder, staged
@@ -82,6 +82,12 @@ def export_latest_versions(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).select("code", "last_modified_datetime", "rev", "product_name", "versions")
 
 
+def nutrient_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every nutrient value that changed between two versions of a product, as stored."""
+    export = read_table(spark, base, EXPORT)
+    return value_changes(export, nutrient_columns(export))
+
+
 def duplicate_code_report(spark: SparkSession, base: str) -> DataFrame:
     """Codes with more than one export row."""
     return duplicate_codes(read_table(spark, base, EXPORT))
