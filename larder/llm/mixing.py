@@ -74,14 +74,15 @@ def mix(
     Returns the documents as a struct `doc`, with size (words), source_size,
     target (both of the source) and copies. Within a source, `preference` (above
     0) makes documents likelier in proportion; all are equal by default. Null
-    texts have no words; a null source is a source, last in order. Repeated ids
-    are taken alike. A source's taken words miss its target by less than one
+    texts have no words; a null source is a source, last in order. Documents
+    are told apart by id and text together, so ids may be missing or repeat; rows equal
+    in both are taken alike. A source's taken words miss its target by less than one
     document's size, unless preferences leave too few documents below
     `max_copies`. An empty table gives an empty mix.
     """
     rows = docs.select(
         F.struct(*(f"`{c}`" for c in docs.columns)).alias("doc"),
-        F.col(doc_id).alias("id"),
+        F.xxhash64(doc_id, text).alias("id"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (F.lit(1.0) if preference is None else preference.cast("double")).alias("liking"),
@@ -136,9 +137,13 @@ def mix(
 
 
 def mixed_documents(docs: DataFrame, **columns: str) -> DataFrame:
-    """The mix itself: each document as many times as taken, numbered by `copy` from 1."""
+    """The mix itself: each document as many times as taken, numbered by `copy` from 1.
+
+    An input column of that name gives way.
+    """
     taken = mix(docs, **columns).where("copies > 0")
-    return taken.select("doc.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "copy"]
+    return taken.select(*kept, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 def mix_report(spark: SparkSession, base: str) -> DataFrame:

@@ -72,3 +72,13 @@ def test_no_documents_and_no_words(spark):
     assert mixing.mix(empty).count() == 0
     blank = spark.createDataFrame([(1, None, "a"), (2, "", None)], "doc_id long, text string, source string")
     assert [r.copies for r in mixing.mix(blank).collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("doc_id", ["null", "doc_id % 3"])
+def test_missing_and_repeated_ids_and_a_column_named_copy(spark, doc_id):
+    rows = [(i, " ".join([f"w{i}"] * (1 + i % 5)), "ab"[i % 2]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("doc_id", F.expr(doc_id).cast("long"))
+    got = mixing.mix(docs).groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= 5 for r in got.collect())
+    mixed = mixing.mixed_documents(docs.withColumn("Copy", F.lit("x")))
+    assert mixed.columns == ["doc_id", "text", "source", "copy"] and {r[0] for r in mixed.select("copy").distinct().collect()} == {1, 2}
