@@ -14,6 +14,7 @@ values, so spans are counted by them, and the estimates need only those counts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ from larder.workspace import staged
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
 
+#: Spans of one text that are worked on as one array, so that time grows with their number.
+CHUNK = 256
+
 LOCAL = "[A-Za-z0-9._%+-]"
 HOST = "[A-Za-z0-9-]"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -101,28 +105,54 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of CHUNK items; an empty one gives one empty chunk."""
+    last = lambda xs: F.floor(F.greatest(F.size(xs) - 1, F.lit(0)) / CHUNK).cast("int")
+    return _let(items, lambda xs: F.transform(F.sequence(F.lit(0), last(xs)), lambda i: F.slice(xs, i * CHUNK + 1, CHUNK)))
+
+
+def _running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each number joined with all before it: running sums, maxima or minima.
+
+    An array that grows is copied at every step, so only chunks grow number by
+    number. Their totals are then carried from chunk to chunk.
+    """
+    none = F.array().cast("array<int>")
+    latest = lambda done: F.try_element_at(done, F.lit(-1))
+    add = lambda done, n: F.concat(done, F.array(F.coalesce(join(latest(done), n), n)))
+
+    def carried(chunks: Column) -> Column:
+        totals = F.aggregate(F.transform(chunks, latest), none, add)
+        before = F.concat(F.array(F.lit(None).cast("int")), totals)
+        raised = lambda chunk, total: F.transform(chunk, lambda n: F.coalesce(join(total, n), n))
+        return F.flatten(F.zip_with(chunks, F.slice(before, 1, F.size(chunks)), raised))
+
+    return _let(F.transform(_chunks(numbers), lambda chunk: F.aggregate(chunk, none, add)), carried)
+
+
 def _spans(p: Pattern, matches: Column, gaps: Column) -> Column:
     """Matches with their places in code points, and what stands around them."""
-    parts = F.arrays_zip(matches.alias("found"), gaps.alias("before"), F.slice(gaps, 2, F.size(gaps)).alias("after"))
+    lengths = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda found, before: F.length(before) + F.length(found))
+    ends = _running(lengths, lambda total, n: total + n)
+    parts = F.arrays_zip(matches.alias("found"), gaps.alias("before"), F.slice(gaps, 2, F.size(gaps)).alias("after"), ends.alias("end"))
 
-    def add(done: Column, part: Column) -> Column:
-        found, before, after = part["found"], part["before"], part["after"]
-        start = done["at"] + F.length(before)
-        end = start + F.length(found)
-        span = F.struct(
+    def span(part: Column) -> Column:
+        return F.struct(
             F.lit(p.kind).alias("kind"),
-            start.alias("start"),
-            end.alias("end"),
+            (part["end"] - F.length(part["found"])).alias("start"),
+            part["end"].alias("end"),
             F.lit(p.strict).alias("strict"),
-            found.alias("found"),
-            F.lower(F.substring(before, -24, 24)).alias("before"),
-            F.substring(after, 1, 1).alias("after"),
+            part["found"].alias("found"),
+            F.lower(F.substring(part["before"], -24, 24)).alias("before"),
+            F.substring(part["after"], 1, 1).alias("after"),
         )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    kind = "array<struct<kind:string,start:int,end:int,strict:boolean,found:string,before:string,after:string>>"
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
-    every = F.aggregate(F.slice(parts, 1, F.size(matches)), none, add, lambda done: done["spans"])
+    every = F.transform(F.slice(parts, 1, F.size(matches)), span)
     return F.filter(every, lambda s: _valid(p.kind, s["found"])) if p.strict else every
 
 
@@ -245,12 +275,20 @@ def _chosen(weights: dict[str, float]) -> Column:
             total += F.when(s[name], weights[name]).otherwise(0.0)
         return total
 
-    strict = F.filter("proposed", lambda s: s["strict"])
-    free = lambda s: ~F.exists(strict, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]))
-    more = F.filter("proposed", lambda s: ~s["strict"] & (score(s) > 0) & free(s))
+    def free(spans: Column) -> Column:
+        """Of spans by start, the strict ones and those that overlap none of them."""
+        reached = _running(F.transform(spans, lambda s: F.when(s["strict"], s["end"]).otherwise(0)), F.greatest)
+        starts = F.transform(F.reverse(spans), lambda s: F.when(s["strict"], s["start"]).otherwise(2**31 - 1))
+        places = F.arrays_zip(spans.alias("span"), reached.alias("reached"), F.reverse(_running(starts, F.least)).alias("next"))
+        alone = lambda p: (p["reached"] <= p["span"]["start"]) & (p["next"] >= p["span"]["end"])
+        return F.transform(F.filter(places, lambda p: p["span"]["strict"] | alone(p)), lambda p: p["span"])
+
     place = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).cast("int")
-    brief = lambda s: F.struct(place(s).alias("place"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["strict"].alias("strict"))
-    return F.array_sort(F.transform(F.concat(strict, more), brief))
+    fields = lambda s: [s[n].alias(n) for n in ("start", "end", "kind", "strict")]
+    taken = F.sort_array(F.transform(F.filter("proposed", lambda s: s["strict"] | (score(s) > 0)), lambda s: F.struct(*fields(s))))
+    mixed = F.exists("proposed", lambda s: ~s["strict"])
+    chosen = F.when(mixed, _let(taken, free)).otherwise(taken)
+    return F.sort_array(F.transform(chosen, lambda s: F.struct(place(s).alias("place"), *fields(s))))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", weights: dict[str, float] | None = None) -> DataFrame:
@@ -262,28 +300,42 @@ def find_personal_data(docs: DataFrame, text: str = "text", weights: dict[str, f
     an empty table gives none.
     """
     proposed = propose(docs, text)
-    return proposed.select("doc", _chosen(train(proposed) if weights is None else weights).alias("spans"))
+    if weights is None:
+        proposed = staged(proposed, "personal-data")  # searched once, to learn and to choose
+        weights = train(proposed)
+    return proposed.select("doc", _chosen(weights).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with each span of personal data replaced by its kind, as in [EMAIL]."""
-    found = find_personal_data(docs, text)
-    body = F.col("doc")[text]
+def _masked(body: Column, spans: Column) -> Column:
+    """The text with its spans replaced; where spans overlap, the first one's mark stands for both."""
+    by_start = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(done: Column, s: Column) -> Column:
-        new = s["end"] > done["at"]
-        kept = F.substring(body, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        mark = F.when(s["start"] >= done["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(new, F.concat(done["out"], F.array(kept, mark))).otherwise(done["out"]).alias("out"),
-        )
+    def marked(spans: Column) -> Column:
+        reached = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        before = F.concat(F.array(F.lit(0)), reached)
+        parts = F.arrays_zip(spans.alias("span"), before.alias("from"))
+        return _let(F.slice(parts, 1, F.size(spans)), lambda parts: F.concat(F.array_join(F.transform(_chunks(parts), piece), ""), rest(reached)))
+
+    def piece(parts: Column) -> Column:
+        """The text from where one chunk of spans begins, with marks. To find a place in a
+        text Spark counts its characters, so spans are looked up in the chunk's own text."""
+        begin, end = parts[0]["from"], F.array_max(F.transform(parts, lambda p: p["span"]["start"]))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substring(body, done["at"] + 1, F.length(body)))
-    masked = F.when(F.size("spans") > 0, F.aggregate(by_start, none, add, rest)).otherwise(body)
-    return found.select(*(masked.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns))
+        def replaced(own: Column) -> Column:
+            kept = lambda p: F.substring(own, p["from"] - begin + 1, F.greatest(p["span"]["start"] - p["from"], F.lit(0)))
+            mark = lambda p: F.when(p["span"]["start"] >= p["from"], F.concat(F.lit("["), F.upper(p["span"]["kind"]), F.lit("]"))).otherwise("")
+            return F.array_join(F.transform(parts, lambda p: F.concat(kept(p), mark(p))), "")
+
+        return _let(F.substring(body, begin + 1, F.greatest(end - begin, F.lit(0))), replaced)
+
+    rest = lambda reached: F.substring(body, F.element_at(reached, -1) + 1, F.length(body))
+    return F.when(F.size(spans) > 0, _let(by_start, marked)).otherwise(body)
+
+
+def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with each span of personal data replaced by its kind, as in [EMAIL]."""
+    masked = _masked(F.col("doc")[text], F.col("spans"))
+    return find_personal_data(docs, text).select(*(masked.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def personal_data_report(spark: SparkSession, base: str) -> DataFrame:

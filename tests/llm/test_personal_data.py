@@ -68,3 +68,27 @@ def test_a_long_secret_is_masked_to_its_end(spark):
     key = "a1B2c3D4" * 500  # made up for the test
     docs = spark.createDataFrame([(1, f"login with password={key} today")], "doc_id int, text string")
     assert personal_data.mask_personal_data(docs).first().text == "login with [SECRET] today"
+
+
+def test_thousands_of_spans_in_one_text(spark):
+    pieces = ["ann.b@example.com", "10.0.0.255", "jo (at) example (dot) com", "+49 (30) 555-0142", "é𝒳 plain"]  # made up for the test
+    marks = ["[EMAIL]", "[EMAIL]", "[EMAIL]", "[PHONE]", "é𝒳 plain"]
+    pieces[1], marks[1] = "x@1.2.3.4", "[EMAIL]"  # an address whose host is an ip: two spans, one mark
+    rng = random.Random(4)
+    order = [rng.randrange(5) for _ in range(20_000)]
+    text = "; ".join(pieces[i] for i in order)
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    spans = personal_data.find_personal_data(docs).first().spans
+    assert [(s.kind, s.start, s.end) for s in spans if s.strict] == plain_spans(text)
+    assert personal_data.mask_personal_data(docs).first().text == "; ".join(marks[i] for i in order)
+
+
+def test_a_loose_span_gives_way_to_a_strict_one(spark):
+    # Made up for the test. The second number also has the loose form, from its fourth character on.
+    text = "write to ann@example.com now, or call 555 010 0142 and +1 555 010 0142."
+    docs = spark.createDataFrame([(text,)] * 5, "text string")
+    always = {name: 0.0 for name in personal_data.FEATURES} | {"bias": 1.0}
+    for row in personal_data.find_personal_data(docs, weights=always).collect():
+        strict = [(s.start, s.end) for s in row.spans if s.strict]
+        loose = [(s.start, s.end) for s in row.spans if not s.strict]
+        assert len(strict) == 2 and loose == [(text.index("555 010"), text.index(" and"))]
