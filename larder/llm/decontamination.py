@@ -13,18 +13,21 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from larder.llm.texts import alphanumeric_words, map_texts
+from larder.llm.texts import WORD_BYTES, alphanumeric_words, map_texts, raw_texts, slices
+from larder.workspace import staged
 
 #: Words in a row that make a passage; a shorter item is one passage.
 WINDOW = 13
 #: A document is contaminated if at least one word in so many is hit.
 COVERAGE = 20
 #: Words of items in one automaton, which each Python worker holds in memory
-#: (about 1 kB a word). More items take further automata, one pass for each.
+#: (about 1 kB a word). More items take further automata, one pass for each; the
+#: documents are written between passes, so no task meets two of them.
 BLOCK_WORDS = 100_000
 
 HITS = StructType(
@@ -160,6 +163,31 @@ def item_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[
         yield block
 
 
+def _search(automaton: Broadcast):
+    """For map_texts: what the items of one automaton have in common with each text."""
+
+    def prepare():
+        find = automaton.value.find
+
+        def compute(texts: list[bytes | None]) -> list[pa.Array]:
+            counts, spans, items = [], [], []
+            for raw in texts:
+                words = alphanumeric_words(raw or b"")
+                where, names = find(words)
+                counts.append(len(words))
+                spans.append(where)
+                items.append(sorted(names))
+            return [
+                pa.array(counts, pa.int64()),
+                pa.array(spans, pa.list_(pa.list_(pa.int64()))),
+                pa.array(items, pa.list_(pa.string())),
+            ]
+
+        return compute
+
+    return prepare
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -179,42 +207,23 @@ def find_passages(
     repeated rows are judged alike; items without id or words are ignored; with
     no items every document is clean.
     """
-    spark = docs.sparkSession
-    automata = [spark.sparkContext.broadcast(ItemAutomaton(b, window)) for b in item_blocks(benchmark, item_id, item_text)]
+    context = docs.sparkSession.sparkContext
     kept = list(docs.columns if keep is None else keep)
-    found = None
-    for block in automata or [spark.sparkContext.broadcast(ItemAutomaton([], window))]:
-
-        def prepare(block=block):
-            automaton = block.value
-
-            def compute(texts: list[bytes | None]) -> list[pa.Array]:
-                counts, spans, items = [], [], []
-                for raw in texts:
-                    words = alphanumeric_words(raw or b"")
-                    where, names = automaton.find(words)
-                    counts.append(len(words))
-                    spans.append(where)
-                    items.append(sorted(names))
-                return [
-                    pa.array(counts, pa.int64()),
-                    pa.array(spans, pa.list_(pa.list_(pa.int64()))),
-                    pa.array(items, pa.list_(pa.string())),
-                ]
-
-            return compute
-
+    blocks = item_blocks(benchmark, item_id, item_text)
+    block, found = next(blocks, []), None
+    while block is not None:
+        automaton, following = context.broadcast(ItemAutomaton(block, window)), next(blocks, None)
         if found is None:
-            last = len(automata) < 2
-            found = map_texts(docs, prepare, HITS, text, kept if last else [*kept, text])
+            found = map_texts(docs, _search(automaton), HITS, text, kept if following is None else [*kept, text])
         else:
-            earlier = found.withColumnsRenamed({"hit_spans": "earlier_spans", "items": "earlier_items"})
+            earlier = staged(found, "passages").withColumnsRenamed({"hit_spans": "earlier_spans", "items": "earlier_items"})
             found = (
-                map_texts(earlier, prepare, HITS, text)
+                map_texts(earlier, _search(automaton), HITS, text)
                 .withColumn("hit_spans", _merged(F.concat("earlier_spans", "hit_spans")))
                 .withColumn("items", F.array_sort(F.array_union("earlier_items", "items")))
                 .drop("earlier_spans", "earlier_items")
             )
+        block = following
     carried = [c for c in kept if c.lower() not in {*HITS.names, "n_hit", "n_items", "contaminated"}]
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     return found.select(*(f"`{c}`" for c in carried), *HITS.names, n_hit.alias("n_hit")).withColumns(
@@ -245,6 +254,39 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
     return find_passages(marked, benchmark, "body", ["doc"]).where(~F.col("contaminated")).select("doc.*")
 
 
+def _without(text: bytes, spans: list[list[int]]) -> bytes:
+    """A text without the words of the given spans and what stands between them."""
+    inside = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != ord(" ")
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))  # start and end of each word
+    parts, at = [], 0
+    for first, end in spans:
+        parts.append(text[at : edges[2 * first]])
+        at = edges[2 * end - 1]
+    return b"".join([*parts, text[at:]])
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
+    """All documents, with passages of test items cut out of their texts.
+
+    For documents that are worth keeping although they quote an item: each span
+    of hit words goes, from the first letter of its first word to the last of its
+    last, and everything else stays as it was. What a cut brings together is not
+    searched again. Other columns are unchanged; null texts stay null.
+    """
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("doc"), F.col(text).alias("body"))
+    found = find_passages(rows, benchmark, "body", ["doc", "body"], window=window).select("doc", "body", "hit_spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "body"):
+                rows = zip(raw_texts(part, "body"), part.column("hit_spans").to_pylist())
+                texts = pa.array([_without(raw, spans) if spans else raw for raw, spans in rows], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc"), texts.cast(pa.string())], ["doc", "body"])
+
+    made = found.mapInArrow(cut, StructType([found.schema["doc"], found.schema["body"]]))
+    return made.select(*(F.col("body").alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns))
+
+
 def passage_report(spark: SparkSession, base: str) -> DataFrame:
     """Per document: words, words hit by test items, and which items those are."""
     docs = spark.read.parquet(f"{base}/documents.parquet")

@@ -72,3 +72,31 @@ def test_removal_keeps_clean_documents_as_they_are(spark):
     kept = decontamination.remove_contaminated(d, spark.createDataFrame([(1, item)], "item_id int, text string"))
     assert kept.columns == d.columns
     assert sorted(map(tuple, kept.collect())) == docs[1:]
+
+
+def test_cutting_takes_out_hit_words_only(spark, monkeypatch):
+    docs, items = rows()
+    d = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, body string")
+    b = spark.createDataFrame(items, "item_id int, text string")
+    spans = {r.doc_id: r.hit_spans for r in decontamination.find_passages(d, b).collect()}
+    want = {}
+    for i, text in docs:
+        out, at = "", 0
+        places = [m.span() for m in WORD.finditer(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))]
+        for first, end in spans[i]:
+            out, at = out + text[at : places[first][0]], places[end - 1][1]
+        want[i] = text if text is None else out + text[at:]
+    for size in (decontamination.BLOCK_WORDS, 40):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", size)
+        cut = decontamination.cut_passages(d, b)
+        assert cut.columns == d.columns
+        assert {r.doc_id: r.text for r in cut.collect()} == want
+
+
+def test_each_task_searches_with_one_automaton(spark, monkeypatch):
+    docs, items = rows()
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 40)
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
