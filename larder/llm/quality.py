@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from larder.llm.labelled import fit_logistic, held_out, sample
 from larder.llm.texts import map_texts
+from larder.workspace import staged
 
 #: Labelled documents of each label that the model learns from, at most.
 SAMPLE_DOCS = 6000
@@ -88,7 +89,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     documents, so it sees them as it will see new texts.
     """
     chosen = sample(docs.select("doc_id", F.col(text).alias("text")), labels.select("doc_id", F.col(label).alias("label")), "label", SAMPLE_DOCS)
-    chosen = chosen.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
+    # Written once: the steps below read it three times, and finding it takes a pass over all documents.
+    chosen = staged(chosen.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))), "quality")
     length = F.length("text")
     spread = F.transform(
         F.sequence(F.lit(0), F.lit(SAMPLE_PARTS - 1)),
