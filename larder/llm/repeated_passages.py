@@ -11,6 +11,9 @@ the one with the smallest hash. Equal windows have equal anchors in the same
 place, so they meet. Neighbouring windows mostly share their anchor and travel as
 one run. Runs that are equal as a whole are settled by their hash; only where
 runs share an anchor but differ, at the edges of copies, are their suffixes sorted.
+An anchor in very many different runs, such as a phrase that much of the corpus
+uses, would gather all of them in one task. Its runs are split into single windows,
+which are dealt out by their own hashes and settled by them.
 """
 
 from __future__ import annotations
@@ -34,6 +37,11 @@ ANCHOR = 32
 BLOCK = 1 << 19
 #: Text of which one task gets the runs.
 BUCKET_BYTES = 24 << 20
+#: Different runs of one anchor whose text one task compares (up to 168 bytes each).
+#: With more, the anchor's windows are compared one by one, in many tasks.
+ANCHOR_RUNS = 1 << 15
+#: Stands for the anchor of such runs.
+SPLIT = 0
 
 _RNG = np.random.default_rng(7)
 #: A random number for each byte, and powers of an odd number and of its inverse modulo 2**64.
@@ -42,6 +50,7 @@ BASE = 0x9E3779B97F4A7C15
 POSITION_BITS = np.uint64(24)
 
 RUNS = "bucket int, anchor binary, run binary, doc binary, start binary, size binary"
+TEXTS = f"{RUNS}, text binary"
 SPANS = "doc_id long, asked boolean, anchor binary, start binary, size binary"
 
 
@@ -119,12 +128,33 @@ def _groups(by: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(edges[:-1].tolist(), edges[1:].tolist())
 
 
+def _dealt(n_buckets: int, anchor: np.ndarray, run: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> list[list]:
+    """A row for each bucket, with the runs whose anchors belong to it.
+
+    Runs come in order of their places. Of equal ones only the first is sent;
+    later ones are known to be copies, and go along without an anchor.
+    """
+    by_run = np.argsort(run, kind="stable")
+    later = np.zeros(len(run), bool)
+    later[by_run[1:]] = run[by_run[1:]] == run[by_run[:-1]]
+    rows = []
+    if later.any():
+        rows.append([int(doc[0]) % n_buckets, b"", b"", *_packed(doc[later], start[later], size[later])])
+    bucket = (anchor % np.uint64(n_buckets)).astype(np.int32)
+    sent = np.flatnonzero(~later)
+    sent = sent[np.argsort(bucket[sent], kind="stable")]
+    brief = (anchor >> np.uint64(8)).astype(np.uint32)
+    for i, j in _groups(bucket[sent]):
+        one = sent[i:j]
+        rows.append([int(bucket[one[0]]), *_packed(brief[one], run[one], doc[one], start[one], size[one])])
+    return rows
+
+
 def _send_runs(n_buckets: int):
     """Deal the runs of each slice of texts out to buckets by anchor.
 
-    Of equal runs in a slice only the first is sent; later ones are known to be
-    copies, and go along without an anchor. So a passage that half the corpus
-    shares reaches its bucket once a slice, not once a document.
+    A passage that half the corpus shares reaches its bucket once a slice, not
+    once a document.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,28 +173,14 @@ def _send_runs(n_buckets: int):
                 anchor, run, start, size = runs(data, np.cumsum(edge[: len(data) - WINDOW + 1], dtype=np.int8) == 0)
                 at = np.searchsorted(ends, start, "right")
                 doc, start = ids[order][at], (start - np.concatenate(([0], ends))[at]).astype(np.int32)
-                size = size.astype(np.uint8)
-                by_run = np.argsort(run, kind="stable")
-                later = np.zeros(len(run), bool)
-                later[by_run[1:]] = run[by_run[1:]] == run[by_run[:-1]]
-                rows = []
-                if later.any():
-                    rows.append([int(doc[0]) % n_buckets, b"", b"", *_packed(doc[later], start[later], size[later])])
-                bucket = (anchor % np.uint64(n_buckets)).astype(np.int32)
-                sent = np.flatnonzero(~later)
-                sent = sent[np.argsort(bucket[sent], kind="stable")]
-                brief = (anchor >> np.uint64(8)).astype(np.uint32)
-                for i, j in _groups(bucket[sent]):
-                    one = sent[i:j]
-                    rows.append([int(bucket[one[0]]), *_packed(brief[one], run[one], doc[one], start[one], size[one])])
-                yield _batch(rows, RUNS_SCHEMA)
+                yield _batch(_dealt(n_buckets, anchor, run, doc, start, size.astype(np.uint8)), RUNS_SCHEMA)
 
     return send
 
 
 RUNS_SCHEMA = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("anchor", "run", "doc", "start", "size"))])
 SPANS_SCHEMA = pa.schema([("doc_id", pa.int64()), ("asked", pa.bool_()), *((n, pa.binary()) for n in ("anchor", "start", "size"))])
-TEXTS_SCHEMA = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in ("doc", "start", "size", "text"))])
+TEXTS_SCHEMA = RUNS_SCHEMA.append(pa.field("text", pa.binary()))
 
 
 def _batch(rows: list[list], schema: pa.Schema) -> pa.RecordBatch:
@@ -187,7 +203,8 @@ def _compare_runs(table: pa.Table) -> pa.Table:
     """Of a bucket's runs: copies of earlier runs, and runs whose text is asked for.
 
     Text is needed where an anchor has several different runs; the first of each
-    will do, since the others are copies as a whole.
+    will do, since the others are copies as a whole. Where they are more than
+    ANCHOR_RUNS, they are asked for under the anchor SPLIT.
     """
     known = table.filter(pc.equal(pc.binary_length(table.column("run")), 0))
     rows = _by_document(False, *(_read(known, n, k) for n, k in (("doc", np.int64), ("start", np.int32), ("size", np.uint8))))
@@ -206,29 +223,56 @@ def _compare_runs(table: pa.Table) -> pa.Table:
         copy = (doc != doc[lead]) | (start != start[lead])  # a repeated row is no copy of itself
         rows += _by_document(False, doc[copy], start[copy], size[copy])
         heads = np.flatnonzero(head)
-        same = anchor[heads][1:] == anchor[heads][:-1]
-        asked = heads[np.concatenate((same, [False])) | np.concatenate(([False], same))]
-        rows += _by_document(True, doc[asked], start[asked], size[asked], anchor[asked])
+        _, which, runs_of = np.unique(anchor[heads], return_inverse=True, return_counts=True)
+        many = runs_of[which]
+        asked, many = heads[many > 1], many[many > 1]
+        named = np.where(many > ANCHOR_RUNS, np.uint32(SPLIT), anchor[asked])
+        rows += _by_document(True, doc[asked], start[asked], size[asked], named)
     return pa.Table.from_batches([_batch(rows, SPANS_SCHEMA)])
 
 
+def _each_window(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of runs of given sizes: its run, and its place in it."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+
+
+def _dealt_windows(n_buckets: int, entries: list[tuple[int, int, int, bytes]]) -> list[list]:
+    """The windows of runs, each as a run of its own with its hash for an anchor."""
+    doc, start, size, text = zip(*sorted(set(entries)))
+    doc, start, size = np.array(doc, np.int64), np.array(start, np.int32), np.array(size, np.int64)
+    owner, step = _each_window(size)
+    first = (np.cumsum(size + WINDOW - 1) - (size + WINDOW - 1))[owner] + step
+    window = Hasher(np.frombuffer(b"".join(text), np.uint8)).of(first, first + WINDOW)
+    return _dealt(n_buckets, window, window, doc[owner], start[owner] + step.astype(np.int32), np.ones(len(owner), np.uint8))
+
+
 def _send_texts(n_buckets: int):
-    """Deal out the text of the runs that were asked for, by anchor."""
+    """Deal out the text of the runs that were asked for, by anchor.
+
+    Runs to be split go to as many buckets of their own, window by window.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 found: dict[int, list] = {}
+                split: list[tuple[int, int, int, bytes]] = []
                 columns = (part.column(n).to_pylist() for n in ("doc_id", "anchor", "start", "size"))
                 for doc, anchors, starts, sizes, text in zip(*columns, part.column("text").cast(pa.binary()).to_pylist()):
                     numbers = (np.frombuffer(b"".join(c), k).tolist() for c, k in ((anchors, np.uint32), (starts, np.int32), (sizes, np.uint8)))
                     for anchor, start, size in zip(*numbers):
-                        found.setdefault(anchor % n_buckets, []).append((doc, start, size, text[start : start + size + WINDOW - 1]))
+                        to = split if anchor == SPLIT else found.setdefault(anchor % n_buckets, [])
+                        to.append((doc, start, size, text[start : start + size + WINDOW - 1]))
                 rows = []
                 for bucket, entries in found.items():
                     doc, start, size, text = zip(*entries)
-                    rows.append([bucket, *_packed(np.array(doc, np.int64), np.array(start, np.int32), np.array(size, np.uint8)), b"".join(text)])
+                    rows.append([bucket, None, None, *_packed(np.array(doc, np.int64), np.array(start, np.int32), np.array(size, np.uint8)), b"".join(text)])
                 yield _batch(rows, TEXTS_SCHEMA)
+                few = BLOCK // (2 * WINDOW)
+                for i in range(0, len(split), few):
+                    rows = _dealt_windows(n_buckets, split[i : i + few])
+                    yield _batch([[n_buckets + bucket, *rest, None] for bucket, *rest in rows], TEXTS_SCHEMA)
 
     return send
 
@@ -264,7 +308,11 @@ def copied_windows(text: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 
 def _compare_texts(table: pa.Table) -> pa.Table:
-    """Copies of earlier windows among a bucket's runs."""
+    """Copies of earlier windows among a bucket's runs, or among single windows."""
+    if table.column("text").null_count:
+        # Different windows whose anchors agree by chance are asked for; no one needs to answer.
+        copies = _compare_runs(table)
+        return copies.filter(pc.invert(copies.column("asked")))
     doc, start = _read(table, "doc", np.int64), _read(table, "start", np.int32)
     size, text = _read(table, "size", np.uint8).astype(np.int64), _read(table, "text", np.uint8)
     first = np.cumsum(size + WINDOW - 1) - (size + WINDOW - 1)
@@ -272,8 +320,7 @@ def _compare_texts(table: pa.Table) -> pa.Table:
     again = np.concatenate(([False], (np.diff(doc[order]) == 0) & (np.diff(start[order]) == 0)))
     order = order[~again]
     doc, start, size, first = doc[order], start[order], size[order], first[order]
-    owner = np.repeat(np.arange(len(doc)), size)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    owner, step = _each_window(size)
     copied = copied_windows(text, first[owner] + step)
     owner, place = owner[copied], (start[owner] + step)[copied]
     head = np.concatenate(([True], (np.diff(owner) != 0) | (np.diff(place) != 1)))[: len(owner)]
@@ -315,7 +362,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     spans = staged(sent.groupBy("bucket").applyInArrow(_compare_runs, SPANS), "repeats")
     lists = [F.collect_list(c).alias(c) for c in ("anchor", "start", "size")]
     asked = spans.where("asked").groupBy("doc_id").agg(*lists)
-    texts = long.join(asked, "doc_id").mapInArrow(_send_texts(n), "bucket int, doc binary, start binary, size binary, text binary")
+    texts = long.join(asked, "doc_id").mapInArrow(_send_texts(n), TEXTS)
     more = texts.groupBy("bucket").applyInArrow(_compare_texts, SPANS)
     copies = spans.where("not asked").unionAll(more).groupBy("doc_id").agg(*lists[1:])
     joined = body.join(copies, "doc_id", "left")

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from larder.llm import repeated_passages
@@ -34,8 +35,12 @@ def corpus(seed):
     return list(enumerate(texts, -5))
 
 
-@pytest.mark.parametrize(("seed", "slice_bytes", "block"), [(1, 1 << 22, 1 << 19), (2, 3000, 1 << 19), (3, 1 << 22, 700)])
-def test_same_bytes_are_cut_as_by_brute_force(spark, monkeypatch, seed, slice_bytes, block):
+@pytest.mark.parametrize(
+    ("seed", "slice_bytes", "block", "anchor_runs"),
+    [(1, 1 << 22, 1 << 19, 1 << 15), (2, 3000, 1 << 19, 1 << 15), (3, 1 << 22, 700, 1 << 15), (4, 3000, 1 << 19, 1), (5, 1 << 22, 700, 3)],
+)
+def test_same_bytes_are_cut_as_by_brute_force(spark, monkeypatch, seed, slice_bytes, block, anchor_runs):
+    monkeypatch.setattr(repeated_passages, "ANCHOR_RUNS", anchor_runs)
     docs = corpus(seed)
     if seed > 1:  # without Spark's workers, so that the changed sizes hold
         want = brute(docs)
@@ -81,3 +86,26 @@ def in_process(monkeypatch, docs, slice_bytes, block):
 
 def test_no_documents(spark):
     assert repeated_passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def phrase_everywhere(n):
+    """Documents with one phrase in different surroundings, some of them shared for a while."""
+    rng = random.Random(6)
+    say = lambda k: "".join(rng.choices("abcdefgh ", k=k))
+    near = [say(60) for _ in range(9)]
+    letters = say(50_000)
+    low = repeated_passages.Hasher(np.frombuffer(letters.encode(), np.uint8)).every(repeated_passages.ANCHOR).argmin()
+    phrase = letters[low : low + repeated_passages.ANCHOR]  # the anchor of almost every window that holds it
+    return [(i, say(80) + (rng.choice(near) if i % 4 == 0 else say(60)) + phrase + say(90)) for i in range(n)]
+
+
+def test_a_phrase_in_many_surroundings_is_spread_over_tasks(monkeypatch):
+    docs, sizes = phrase_everywhere(1200), {}
+    compare = repeated_passages._compare_texts
+    monkeypatch.setattr(repeated_passages, "_compare_texts", lambda t: sizes.update({t["bucket"][0].as_py(): t.nbytes}) or compare(t))
+    for most in (1 << 15, 50):
+        sizes.clear()
+        monkeypatch.setattr(repeated_passages, "ANCHOR_RUNS", most)
+        assert in_process(monkeypatch, docs, 1 << 22, 1 << 19) == brute(docs)
+        largest = max(sizes.values()) / sum(sizes.values())
+        assert (largest > 0.6) if most > len(docs) else (largest < 0.3)
