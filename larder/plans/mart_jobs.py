@@ -24,7 +24,7 @@ from larder.operators.versions import latest_versions
 from larder.sources.records import write_json_lines
 from larder.sources.stores import VersionedTable
 from larder.sources.tables import ASSIGNMENTS, DOCS, EXPORT, feature_names, read_table
-from larder.workspace import run_folder, temporary_tables
+from larder.workspace import run_folder, staged, temporary_tables
 
 SWEEP_KS = list(range(2, 15))
 
@@ -226,10 +226,19 @@ def predictions_to_json(spark: SparkSession, base: str) -> DataFrame:
 
 # ----- store and slices ---------------------------------------------------------
 
+def stored_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster store, to be joined by sorting.
+
+    Its file is small enough for Spark to send the store to every task through the
+    driver, but it holds as many ids as there are products.
+    """
+    return read_table(spark, base, ASSIGNMENTS).select("_id", "cluster").hint("merge")
+
+
 def unscored_docs(spark: SparkSession, base: str) -> DataFrame:
     """Mart products without a stored cluster, with their import time."""
     cleaned, _ = _mart(spark, base)
-    stored = read_table(spark, base, ASSIGNMENTS).select("_id")
+    stored = stored_clusters(spark, base).select("_id")
     docs = read_table(spark, base, DOCS).select("_id", "imported_at")
     return cleaned.repaired.select("_id").join(stored, "_id", "left_anti").join(docs, "_id")
 
@@ -240,7 +249,7 @@ def score_new_docs(spark: SparkSession, base: str) -> DataFrame:
     cleaned, _ = _mart(spark, base)
     store = VersionedTable(spark, f"{run_folder(spark, 'score_new')}/store")
     store.commit(read_table(spark, base, ASSIGNMENTS).select("_id", "cluster"))
-    new = cleaned.repaired.join(store.read().select("_id"), "_id", "left_anti")
+    new = cleaned.repaired.join(store.read().select("_id").hint("merge"), "_id", "left_anti")
     store.append(models.score(model, new, ("_id",)))
     return store.read()
 
@@ -350,14 +359,16 @@ def cluster_food_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def cluster_typical_products(spark: SparkSession, base: str, most: int = 10) -> DataFrame:
     """The products nearest to the centre of every stored cluster, with their names, so that a person can name it."""
-    points = standardize_features(spark, base).join(read_table(spark, base, ASSIGNMENTS).select("_id", "cluster"), "_id")
-    means = points.groupBy("cluster").agg(Summarizer.mean(array_to_vector("scaled")).alias("mean"))
-    centres = means.select("cluster", vector_to_array("mean").alias("centre"))
-    far = F.aggregate(F.zip_with("scaled", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
-    near = points.join(centres, "cluster").select("cluster", "_id", F.round(F.sqrt(far), 6).alias("distance"))
-    rank = F.row_number().over(Window.partitionBy("cluster").orderBy("distance", "_id"))
-    best = near.withColumn("rank", rank).where(F.col("rank") <= most)
-    docs = read_table(spark, base, DOCS).select("_id", "body").join(best, "_id")
+    path = f"{run_folder(spark, 'typical_products')}/table"
+    with temporary_tables(spark):
+        points = staged(standardize_features(spark, base).join(stored_clusters(spark, base), "_id"), "typical_points")
+        means = points.groupBy("cluster").agg(Summarizer.mean(array_to_vector("scaled")).alias("mean"))
+        centres = means.select("cluster", vector_to_array("mean").alias("centre"))
+        far = F.aggregate(F.zip_with("scaled", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+        near = points.join(centres, "cluster").select("cluster", "_id", F.round(F.sqrt(far), 6).alias("distance"))
+        rank = F.row_number().over(Window.partitionBy("cluster").orderBy("distance", "_id"))
+        near.withColumn("rank", rank).where(F.col("rank") <= most).write.parquet(path)
+    docs = read_table(spark, base, DOCS).select("_id", "body").join(spark.read.parquet(path), "_id")
     name = F.try_element_at("doc", F.lit("product_name"))
     named = parse_product_docs(docs, ("cluster", "rank", "_id", "distance"))
     return named.select("cluster", "rank", "_id", F.when(is_text(name), text_of(name)).alias("product_name"), "distance")

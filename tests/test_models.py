@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from larder.operators import kmeans
 from larder.operators.evaluation import silhouette
 from larder.operators.kmeans import SEEDS, fit_best
+from larder.plans.mart_jobs import stored_clusters
 
 
 def _planted(spark, n=250, seed=3):
@@ -67,3 +69,9 @@ def test_fewer_points_than_centres(spark):
     df = spark.createDataFrame(rows, ["scaled_features"])
     best, _ = fit_best(df, 5, (42,), "scaled_features")
     assert len(best.centres) == 3
+
+
+def test_stored_clusters_do_not_pass_through_the_driver(spark, small_dir):
+    points = spark.read.parquet(f"{small_dir}/product_docs.parquet").select("_id")
+    plan = points.join(stored_clusters(spark, small_dir), "_id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
