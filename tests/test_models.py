@@ -50,6 +50,14 @@ def test_planted_clusters_are_recovered(spark):
     assert best.cost == pytest.approx(cost, rel=1e-9)
 
 
+def test_fits_leave_it_to_mllib_to_keep_vectors(spark, monkeypatch):
+    df, _, _ = _planted(spark)
+    seen, fit = [], kmeans.fit
+    monkeypatch.setattr(kmeans, "fit", lambda df, *spec: seen.append(df.storageLevel) or fit(df, *spec))
+    fit_best(df, 5, SEEDS, "scaled_features")
+    assert len(seen) == 3 and not any(level.useMemory or level.useDisk for level in seen)
+
+
 def test_silhouette_matches_pairwise(spark):
     df, points, labels = _planted(spark, n=120)
     scored = df.withColumnRenamed("planted", "cluster")
