@@ -86,7 +86,8 @@ def key_status(df: DataFrame, code: str = "code") -> DataFrame:
     rows = df.withColumn("_key", F.when(missing, apart).otherwise(t))
     repeated = with_code(df.select(q(code)), code).groupBy(q(code).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     status = F.when(F.col("_key").startswith(" "), "missing").when(F.col("_n").isNull(), "keyed").otherwise("duplicate")
-    return rows.join(repeated, "_key", "left").withColumn("status", status).withColumn(code, t).drop("_key", "_n")
+    # The codes are looked up, not merged: whole rows would have to be sorted for that.
+    return rows.join(repeated.hint("shuffle_hash"), "_key", "left").withColumn("status", status).withColumn(code, t).drop("_key", "_n")
 
 
 def value_changes(df: DataFrame, columns: Sequence[str], code: str = "code", time: str = "last_modified_datetime") -> DataFrame:

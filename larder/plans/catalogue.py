@@ -103,19 +103,13 @@ def invalid_codes_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_product_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every export row with its key status; keyed rows and rejects go to their own tables."""
-    from pyspark import StorageLevel
-
-    # Both tables come from one pass over the export and its code counts.
-    status = key_status(read_table(spark, base, EXPORT)).persist(StorageLevel.MEMORY_AND_DISK)
+    status = key_status(read_table(spark, base, EXPORT))
     folder = run_folder(spark, "product_keys")
-    try:
-        status.where(F.col("status") == "keyed").write.mode("overwrite").parquet(f"{folder}/raw")
-        status.where(F.col("status") != "keyed").write.mode("overwrite").parquet(f"{folder}/rejects")
-    finally:
-        status.unpersist()
-    keyed = spark.read.parquet(f"{folder}/raw").select("code", "last_modified_t", "status")
-    rejects = spark.read.parquet(f"{folder}/rejects").select("code", "last_modified_t", "status")
-    return keyed.unionByName(rejects)
+    # One write makes both tables, table=raw and table=rejects, from one pass over the export.
+    table = F.when(F.col("status") == "keyed", "raw").otherwise("rejects")
+    status.withColumn("table", table).write.partitionBy("table").parquet(folder)
+    shown = status.select("code", "last_modified_t", "status")
+    return spark.read.schema(shown.schema).parquet(folder).select(*shown.columns)
 
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:

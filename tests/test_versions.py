@@ -42,3 +42,9 @@ def test_duplicates_and_keys(spark):
     assert status[6] == (None, "missing")
     assert status[7] == ("", "missing")
     assert status[8] == ("12a", "keyed")
+
+
+def test_whole_rows_are_not_sorted_to_find_their_status(spark):
+    df = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", "c"), (None, "d")], "code STRING, x STRING")
+    plan = key_status(df)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
