@@ -32,6 +32,13 @@ def test_one_object_parses_whatever_surrounds_or_repeats(spark):
     assert {r["_id"]: r["v"] for r in got} == {k: v for k, (_, v) in BODIES.items()}
 
 
+def test_fields_are_read_once_not_once_for_each_feature(spark):
+    names = [f"n{i}" for i in range(50)]
+    plan = parse_product_docs(_docs(spark)).select(nutrient_values(names))._jdf.queryExecution().optimizedPlan().toString()
+    # The features are looked up among numbers that transform_values has read.
+    assert "transform_values(map_filter(" in plan.split("\n")[0]
+
+
 def test_only_text_that_is_no_number_is_a_problem(spark):
     parsed = parse_product_docs(_docs(spark))
     got = {tuple(r) for r in field_problems(parsed, ["a", "b", "c"]).collect()}
