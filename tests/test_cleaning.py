@@ -121,3 +121,12 @@ def test_large_brackets_are_narrowed_first(spark, monkeypatch):
     got = quantiles.exact_quantiles(df, ["a", "b"], [0.1, 0.5, 0.93], accuracy=50)
     for name, column in (("a", values), ("b", [-v for v in values])):
         assert got[name] == [sorted(column)[math.ceil(p * 4000) - 1] for p in (0.1, 0.5, 0.93)]
+
+
+def test_only_columns_whose_median_is_not_zero_are_sketched(spark, monkeypatch):
+    sketched, sketch = [], quantiles._sketch
+    monkeypatch.setattr(quantiles, "_sketch", lambda df, cols, *a: sketched.extend(cols) or sketch(df, cols, *a))
+    rows = [(float(i % 3 == 0), float(i - 50), -1.0 if i < 50 else 0.0, float(i), None) for i in range(101)]
+    df = spark.createDataFrame(rows, "sparse double, both double, low double, full double, empty double")
+    assert column_medians(df, df.columns) == {"sparse": 0.0, "both": 0.0, "low": 0.0, "full": 50.0, "empty": None}
+    assert sketched == ["full"]
