@@ -130,3 +130,9 @@ def test_only_columns_whose_median_is_not_zero_are_sketched(spark, monkeypatch):
     df = spark.createDataFrame(rows, "sparse double, both double, low double, full double, empty double")
     assert column_medians(df, df.columns) == {"sparse": 0.0, "both": 0.0, "low": 0.0, "full": 50.0, "empty": None}
     assert sketched == ["full"]
+
+
+def test_zero_medians_are_found_without_a_row_for_each_cell(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "long_values", None)
+    df = spark.createDataFrame([(0.0, -1.0), (float("nan"), 0.0), (0.0, 0.0), (-2.0, None)], "a DOUBLE, b DOUBLE")
+    assert column_medians(df, ["a", "b"]) == {"a": 0.0, "b": 0.0}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from larder.operators import kmeans
+from larder.operators import joint, kmeans
 from larder.operators.evaluation import silhouette
 from larder.operators.kmeans import SEEDS, fit_best
 from larder.plans.mart_jobs import stored_clusters
@@ -58,6 +58,17 @@ def test_fits_leave_it_to_mllib_to_keep_vectors(spark, monkeypatch):
     assert len(seen) == 3 and not any(level.useMemory or level.useDisk for level in seen)
 
 
+def test_all_fits_are_judged_in_one_pass(spark, monkeypatch):
+    df, _, _ = _planted(spark)
+    passes, assign = [], joint.assign
+    monkeypatch.setattr(joint, "assign", lambda df, column, fits: passes.append(len(fits)) or assign(df, column, fits))
+    _, fits = fit_best(df, 5, SEEDS, "scaled_features")
+    assert passes == [3]
+    for fit in fits:
+        sizes = fit.model.transform(df).groupBy("cluster").count().collect()
+        assert fit.sizes == {r["cluster"]: r["count"] for r in sizes}
+
+
 def test_silhouette_matches_pairwise(spark):
     df, points, labels = _planted(spark, n=120)
     scored = df.withColumnRenamed("planted", "cluster")
