@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import NumericType, StructType, TimestampType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -57,7 +57,9 @@ def tsv_text(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         text = F.date_format(c, TIMESTAMP_FORMAT) if isinstance(f.dataType, TimestampType) else c.cast("string")
-        cols.append(F.regexp_replace(text, "[\\t\\r\\n]", " ").alias(f.name))
+        # Numbers and times never hold a tab or a line break; there are many of them.
+        plain = isinstance(f.dataType, (NumericType, TimestampType))
+        cols.append((text if plain else F.regexp_replace(text, "[\\t\\r\\n]", " ")).alias(f.name))
     return df.select(*cols)
 
 
