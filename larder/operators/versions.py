@@ -24,6 +24,8 @@ from larder.operators.cleaning import cast_double, q
 from larder.workspace import staged
 
 ORDER_FIELDS = ("last_modified_datetime", "rev", "product_name")
+#: Bits that mark repeated codes by their hash: 4 MB, whatever the number of codes.
+CODE_BITS = 1 << 25
 
 
 def with_code(df: DataFrame, code: str = "code") -> DataFrame:
@@ -90,6 +92,24 @@ def key_status(df: DataFrame, code: str = "code") -> DataFrame:
     return rows.join(repeated.hint("shuffle_hash"), "_key", "left").withColumn("status", status).withColumn(code, t).drop("_key", "_n")
 
 
+def apart_by_code(df: DataFrame, code: str = "code") -> tuple[DataFrame, DataFrame]:
+    """Rows whose code surely occurs in no other row, the code trimmed, and all other rows as they are.
+
+    Repeated codes set bits by their hash, and every task gets all bits, so the first rows are
+    told apart where they lie, without a shuffle. All rows of a repeated code are among the others, with
+    rows without a code and the few whose code shares a bit with a repeated one.
+    """
+    t = trimmed_code(q(code))
+    bit = lambda c: F.pmod(F.xxhash64(c), F.lit(CODE_BITS)) + 1
+    repeated = with_code(df.select(q(code)), code).groupBy(q(code)).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(bit(q(code)).alias("_bit"))
+    bits = repeated.groupBy(F.bitmap_bucket_number("_bit").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
+    rows = df.withColumn("_part", F.bitmap_bucket_number(bit(t))).join(F.broadcast(staged(bits, "repeated_codes")), "_part", "left")
+    at = F.bitmap_bit_position(bit(t))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    alone = F.coalesce((t != "") & (F.coalesce(F.getbit(byte, (at % 8).cast("int")), F.lit(0)) == 0), F.lit(False))
+    return rows.where(alone).select(*map(q, df.columns)).withColumn(code, t), rows.where(~alone).select(*map(q, df.columns))
+
+
 def value_changes(df: DataFrame, columns: Sequence[str], code: str = "code", time: str = "last_modified_datetime") -> DataFrame:
     """Every value that differs from the one in the version just before.
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from larder.operators.profiling import preview_rows
 from larder.operators.text import explode_words, top_words, word_count
-from larder.operators.versions import duplicate_codes, invalid_codes, key_status, latest_versions, value_changes
+from larder.operators.versions import apart_by_code, duplicate_codes, invalid_codes, key_status, latest_versions, value_changes
 from larder.sources.stores import VersionedTable
 from larder.sources.tables import EXPORT, LINES, nutrient_columns, read_table, table_path
 from larder.sources.text import read_lines
 from larder.sources.tsv import parse_tsv_lines
-from larder.workspace import checkpoint_root, run_folder, staged
+from larder.workspace import checkpoint_root, run_folder, staged, temporary_tables
 
 
 def raw_products(spark: SparkSession, base: str) -> VersionedTable:
@@ -103,11 +103,14 @@ def invalid_codes_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_product_keys(spark: SparkSession, base: str) -> DataFrame:
     """Every export row with its key status; keyed rows and rejects go to their own tables."""
-    status = key_status(read_table(spark, base, EXPORT))
     folder = run_folder(spark, "product_keys")
-    # One write makes both tables, table=raw and table=rejects, from one pass over the export.
-    table = F.when(F.col("status") == "keyed", "raw").otherwise("rejects")
-    status.withColumn("table", table).write.partitionBy("table").parquet(folder)
+    with temporary_tables(spark):
+        # Most codes occur once. Their rows go to the raw table directly; only the others are shuffled.
+        alone, others = apart_by_code(read_table(spark, base, EXPORT))
+        alone.withColumn("status", F.lit("keyed")).write.parquet(f"{folder}/table=raw")
+        status = key_status(others)
+        table = F.when(F.col("status") == "keyed", "raw").otherwise("rejects")
+        status.withColumn("table", table).write.mode("append").partitionBy("table").parquet(folder)
     shown = status.select("code", "last_modified_t", "status")
     return spark.read.schema(shown.schema).parquet(folder).select(*shown.columns)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from larder.operators.versions import duplicate_codes, invalid_codes, key_status, latest_versions
+from larder.operators.versions import apart_by_code, duplicate_codes, invalid_codes, key_status, latest_versions
 
 T1 = dt.datetime(2020, 1, 1)
 T2 = dt.datetime(2021, 1, 1)
@@ -48,3 +48,11 @@ def test_whole_rows_are_not_sorted_to_find_their_status(spark):
     df = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", "c"), (None, "d")], "code STRING, x STRING")
     plan = key_status(df)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
+
+
+def test_rows_with_a_code_of_their_own_are_told_apart_without_a_shuffle(spark):
+    codes = [str(i) for i in range(300)] + [f" {i} " for i in range(0, 300, 3)] + [None, "  "]
+    alone, others = apart_by_code(spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "code STRING, x INT"))
+    assert "Exchange hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["code"] for r in alone.collect()) == sorted(str(i) for i in range(300) if i % 3)
+    assert sorted(r["x"] for r in others.collect()) == [*range(0, 300, 3), *range(300, 402)]
