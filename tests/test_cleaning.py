@@ -9,7 +9,7 @@ import pytest
 
 from larder.operators import quantiles
 from larder.operators.cleaning import clean, replace_outliers
-from larder.operators.quantiles import column_medians, exact_quantiles
+from larder.operators.quantiles import column_medians, exact_quantiles, sign_counts
 
 # Made-up nutrient rows covering each rule of the cleaner.
 ROWS = [
@@ -136,3 +136,11 @@ def test_zero_medians_are_found_without_a_row_for_each_cell(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "long_values", None)
     df = spark.createDataFrame([(0.0, -1.0), (float("nan"), 0.0), (0.0, 0.0), (-2.0, None)], "a DOUBLE, b DOUBLE")
     assert column_medians(df, ["a", "b"]) == {"a": 0.0, "b": 0.0}
+
+
+def test_signs_are_counted_from_one_array_of_all_columns(spark):
+    nan = float("nan")
+    rows = [(None, -1.0, 0), (nan, 0.0, None), (None, -0.0, 3), (-5.0, None, -2)]
+    counts = sign_counts(spark.createDataFrame(rows, "a DOUBLE, `b.c` DOUBLE, d INT"), ["a", "b.c", "d"])
+    assert sorted(map(tuple, counts.collect())) == [(0, 2, 1, 0), (1, 3, 1, 2), (2, 3, 1, 1)]
+    assert "MapInArrow signs(cells#" in counts._jdf.queryExecution().executedPlan().toString()
